@@ -37,3 +37,18 @@ def staged_html_row(metadata: Column, txn_id: Column, amount: Column, created_at
 
 
 DIGEST_HEADER_ROW = "<tr><th>Transaction</th><th>Tax id</th><th>Amount</th><th>Date</th></tr>"
+
+
+def _cell_sql(expr: str) -> str:
+    escaped = f"replace(replace(replace({expr}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+    return f"'<td>' || coalesce({escaped}, '') || '</td>'"
+
+
+# Reference SQL of one row (DuckDB), over columns txn_id, tax_id, amount and created_at.
+HTML_ROW_EXPR_SQL = ("'<tr>' || " + " || ".join([
+    _cell_sql("txn_id"), _cell_sql("tax_id"), _cell_sql("CAST(amount AS VARCHAR)"),
+    _cell_sql("strftime(created_at, '%d/%m/%Y')")]) + " || '</tr>'")
+
+HTML_ROW_SQL = f"""
+SELECT batch_id, row_id, {HTML_ROW_EXPR_SQL} AS html
+FROM (SELECT *, nullif(regexp_extract(metadata, '"cuit_rp":\\s*"*(\\d+)', 1), '') AS tax_id FROM staging)"""

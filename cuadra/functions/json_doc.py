@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 # The eleven payment paths the rules read, in document terms, with the flat column each
 # one feeds.
@@ -64,7 +64,7 @@ def _make_classifier():
     def classify(raw: pd.Series) -> pd.Series:
         return raw.map(lambda t: None if t is None else classify_text(t))
 
-    return F.pandas_udf(classify, "string"), classify_text
+    return F.pandas_udf(classify, T.StringType()), classify_text
 
 
 # Why a line that Spark could not parse is unusable; NULL input gives NULL.

@@ -41,3 +41,18 @@ def tax_id_by_pattern(c: Column) -> Column:
 def tax_id_by_position(c: Column) -> Column:
     """Characters 14 to 24 of metadata, the tax id's place in legacy metadata text."""
     return F.substring(c, 14, 11)
+
+
+# Reference SQL (DuckDB) over staging.
+TAX_ID_BY_PATTERN_SQL = """
+SELECT batch_id, row_id, nullif(regexp_extract(metadata, '"cuit_rp":\\s*"*(\\d+)', 1), '') AS tax_id FROM staging"""
+
+TAX_ID_BY_POSITION_SQL = "SELECT batch_id, row_id, substring(metadata, 14, 11) AS tax_id FROM staging"
+
+CONTAINS_ANY_SQL = """
+SELECT batch_id, row_id,
+       coalesce(contains(description, 'Venta presencial') OR contains(description, 'Producto')
+                OR contains(description, 'Pago Bank Transfer QR V3 3.0'), false) AS hit,
+       coalesce(contains(lower(description), 'venta presencial') OR contains(lower(description), 'producto')
+                OR contains(lower(description), 'pago bank transfer qr v3 3.0'), false) AS hit_ignore_case
+FROM staging"""

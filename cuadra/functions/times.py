@@ -32,3 +32,10 @@ def search_bound_text(ts: Column, offset: str = SEARCH_OFFSET) -> Column:
 def report_date_text(ts: Column) -> Column:
     """The date of a wall clock as day/month/year."""
     return F.date_format(ts, REPORT_DATE_FORMAT)
+
+
+# Reference SQL (DuckDB) over staging.
+SEARCH_BOUND_TEXT_SQL = """
+SELECT batch_id, row_id, strftime(created_at, '%Y-%m-%dT%H:%M:%S.%g') || '-04:00' AS bound FROM staging"""
+
+REPORT_DATE_TEXT_SQL = "SELECT batch_id, row_id, strftime(created_at, '%d/%m/%Y') AS date_text FROM staging"

@@ -80,3 +80,26 @@ def unmatched_digest(digest: DataFrame, recipients: DataFrame, run_id: int, **kw
         F.lit(run_id).cast("long").alias("run_id"))
     return _with_recipients(messages, recipients, **kw).select(
         "kind", "recipients", "day", "n_rows", "subject", "body", "run_id")
+
+
+# Reference SQL (DuckDB, input tables as views of the same names) -------------------------
+
+ATTACH_RECIPIENTS_SQL = """
+SELECT 'alert' AS kind, coalesce(list_sort(list_distinct(list(email) FILTER (WHERE id = 1))), []) AS recipients
+FROM recipients
+UNION ALL
+SELECT 'digest', coalesce(list_sort(list_distinct(list(email) FILTER (WHERE name = 'digest'))), [])
+FROM recipients"""
+
+
+def _digest_sql() -> str:
+    from cuadra.functions.html import HTML_ROW_EXPR_SQL
+    from cuadra.operators.reconcile import UNMATCHED_PAYMENTS_CTES
+
+    return UNMATCHED_PAYMENTS_CTES + f"""
+SELECT CAST(created_at AS DATE) AS day, count(*) AS n_rows,
+       string_agg({HTML_ROW_EXPR_SQL}, '' ORDER BY created_at DESC, batch_id DESC, row_id DESC) AS html
+FROM report GROUP BY CAST(created_at AS DATE)"""
+
+
+DIGEST_ROWS_SQL = _digest_sql()

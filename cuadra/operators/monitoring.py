@@ -19,7 +19,7 @@ def repeated_staged_txn(staging: DataFrame) -> DataFrame:
 def _key_quality(name: str, keys: DataFrame, padded: bool) -> DataFrame:
     per_key = keys.groupBy("k").agg(F.count(F.lit(1)).alias("c"))
     present = F.col("k").isNotNull()
-    pad = (F.count(F.when(present & (F.col("k") != F.trim(F.col("k"))), 1)) if padded
+    pad = (F.count(F.when(present & F.col("k").rlike(r"^\s|\s$"), 1)) if padded
            else F.lit(0).cast("long"))
     return per_key.agg(
         F.lit(name).alias("ledger"),
@@ -58,3 +58,34 @@ def approx_amount_quantiles(unmatched: DataFrame, quantiles=QUANTILES, accuracy:
     return (est.where(F.col("n") > 0)
             .select(F.posexplode("a").alias("i", "amount"))
             .select(F.element_at(qs, F.col("i") + 1).alias("q"), F.col("amount").cast("decimal(10,2)").alias("amount")))
+
+
+# Reference SQL (DuckDB, input tables as views of the same names) -------------------------
+
+REPEATED_STAGED_TXN_SQL = """
+SELECT txn_id, count(*) AS n_rows, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
+       count(DISTINCT amount) > 1 AS amounts_differ
+FROM staging WHERE txn_id IS NOT NULL GROUP BY txn_id HAVING count(*) >= 2"""
+
+LEDGER_KEY_QUALITY_SQL = """
+WITH keys AS (
+    SELECT 'primary' AS ledger, txn_id AS k FROM primary_ledger
+    UNION ALL SELECT 'secondary', CAST(payment_ref AS VARCHAR) FROM secondary_ledger),
+per_key AS (SELECT ledger, k, count(*) AS c FROM keys GROUP BY ledger, k)
+SELECT ledger, sum(c) AS n_rows, coalesce(sum(c) FILTER (WHERE k IS NULL), 0) AS n_null,
+       count(*) FILTER (WHERE k IS NOT NULL) AS n_distinct,
+       count(*) FILTER (WHERE k IS NOT NULL AND c >= 2) AS n_repeated,
+       count(*) FILTER (WHERE k IS NOT NULL AND regexp_matches(k, '^\\s|\\s$')) AS n_padded
+FROM per_key GROUP BY ledger"""
+
+
+def _report_sql(tail: str) -> str:
+    from cuadra.operators.reconcile import UNMATCHED_PAYMENTS_CTES
+
+    return UNMATCHED_PAYMENTS_CTES + tail
+
+
+UNMATCHED_BY_DAY_SQL = _report_sql("""
+SELECT CAST(created_at AS DATE) AS day, count(*) AS n_rows, count(DISTINCT txn_id) AS n_txn,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM report GROUP BY CAST(created_at AS DATE)""")

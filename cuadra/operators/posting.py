@@ -54,3 +54,39 @@ def posting_requests(outcomes: DataFrame, run_id: int) -> DataFrame:
     return (outcomes.where(F.col("outcome") == "post")
             .select("txn_id", "payer_id", posting_amount(F.col("amount")).alias("amount"), "created_at",
                     F.lit(run_id).cast("long").alias("run_id")))
+
+
+# Reference SQL (DuckDB, input tables as views of the same names) -------------------------
+
+def _outcomes_sql() -> str:
+    from cuadra.operators.reconcile import UNMATCHED_PAYMENTS_CTES
+
+    return UNMATCHED_PAYMENTS_CTES + """,
+checked AS (
+    SELECT u.*, EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = u.payer_id) AS account_ok FROM unmatched u),
+outcomes AS (
+    SELECT *, CASE WHEN NOT account_ok THEN 'no_account'
+                   WHEN row_number() OVER (PARTITION BY txn_id, account_ok
+                                           ORDER BY created_at DESC, batch_id DESC, row_id DESC) = 1 THEN 'post'
+                   ELSE 'already_posted' END AS outcome
+    FROM checked)"""
+
+
+POSTING_OUTCOMES_CTES = _outcomes_sql()
+
+POSTING_ACCOUNT_CHECK_SQL = POSTING_OUTCOMES_CTES + "\nSELECT batch_id, row_id, txn_id, payer_id, account_ok FROM checked"
+
+POSTING_DUPLICATE_CHECK_SQL = POSTING_OUTCOMES_CTES + """
+SELECT p.batch_id, p.row_id, p.txn_id, EXISTS (SELECT 1 FROM primary_ids i WHERE i.id = p.txn_id) AS already_posted
+FROM pending p"""
+
+FIRST_POSTING_WINS_SQL = POSTING_OUTCOMES_CTES + "\nSELECT batch_id, row_id, txn_id, outcome FROM outcomes"
+
+FORCE_POST_UNMATCHED_SQL = POSTING_OUTCOMES_CTES + """
+SELECT batch_id, row_id, txn_id, payer_id AS tax_id, amount, created_at, outcome FROM outcomes"""
+
+NEXT_RUN_ID_SQL = "(SELECT coalesce(max(run_id), 0) + 1 FROM (SELECT run_id FROM marks UNION ALL SELECT run_id FROM postings))"
+
+POSTING_REQUESTS_SQL = POSTING_OUTCOMES_CTES + f"""
+SELECT txn_id, payer_id, CAST(amount AS DECIMAL(19,4)) AS amount, created_at, {NEXT_RUN_ID_SQL} AS run_id
+FROM outcomes WHERE outcome = 'post'"""

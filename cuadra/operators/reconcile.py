@@ -115,3 +115,68 @@ def newest_first(rows: DataFrame) -> DataFrame:
     return (indexed.join(F.broadcast(offsets.select("_part", "_first", "_before")), "_part")
             .withColumn("pos", F.col("_before") + (F.col("_mono") - F.col("_first")) + 1)
             .drop("_part", "_mono", "_first", "_before", "_n"))
+
+
+# Reference SQL (DuckDB, input tables as views of the same names) -------------------------
+
+LEDGER_IDS_SQL = """
+primary_ids AS (
+    SELECT txn_id AS id FROM primary_ledger WHERE txn_id IS NOT NULL
+    UNION ALL SELECT txn_id FROM postings WHERE txn_id IS NOT NULL),
+secondary_ids AS (
+    SELECT CAST(payment_ref AS VARCHAR) AS id FROM secondary_ledger WHERE payment_ref IS NOT NULL)"""
+
+PENDING_PAYMENTS_SQL = """
+SELECT s.* FROM staging s
+WHERE NOT EXISTS (SELECT 1 FROM marks m WHERE m.batch_id = s.batch_id AND m.row_id = s.row_id)"""
+
+STAGING_WITH_FLAGS_SQL = """
+SELECT s.batch_id, s.row_id, s.txn_id, m.batch_id IS NOT NULL AS processed,
+       coalesce(m.reported, false) AS reported, m.last_run_id
+FROM staging s
+LEFT JOIN (SELECT batch_id, row_id, bool_or(reported) AS reported, max(run_id) AS last_run_id
+           FROM marks GROUP BY batch_id, row_id) m
+  ON m.batch_id = s.batch_id AND m.row_id = s.row_id"""
+
+UNMATCHED_PAYMENTS_CTES = f"""
+WITH {LEDGER_IDS_SQL.strip()},
+pending AS ({PENDING_PAYMENTS_SQL}),
+unmatched AS (
+    SELECT p.* FROM pending p
+    WHERE NOT EXISTS (SELECT 1 FROM primary_ids i WHERE i.id = p.txn_id)
+      AND NOT EXISTS (SELECT 1 FROM secondary_ids i WHERE i.id = p.txn_id)),
+reportable AS (
+    SELECT * FROM pending
+    WHERE NOT contains(lower(coalesce(description, '')), 'venta presencial')
+      AND lower(coalesce(status, '')) = 'approved'
+      AND lower(coalesce(metadata, '')) <> '{{}}'
+      AND lower(coalesce(operation_type, '')) NOT IN ('pos_payment', 'money_transfer')),
+report AS (
+    SELECT DISTINCT r.batch_id, r.row_id, r.txn_id,
+           nullif(regexp_extract(r.metadata, '"cuit_rp":\\s*"*(\\d+)', 1), '') AS tax_id, r.amount, r.created_at
+    FROM reportable r
+    WHERE NOT EXISTS (SELECT 1 FROM primary_ids i WHERE i.id = r.txn_id)
+      AND NOT EXISTS (SELECT 1 FROM secondary_ids i WHERE i.id = r.txn_id))"""
+
+LEDGER_MATCH_FLAGS_SQL = f"""
+WITH {LEDGER_IDS_SQL.strip()}, pending AS ({PENDING_PAYMENTS_SQL})
+SELECT p.batch_id, p.row_id, p.txn_id,
+       EXISTS (SELECT 1 FROM primary_ids i WHERE i.id = p.txn_id) AS in_primary,
+       EXISTS (SELECT 1 FROM secondary_ids i WHERE i.id = p.txn_id) AS in_secondary
+FROM pending p"""
+
+UNMATCHED_PAYMENTS_SQL = UNMATCHED_PAYMENTS_CTES + "\nSELECT * FROM unmatched"
+
+REPORTABLE_PAYMENTS_SQL = UNMATCHED_PAYMENTS_CTES + "\nSELECT * FROM reportable"
+
+UNMATCHED_PROJECTION_SQL = UNMATCHED_PAYMENTS_CTES + """
+SELECT batch_id, row_id, txn_id, nullif(regexp_extract(metadata, '"cuit_rp":\\s*"*(\\d+)', 1), '') AS tax_id,
+       amount, created_at
+FROM unmatched"""
+
+DISTINCT_UNMATCHED_SQL = UNMATCHED_PAYMENTS_CTES + "\nSELECT * FROM report"
+
+UNMATCHED_COUNT_SQL = UNMATCHED_PAYMENTS_CTES + "\nSELECT count(*) AS n, count(*) > 0 AS has_rows FROM report"
+
+NEWEST_FIRST_SQL = UNMATCHED_PAYMENTS_CTES + """
+SELECT *, row_number() OVER (ORDER BY created_at DESC, batch_id DESC, row_id DESC) AS pos FROM report"""

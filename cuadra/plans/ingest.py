@@ -187,3 +187,7 @@ def late_approved_payments(parsed: DataFrame, staging: DataFrame,
             .groupBy("txn_id")
             .agg(F.min("created_at").alias("created_at"), F.max("fetched_at").alias("last_fetched_at"),
                  F.count_distinct("row_id").alias("n_rows")))
+
+
+# Reference SQL (DuckDB) over staging.
+LATEST_STAGED_TIME_SQL = "SELECT max(created_at) AS latest FROM staging"

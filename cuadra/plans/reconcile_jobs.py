@@ -151,3 +151,32 @@ def ingest_then_force_post(wh: Warehouse, feed: DataFrame, ledgers: Ledgers, par
     outcomes = force_post_unmatched(wh, ledgers, run_id).select("batch_id", "row_id", "outcome")
     return (staged.join(outcomes, ["batch_id", "row_id"], "left")
             .withColumn("outcome", F.coalesce("outcome", F.lit("matched"))))
+
+
+# Reference SQL (DuckDB, input tables as views of the same names) -------------------------
+
+def _run_sql(tail: str) -> str:
+    from cuadra.operators.posting import NEXT_RUN_ID_SQL, POSTING_OUTCOMES_CTES
+
+    return POSTING_OUTCOMES_CTES + tail.replace("{next_run}", NEXT_RUN_ID_SQL)
+
+
+PENDING_SNAPSHOT_SQL = _run_sql("""
+SELECT batch_id, row_id, txn_id, payer_id, amount, created_at, description, metadata, operation_type, status,
+       {next_run} AS run_id
+FROM pending""")
+
+MARK_REPORTED_SQL = _run_sql("""
+SELECT p.batch_id, p.row_id,
+       EXISTS (SELECT 1 FROM report r WHERE r.batch_id = p.batch_id AND r.row_id = p.row_id) AS reported,
+       {next_run} AS run_id
+FROM pending p""")
+
+RECONCILIATION_REPORT_SQL = _run_sql("""
+SELECT *, row_number() OVER (ORDER BY created_at DESC, batch_id DESC, row_id DESC) AS pos FROM report""")
+
+SHARED_SNAPSHOT_RUN_SQL = _run_sql("""
+SELECT p.batch_id, p.row_id, p.txn_id,
+       EXISTS (SELECT 1 FROM report r WHERE r.batch_id = p.batch_id AND r.row_id = p.row_id) AS in_report,
+       o.outcome
+FROM pending p LEFT JOIN outcomes o ON o.batch_id = p.batch_id AND o.row_id = p.row_id""")

@@ -90,3 +90,13 @@ def ledger_scan(primary_ledger: DataFrame, postings: DataFrame, secondary_ledger
             .unionByName(accounts.where(F.col("account_id").isNotNull())
                          .select(F.lit("account").alias("source"), F.col("account_id").alias("id")))
             .distinct())
+
+
+# Reference SQL (DuckDB, input tables as views of the same names).
+LEDGER_SCAN_SQL = """
+SELECT DISTINCT source, id FROM (
+    SELECT 'primary' AS source, txn_id AS id FROM primary_ledger
+    UNION ALL SELECT 'primary', txn_id FROM postings
+    UNION ALL SELECT 'secondary', CAST(payment_ref AS VARCHAR) FROM secondary_ledger
+    UNION ALL SELECT 'account', account_id FROM accounts)
+WHERE id IS NOT NULL"""
