@@ -95,26 +95,29 @@ def unmatched_count(rows: DataFrame) -> DataFrame:
 def newest_first(rows: DataFrame) -> DataFrame:
     """The rows with ``pos``: 1 for the newest, ties broken by batch then row, descending.
 
-    The sort is distributed (range partitioning) and the result is checkpointed, so the
-    partitions and their order are fixed. Each row's position is then its offset within
-    its partition plus the number of rows in the partitions before it; only the per-
-    partition counts (one row per partition) are ranked in a single task.
+    The sort is distributed (range partitioning) and its result is checkpointed, so the
+    partitions and the order inside them are fixed. A row's position is its offset in its
+    partition plus the rows of all earlier partitions; only the per-partition counts (one
+    row per partition, as in ``zipWithIndex``) reach the driver.
     """
-    from pyspark.sql import Window
-
     from cuadra.session import checkpoint_root
 
-    checkpoint_root(rows.sparkSession)
+    spark = rows.sparkSession
+    checkpoint_root(spark)
     ordered = rows.orderBy(F.col("created_at").desc(), F.col("batch_id").desc(), F.col("row_id").desc())
-    fixed = ordered.checkpoint(eager=True)
-    indexed = fixed.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
-    counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    by_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.withColumn("_before", F.sum("_n").over(by_part) - F.col("_n"))
-    # At most one row per partition of the sorted data: a bounded broadcast.
-    return (indexed.join(F.broadcast(offsets.select("_part", "_first", "_before")), "_part")
+    indexed = (ordered.checkpoint(eager=True)
+               .withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}))
+    counts = sorted((r["_part"], r["_n"], r["_first"]) for r in indexed.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")).collect())
+    offsets, before = [], 0
+    for part, n, first in counts:
+        offsets.append((part, first, before))
+        before += n
+    table = spark.createDataFrame(offsets, "_part int, _first long, _before long")
+    # One row per partition of the sorted data: a bounded broadcast.
+    return (indexed.join(F.broadcast(table), "_part")
             .withColumn("pos", F.col("_before") + (F.col("_mono") - F.col("_first")) + 1)
-            .drop("_part", "_mono", "_first", "_before", "_n"))
+            .drop("_part", "_mono", "_first", "_before"))
 
 
 # Reference SQL (DuckDB, input tables as views of the same names) -------------------------
