@@ -16,18 +16,18 @@ WIDTHS = {"txn_id": 11, "payer_id": 20, "description": 100, "operation_type": 20
 def transfer_account_gate(df: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``gate``: 'held' for a transfer whose payer has no account, else 'pass'.
 
-    Only the (row_id, payer_id) keys of the rows that need the check are joined with the
-    account ids; the verdict comes back to the rows by ``row_id``. When the rows are
-    already partitioned by ``row_id`` (as after the feed's de-duplication) the wide rows
-    are not shuffled again, and a payer holding many transfers only enlarges a keys-only
-    join, whose skewed partitions adaptive execution splits.
+    One left join against the distinct account ids, matching only rows that need the
+    check. Accounts are far fewer than payments: when the distinct ids are small, the
+    join is planned (or switched at run time by adaptive execution, on the measured
+    size) as a broadcast, and the payments are not moved at all; otherwise it is a
+    sort-merge join whose skewed partitions (one payer can hold many transfers) adaptive
+    execution splits.
     """
-    needing = df.where(F.col("needs_account")).select("row_id", "payer_id")
-    held = (needing.join(account_ids(accounts), needing.payer_id == F.col("id"), "left_anti")
-            .select("row_id", F.lit(True).alias("_held")))
-    return (df.join(held, "row_id", "left")
-            .withColumn("gate", F.when(F.col("_held"), F.lit("held")).otherwise(F.lit("pass")))
-            .drop("_held"))
+    ids = account_ids(accounts).select(F.col("id").alias("_acc"))
+    joined = df.join(ids, F.col("needs_account") & (F.col("payer_id") == F.col("_acc")), "left")
+    return (joined.withColumn("gate", F.when(F.col("needs_account") & F.col("_acc").isNull(), F.lit("held"))
+                              .otherwise(F.lit("pass")))
+            .drop("_acc"))
 
 
 def staging_checks(df: DataFrame) -> DataFrame:

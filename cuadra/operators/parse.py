@@ -63,35 +63,40 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 
     Keeps ``parse_status``, ``fetched_at`` and ``raw`` so that later steps can quarantine
     a row with its original line. Absent and JSON-null values both become NULL; the two
-    flags record the difference where a rule needs it.
+    flags record the difference where a rule needs it. Each path is read once into a
+    leaf column, and the JSON type of the leaves whose rules need it is computed once.
     """
     doc = F.col("doc")
-    leaves = {col: json_doc.leaf(doc, path) for _, path, col in json_doc.PAYMENT_PATHS}
-    payer = leaves["payer_id"]
-    amount = leaves["amount_text"]
-    created = leaves["date_created"]
-    meta = leaves["metadata_value"]
-    ext = leaves["external_reference"]
-    text = {col: json_doc.leaf_text(v) for col, v in leaves.items()}
-    created_is_string = json_doc.leaf_kind(created) == "string"
+    leaf_cols = {col: json_doc.leaf(doc, path).alias(f"_{col}") for _, path, col in json_doc.PAYMENT_PATHS}
+    kinds = {"_kind_created": "date_created", "_kind_meta": "metadata_value", "_kind_ext": "external_reference"}
+    with_leaves = docs.select(*docs.columns, *leaf_cols.values())
+    with_leaves = with_leaves.select(*with_leaves.columns, *[
+        json_doc.leaf_kind(F.col(f"_{col}")).alias(name) for name, col in kinds.items()])
+
+    def lf(col):
+        return F.col(f"_{col}")
+
+    text = {col: json_doc.leaf_text(lf(col)) for _, _, col in json_doc.PAYMENT_PATHS}
     keep = [c for c in docs.columns if c not in ("doc", "parse_status")]
-    return evaluate_once(docs, keep, {
+    return evaluate_once(with_leaves, keep, {
         "parse_status": F.col("parse_status"),
         "txn_id": text["txn_id"],
         "payer_id": text["payer_id"],
-        "payer_id_is_json_null": F.coalesce(payer.isNotNull() & F.is_variant_null(payer), F.lit(False)),
+        "payer_id_is_json_null": F.coalesce(lf("payer_id").isNotNull() & F.is_variant_null(lf("payer_id")),
+                                            F.lit(False)),
         "amount_text": text["amount_text"],
-        "amount_is_absent": amount.isNull(),
-        "created_text": F.when(created_is_string, cut_offset(text["date_created"])),
+        "amount_is_absent": lf("amount_text").isNull(),
+        "created_text": F.when(F.col("_kind_created") == "string", cut_offset(text["date_created"])),
         "description": text["description"],
-        "metadata": json_doc.metadata_text(F.col("raw"), meta, json_doc.leaf_kind(meta)),
+        "metadata": json_doc.metadata_text(F.col("raw"), lf("metadata_value"), F.col("_kind_meta")),
         "operation_type": text["operation_type"],
         "status": text["status"],
         "status_detail": text["status_detail"],
         "external_reference": text["external_reference"],
-        "external_reference_is_string": F.coalesce(json_doc.leaf_kind(ext) == "string", F.lit(False)),
+        "external_reference_is_string": F.coalesce(F.col("_kind_ext") == "string", F.lit(False)),
         "sub_unit": text["sub_unit"],
-        "has_id": has_id(doc, F.col("parse_status")),
+        "has_id": F.coalesce((F.col("parse_status") == "ok") & text["txn_id"].isNotNull() & (text["txn_id"] != ""),
+                             F.lit(False)),
     })
 
 

@@ -32,14 +32,21 @@ LOG_COLUMNS = ["row_id", "txn_id", "disposition", "reason", "payer_id", "amount"
 
 
 def judge(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Apply the ingest rules to flattened feed rows and add ``disposition`` and ``reason``."""
+    """Apply the ingest rules to flattened feed rows and add ``disposition`` and ``reason``.
+
+    The staging checks do not depend on the account gate, so they run first; the raw
+    line is then kept only for rows that can end in quarantine, which keeps the one join
+    of the batch (the account gate) narrow.
+    """
     ok = F.col("parse_status") == "ok"
     df = (classify.tagged(payments)
           .withColumn("eligible", ok & classify.is_eligible())
           .transform(classify.recover_payer_id)
           .transform(classify.transfers_to_verify)
           .withColumn("needs_account", F.col("needs_account") & F.col("eligible")))
-    df = gate.staging_checks(gate.transfer_account_gate(df, accounts))
+    df = gate.staging_checks(df)
+    df = df.withColumn("raw", F.when(~ok | (F.col("eligible") & F.col("reject_reason").isNotNull()), F.col("raw")))
+    df = gate.transfer_account_gate(df, accounts)
     disposition = (F.when(~ok, F.lit("quarantined"))
                    .when(~F.col("eligible"), F.lit("rejected"))
                    .when(F.col("gate") == "held", F.lit("held"))
