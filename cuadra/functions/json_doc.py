@@ -5,18 +5,21 @@ Variant keeps the difference between a key that is absent (SQL NULL) and a key w
 value is JSON null (a variant null), which the classification rules depend on.
 
 ``try_parse_json`` accepts a valid document followed by garbage, and rejects documents
-with a repeated key. So a line is parsed twice, wrapped once in an array and once as an
-object member: trailing text can escape at most one of the two wrappers, so only a
-complete, valid JSON text parses in both. The rare lines that fail are handed to a small
-vectorised Python check that tells a repeated key from broken JSON.
+with a repeated key. So a line is parsed wrapped, once in an array and once as an object
+member: trailing text can escape at most one of the two wrappers, so only a complete,
+valid JSON text parses in both.
+
+The rare lines that fail are classified without leaving the JVM. The text JSON reader
+(``get_json_object``) accepts repeated keys, so a line it reads completely (again under
+both wrappers) is syntactically JSON apart from two liberties that reader allows:
+single-quoted strings and raw control characters in strings. A line that parses as a
+variant once those are neutralised failed only because of them, and is invalid; one that
+still fails has a repeated key.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, functions as F
 
 # The eleven payment paths the rules read, in document terms, with the flat column each
 # one feeds.
@@ -37,59 +40,35 @@ PAYMENT_PATHS = [
 PARSE_STATUSES = ("null_raw", "invalid_json", "not_object", "duplicate_key", "ok")
 
 
-def _make_classifier():
-    """Build the pandas UDF; its functions are local so they travel to workers by value."""
-
-    def classify_text(text: str) -> str:
-        duplicate = False
-
-        def pairs(items):
-            nonlocal duplicate
-            keys = [k for k, _ in items]
-            if len(set(keys)) != len(keys):
-                duplicate = True
-            return dict(items)
-
-        def reject_constant(name):
-            raise ValueError(name)
-
-        try:
-            value = json.loads(text, object_pairs_hook=pairs, parse_constant=reject_constant)
-        except (ValueError, RecursionError):
-            return "invalid_json"
-        if not isinstance(value, dict):
-            return "not_object"
-        return "duplicate_key" if duplicate else "invalid_json"
-
-    def classify(raw: pd.Series) -> pd.Series:
-        return raw.map(lambda t: None if t is None else classify_text(t))
-
-    return F.pandas_udf(classify, T.StringType()), classify_text
-
-
-# Why a line that Spark could not parse is unusable; NULL input gives NULL.
-classify_unparsed, classify_text = _make_classifier()
+def _wrapped(raw: Column) -> tuple[Column, Column]:
+    return F.concat(F.lit("["), raw, F.lit("]")), F.concat(F.lit('{"k":'), raw, F.lit("}"))
 
 
-def _strict_parts(raw: Column) -> tuple[Column, Column]:
-    as_array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), raw, F.lit("}")))
-    return as_array, as_member
+def _strict_parses(raw: Column) -> Column:
+    as_array, as_member = _wrapped(raw)
+    return F.try_parse_json(as_array).isNotNull() & F.try_parse_json(as_member).isNotNull()
 
 
 def parse_document(raw: Column) -> Column:
     """The document as a variant when ``raw`` is one complete JSON text, else NULL."""
-    as_array, as_member = _strict_parts(raw)
-    return F.when(as_array.isNotNull(), F.try_variant_get(as_member, "$.k", "variant"))
+    as_array, as_member = _wrapped(raw)
+    return F.when(F.try_parse_json(as_array).isNotNull(),
+                  F.try_variant_get(F.try_parse_json(as_member), "$.k", "variant"))
 
 
 def parse_status(raw: Column, doc: Column) -> Column:
     """'null_raw', 'invalid_json', 'not_object', 'duplicate_key' or 'ok' for each line."""
     starts_object = raw.rlike(r"^[ \t\n\r]*\{")
+    as_array, as_member = _wrapped(raw)
+    text_complete = F.get_json_object(as_array, "$").isNotNull() & F.get_json_object(as_member, "$").isNotNull()
+    relaxed = F.replace(F.regexp_replace(raw, r"[\t\n\r]", " "), F.lit("'"), F.lit('"'))
     return (F.when(raw.isNull(), F.lit("null_raw"))
             .when(doc.isNotNull() & starts_object, F.lit("ok"))
             .when(doc.isNotNull(), F.lit("not_object"))
-            .otherwise(classify_unparsed(F.when(doc.isNull(), raw))))
+            .when(~text_complete, F.lit("invalid_json"))
+            .when(~starts_object, F.lit("not_object"))
+            .when(_strict_parses(relaxed), F.lit("invalid_json"))
+            .otherwise(F.lit("duplicate_key")))
 
 
 def leaf(doc: Column, path: str) -> Column:
@@ -103,10 +82,12 @@ def leaf_state(value: Column) -> Column:
             .otherwise(F.lit("value")))
 
 
-def leaf_kind(value: Column) -> Column:
-    """JSON type of a present, non-null value: string, number, boolean, object or array."""
-    schema = F.schema_of_variant(value)
-    return (F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
+def kind_of_schema(schema: Column) -> Column:
+    """JSON type named by a variant schema: string, number, boolean, object or array.
+
+    NULL for an absent value (NULL schema) or a JSON null ('VOID').
+    """
+    return (F.when(schema.isNull() | (schema == "VOID"), F.lit(None).cast("string"))
             .when(schema == "STRING", F.lit("string"))
             .when(schema == "BOOLEAN", F.lit("boolean"))
             .when(schema.startswith("OBJECT"), F.lit("object"))
@@ -114,6 +95,11 @@ def leaf_kind(value: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def leaf_kind(value: Column) -> Column:
+    """JSON type of a present, non-null value: string, number, boolean, object or array."""
+    return kind_of_schema(F.schema_of_variant(value))
+
+
 def leaf_text(value: Column) -> Column:
     """Text of a scalar: a string's content, a number's digits; NULL for absent or null."""
     return F.when(~F.is_variant_null(value), F.try_variant_get(value, "$", "string"))

@@ -71,7 +71,9 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     kinds = {"_kind_created": "date_created", "_kind_meta": "metadata_value", "_kind_ext": "external_reference"}
     with_leaves = docs.select(*docs.columns, *leaf_cols.values())
     with_leaves = with_leaves.select(*with_leaves.columns, *[
-        json_doc.leaf_kind(F.col(f"_{col}")).alias(name) for name, col in kinds.items()])
+        F.schema_of_variant(F.col(f"_{col}")).alias(name) for name, col in kinds.items()])
+    with_leaves = with_leaves.select(*[c for c in with_leaves.columns if c not in kinds], *[
+        json_doc.kind_of_schema(F.col(name)).alias(name) for name in kinds])
 
     def lf(col):
         return F.col(f"_{col}")

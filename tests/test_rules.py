@@ -80,6 +80,13 @@ CASES = {
                                            '"number": "20000000001", "number": "1"'), "quarantined", "duplicate_key"),
     "array_with_duplicates": ('[{"a": 1, "a": 2}]', "quarantined", "not_object"),
     "pretty": (json.dumps(BASE, indent=2), "staged", None),
+    "single_quoted": ("{'id': 10000000001}", "quarantined", "invalid_json"),
+    "raw_newline_in_string": (variant().replace('"Cuota mensual"', '"Cuota\nmensual"'), "quarantined",
+                              "invalid_json"),
+    "raw_tab_in_string": (variant().replace('"Cuota mensual"', '"Cuota\tmensual"'), "quarantined", "invalid_json"),
+    "apostrophe_with_duplicate": (variant(description="it's").replace('"status": "approved"',
+                                                                      '"status": "approved", "status": "x"'),
+                                  "quarantined", "duplicate_key"),
     "null_raw": (None, "quarantined", "null_raw"),
     "date_z": (variant(date_created="2024-01-15T23:30:15.123Z"), "staged", None),
     "date_not_iso": (variant(date_created="15/01/2024 23:30"), "quarantined", "bad_created_at"),
