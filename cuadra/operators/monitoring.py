@@ -89,3 +89,67 @@ UNMATCHED_BY_DAY_SQL = _report_sql("""
 SELECT CAST(created_at AS DATE) AS day, count(*) AS n_rows, count(DISTINCT txn_id) AS n_txn,
        CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
 FROM report GROUP BY CAST(created_at AS DATE)""")
+
+
+# Backlog views of the unmatched payments ---------------------------------------------------
+
+AGE_BUCKETS = ((0, 1, "0-1 days"), (2, 7, "2-7 days"), (8, 30, "8-30 days"), (31, None, "over 30 days"))
+
+
+def _age_bucket(age_days: F.Column) -> F.Column:
+    expr = None
+    for low, high, label in AGE_BUCKETS:
+        cond = age_days >= low if high is None else age_days.between(low, high)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def unmatched_aging(unmatched: DataFrame, as_of) -> DataFrame:
+    """Unmatched payments per age bucket: whole days from creation to ``as_of``."""
+    age = F.datediff(F.lit(as_of).cast("date"), F.to_date("created_at"))
+    return (unmatched.withColumn("age_bucket", _age_bucket(age))
+            .groupBy("age_bucket")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("txn_id").alias("n_txn"),
+                 F.sum(F.col("amount").cast("decimal(20,2)")).cast("decimal(20,2)").alias("total_amount"),
+                 F.min("created_at").alias("oldest")))
+
+
+def payer_backlog(unmatched: DataFrame) -> DataFrame:
+    """Unmatched rows and amount per payer id, with each payer's share of the amount.
+
+    A partial aggregation per payer collapses a payer holding a large share of the rows
+    before the shuffle. The grand total is one value, computed first and applied as a
+    literal.
+    """
+    amount = F.col("amount").cast("decimal(20,2)")
+    total = unmatched.agg(F.sum(amount).alias("t")).first()["t"]
+    per_payer = (unmatched.groupBy("payer_id")
+                 .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(amount).cast("decimal(20,2)").alias("total_amount"),
+                      F.max("created_at").alias("newest")))
+    share = (F.col("total_amount").cast("double") / F.lit(float(total))) if total else F.lit(None)
+    return per_payer.withColumn("amount_share", share.cast("double"))
+
+
+def quarantine_summary(judged: DataFrame) -> DataFrame:
+    """Quarantined feed rows per reason, with the fetch-time range they cover."""
+    return (judged.where(F.col("disposition") == "quarantined")
+            .groupBy(F.col("reason").alias("reject_reason"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.min("fetched_at").alias("first_fetched_at"),
+                 F.max("fetched_at").alias("last_fetched_at")))
+
+
+def _unmatched_sql(tail: str) -> str:
+    from cuadra.operators.reconcile import UNMATCHED_PAYMENTS_CTES
+
+    return UNMATCHED_PAYMENTS_CTES + tail
+
+
+PAYER_BACKLOG_SQL = _unmatched_sql("""
+, per_payer AS (
+    SELECT payer_id, count(*) AS n_rows, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount,
+           max(created_at) AS newest
+    FROM unmatched GROUP BY payer_id)
+SELECT payer_id, n_rows, total_amount, newest,
+       CASE WHEN sum(total_amount) OVER () <> 0
+            THEN CAST(total_amount AS DOUBLE) / CAST(sum(total_amount) OVER () AS DOUBLE) END AS amount_share
+FROM per_payer""")
