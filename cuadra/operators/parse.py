@@ -1,9 +1,10 @@
 """From landed feed lines to flat payment rows.
 
-Lines delivered twice share a ``row_id`` and are identical copies, so the feed is reduced
-to one line per ``row_id`` first. That one shuffle hash-partitions the rows by
-``row_id``; every later per-row step, and the join that brings back the account check,
-reuses that partitioning instead of moving the documents again.
+Lines delivered twice share a ``row_id`` and are identical copies, so they flatten to
+identical rows. Parsing and flattening are per-line steps with no shuffle; the copies are
+removed afterwards with a ``distinct`` over the flat rows, whose raw text is dropped (or
+kept only where a row can end in quarantine). The one shuffle of the feed therefore
+moves narrow rows, not whole documents; only the few copied lines are parsed twice.
 """
 
 from __future__ import annotations
@@ -20,10 +21,19 @@ FLAT_COLUMNS = ["row_id", "txn_id", "payer_id", "payer_id_is_json_null", "amount
                 "external_reference", "sub_unit"]
 
 
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One line per ``row_id``: copies of a line are identical, so a hash ``distinct``
-    (partially aggregated before the shuffle) keeps exactly one."""
-    return feed.select("row_id", "fetched_at", "raw").distinct()
+def lines(feed: DataFrame) -> DataFrame:
+    """The columns of the feed that parsing reads, spread over the cluster.
+
+    A feed stored in many files is read in parallel as it is. A feed that reads as fewer
+    partitions than the session's parallelism (a single small file is one task) is
+    hash-partitioned by ``row_id`` first, so that parsing uses every core; copies of a
+    line then share a partition, and the later ``distinct`` needs no second shuffle.
+    """
+    out = feed.select("row_id", "fetched_at", "raw")
+    parallelism = feed.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < parallelism:
+        out = out.repartition(parallelism, "row_id")
+    return out
 
 
 def evaluate_once(df: DataFrame, keep: list[str], exprs: dict[str, F.Column]) -> DataFrame:
@@ -53,9 +63,9 @@ def has_id(doc, status) -> F.Column:
 
 def raw_payment_parse(feed: DataFrame) -> DataFrame:
     """Each distinct feed line with why it is, or is not, a usable payment document."""
-    docs = with_documents(distinct_lines(feed))
+    docs = with_documents(lines(feed))
     return docs.select("row_id", "fetched_at", "parse_status",
-                       has_id(F.col("doc"), F.col("parse_status")).alias("has_id"))
+                       has_id(F.col("doc"), F.col("parse_status")).alias("has_id")).distinct()
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:
@@ -103,13 +113,13 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 
 
 def feed_payments(feed: DataFrame) -> DataFrame:
-    """Every distinct feed line, flattened; non-documents keep NULL fields."""
-    return flatten_documents(with_documents(distinct_lines(feed)))
+    """Every feed line, flattened, once per delivered copy; non-documents keep NULL fields."""
+    return flatten_documents(with_documents(lines(feed)))
 
 
 def parsed_payments(feed: DataFrame) -> DataFrame:
     """The distinct feed lines that are usable payment documents, flattened."""
-    return feed_payments(feed).where(F.col("parse_status") == "ok")
+    return feed_payments(feed).where(F.col("parse_status") == "ok").drop("raw").distinct()
 
 
 def flatten_payments(feed: DataFrame) -> DataFrame:
@@ -118,7 +128,7 @@ def flatten_payments(feed: DataFrame) -> DataFrame:
 
 def json_path_text(feed: DataFrame) -> DataFrame:
     """One row per parsed line and payment path, telling absent, null and value apart."""
-    docs = with_documents(distinct_lines(feed)).where(F.col("parse_status") == "ok")
+    docs = with_documents(lines(feed)).where(F.col("parse_status") == "ok")
     entries = []
     for name, path, _ in json_doc.PAYMENT_PATHS:
         v = json_doc.leaf(F.col("doc"), path)
@@ -128,7 +138,7 @@ def json_path_text(feed: DataFrame) -> DataFrame:
         entries.append(F.struct(F.lit(name).alias("path"), json_doc.leaf_state(v).alias("state"),
                                 kind.alias("kind"), value.alias("value")))
     return (docs.select("row_id", F.explode(F.array(*entries)).alias("e"))
-            .select("row_id", "e.path", "e.state", "e.kind", "e.value"))
+            .select("row_id", "e.path", "e.state", "e.kind", "e.value").distinct())
 
 
 def metadata_texts(feed: DataFrame) -> DataFrame:

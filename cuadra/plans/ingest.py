@@ -35,8 +35,9 @@ def judge(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Apply the ingest rules to flattened feed rows and add ``disposition`` and ``reason``.
 
     The staging checks do not depend on the account gate, so they run first; the raw
-    line is then kept only for rows that can end in quarantine, which keeps the one join
-    of the batch (the account gate) narrow.
+    line is then kept only for rows that can end in quarantine, and copies of a line
+    (identical rows by now) are removed with one ``distinct``. The shuffle of that
+    ``distinct`` and the account gate both move narrow rows.
     """
     ok = F.col("parse_status") == "ok"
     df = (classify.tagged(payments)
@@ -46,7 +47,7 @@ def judge(payments: DataFrame, accounts: DataFrame) -> DataFrame:
           .withColumn("needs_account", F.col("needs_account") & F.col("eligible")))
     df = gate.staging_checks(df)
     df = df.withColumn("raw", F.when(~ok | (F.col("eligible") & F.col("reject_reason").isNotNull()), F.col("raw")))
-    df = gate.transfer_account_gate(df, accounts)
+    df = gate.transfer_account_gate(df.distinct(), accounts)
     disposition = (F.when(~ok, F.lit("quarantined"))
                    .when(~F.col("eligible"), F.lit("rejected"))
                    .when(F.col("gate") == "held", F.lit("held"))
@@ -94,7 +95,7 @@ def incremental_slice(payments: DataFrame, staging: DataFrame, lower: dt.datetim
 
 
 def slice_rows(payments: DataFrame) -> DataFrame:
-    return payments.select("row_id", "txn_id", local_timestamp(F.col("created_text")).alias("created_at"))
+    return payments.select("row_id", "txn_id", local_timestamp(F.col("created_text")).alias("created_at")).distinct()
 
 
 def staged_rows(judged: DataFrame, batch_id: int, loaded_at: dt.datetime) -> DataFrame:

@@ -218,7 +218,7 @@ def stamp_batch(spark, root):
     p = _ingest_params(src)
     lower = ingest.lower_bound(src.staging, p.step, p.initial_start)
     kept = ingest.incremental_slice(parse.feed_payments(src.payment_feed), src.staging, lower, p.now, p.step)
-    return kept.select("row_id", F.lit(p.batch_id).cast("long").alias("batch_id"))
+    return kept.select("row_id", F.lit(p.batch_id).cast("long").alias("batch_id")).distinct()
 
 
 def incremental_slice(spark, root):
@@ -434,8 +434,9 @@ def shared_snapshot_run(spark, root):
     return reconcile_jobs.shared_snapshot_run(wh, _ledgers(src), reconcile_jobs.next_run_id(wh))
 
 
-def ingest_then_force_post(spark, root, force_post: bool = True):
-    """The scheduled run: ingest a batch, then force-post the pending unmatched rows."""
+def ingest_then_force_post(spark, root, force_post: bool = False):
+    """The scheduled run: ingest a batch, then force-post the pending unmatched rows when
+    the posting switch is on (it is off by default)."""
     src = _sources(spark, root)
     wh = _warehouse(spark, root, "scheduled")
     return reconcile_jobs.ingest_then_force_post(wh, src.payment_feed, _ledgers(src), _ingest_params(src),
