@@ -1,7 +1,9 @@
 """Report and forced-posting runs over a frozen pending snapshot.
 
 A run first freezes the pending rows into its ``snapshots`` partition (or reuses it when
-retried), then writes its outbox messages and postings, and writes its ``marks`` last.
+retried). It then writes what it decided (the report rows, or each row's posting
+outcome) once to its own partition, derives the outbox messages and postings from that
+table, and writes its ``marks`` last.
 Everything the run decides is computed from the snapshot, so rows staged while it runs
 stay pending, and a retry with the same ``run_id`` reproduces the same partitions.
 Postings written by the run itself never count as "already in the ledger" for that run.
@@ -55,6 +57,20 @@ def report_of(snapshot: DataFrame, primary: DataFrame, secondary: DataFrame) ->
     return reconcile.report_rows(snapshot, primary, secondary)
 
 
+def write_report(wh: Warehouse, snapshot: DataFrame, ledgers: Ledgers, run_id: int) -> DataFrame:
+    """Compute the run's report rows once, store them, and return them from the table."""
+    primary, secondary = ledger_ids(wh, ledgers, run_id)
+    wh.write_partition("reports", report_of(snapshot, primary, secondary), run_id=run_id)
+    return wh.read_partition("reports", run_id=run_id).drop("run_id")
+
+
+def write_outcomes(wh: Warehouse, snapshot: DataFrame, ledgers: Ledgers, run_id: int) -> DataFrame:
+    """Compute every unmatched row's posting outcome once, store it, and return it."""
+    primary, secondary = ledger_ids(wh, ledgers, run_id)
+    wh.write_partition("outcomes", posting_outcomes(snapshot, primary, secondary, ledgers.accounts), run_id=run_id)
+    return wh.read_partition("outcomes", run_id=run_id).drop("run_id")
+
+
 def write_digest(wh: Warehouse, report: DataFrame, ledgers: Ledgers, run_id: int) -> None:
     digest = messages.unmatched_digest(messages.digest_rows(report), ledgers.recipients, run_id)
     wh.write_partition("outbox", digest.select("kind", "recipients", "subject", "body",
@@ -82,8 +98,7 @@ def reconciliation_report(wh: Warehouse, ledgers: Ledgers, run_id: int) -> DataF
     report rows with their newest-first position.
     """
     snapshot = take_snapshot(wh, run_id)
-    primary, secondary = ledger_ids(wh, ledgers, run_id)
-    report = report_of(snapshot, primary, secondary)
+    report = write_report(wh, snapshot, ledgers, run_id)
     write_digest(wh, report, ledgers, run_id)
     write_marks(wh, snapshot, report, run_id)
     return reconcile.newest_first(report)
@@ -105,11 +120,10 @@ def force_post_unmatched(wh: Warehouse, ledgers: Ledgers, run_id: int, write_run
     outcome, refused ones included.
     """
     snapshot = take_snapshot(wh, run_id)
-    primary, secondary = ledger_ids(wh, ledgers, run_id)
-    outcomes = posting_outcomes(snapshot, primary, secondary, ledgers.accounts)
+    outcomes = write_outcomes(wh, snapshot, ledgers, run_id)
     wh.write_partition("postings", posting.posting_requests(outcomes, run_id), run_id=run_id)
     if write_run_marks:
-        write_marks(wh, snapshot, reconcile.unmatched_payments(snapshot, primary, secondary), run_id)
+        write_marks(wh, snapshot, outcomes, run_id)
     return outcomes.select("batch_id", "row_id", "txn_id", F.col("payer_id").alias("tax_id"), "amount",
                            "created_at", "outcome")
 
@@ -120,12 +134,11 @@ def shared_snapshot_run(wh: Warehouse, ledgers: Ledgers, run_id: int) -> DataFra
     One mark per snapshot row, reported when the row is in neither ledger.
     """
     snapshot = take_snapshot(wh, run_id)
-    primary, secondary = ledger_ids(wh, ledgers, run_id)
-    report = report_of(snapshot, primary, secondary)
+    report = write_report(wh, snapshot, ledgers, run_id)
     write_digest(wh, report, ledgers, run_id)
-    outcomes = posting_outcomes(snapshot, primary, secondary, ledgers.accounts)
+    outcomes = write_outcomes(wh, snapshot, ledgers, run_id)
     wh.write_partition("postings", posting.posting_requests(outcomes, run_id), run_id=run_id)
-    write_marks(wh, snapshot, reconcile.unmatched_payments(snapshot, primary, secondary), run_id)
+    write_marks(wh, snapshot, outcomes, run_id)
     in_report = report.select(*reconcile.STAGING_KEY).distinct().withColumn("in_report", F.lit(True))
     return (snapshot.select(*reconcile.STAGING_KEY, "txn_id")
             .join(in_report, reconcile.STAGING_KEY, "left")

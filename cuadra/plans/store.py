@@ -26,6 +26,8 @@ TABLES = {
     "marks": (schemas.MARKS, ["run_id"]),
     "postings": (schemas.POSTINGS, ["run_id"]),
     "snapshots": (schemas.SNAPSHOT, ["run_id"]),
+    "reports": (schemas.REPORT, ["run_id"]),
+    "outcomes": (schemas.OUTCOMES, ["run_id"]),
     "outbox": (schemas.OUTBOX, ["kind", "run_id"]),
 }
 

@@ -115,6 +115,28 @@ SNAPSHOT = T.StructType([
     T.StructField("run_id", T.LongType()),
 ])
 
+# The unmatched rows a report run found, and the outcome of each row of a posting run.
+REPORT = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("row_id", T.LongType()),
+    T.StructField("txn_id", T.StringType()),
+    T.StructField("tax_id", T.StringType()),
+    T.StructField("amount", T.DecimalType(10, 2)),
+    T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("run_id", T.LongType()),
+])
+
+OUTCOMES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("row_id", T.LongType()),
+    T.StructField("txn_id", T.StringType()),
+    T.StructField("payer_id", T.StringType()),
+    T.StructField("amount", T.DecimalType(10, 2)),
+    T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("run_id", T.LongType()),
+])
+
 # One row per feed row an ingest batch judged, with its disposition and the typed values
 # staging and the alerts need; the raw line is kept only when the row is quarantined.
 INGEST_LOG = T.StructType([
