@@ -47,25 +47,28 @@ def unknown_account_alerts(held: DataFrame, recipients: DataFrame, run_id: int,
         "subject", "body", "run_id")
 
 
+def _ordered_concat(df: DataFrame, keys: list[str], order: str, n_col: str) -> DataFrame:
+    """Concatenate ``html`` per ``keys``, newest ``order`` first, summing ``n_col``."""
+    return (df.groupBy(*keys)
+            .agg(F.sum(n_col).alias(n_col),
+                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(order, "html")), asc=False),
+                                          lambda x: x["html"]), "").alias("html")))
+
+
 def digest_rows(report: DataFrame) -> DataFrame:
     """One HTML part per creation day: the day's rows, newest first.
 
-    Built in two levels, hours then days, so each collect holds one hour's rows and the
-    day level only joins at most 24 ordered pieces.
+    Built in three levels (minute, hour, day), so each collect holds one minute's rows
+    and the upper levels only join at most 60 and 24 ordered pieces.
     """
     rows = report.select(
         F.to_date("created_at").alias("day"), F.hour("created_at").alias("hour"),
-        F.struct("created_at", "batch_id", "row_id",
-                 html_row(F.col("txn_id"), F.col("tax_id"), F.col("amount"), F.col("created_at")).alias("html")
-                 ).alias("r"))
-    hours = (rows.groupBy("day", "hour")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.array_join(F.transform(F.sort_array(F.collect_list("r"), asc=False), lambda x: x["html"]),
-                               "").alias("html")))
-    return (hours.groupBy("day")
-            .agg(F.sum("n").alias("n_rows"),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("hour", "html")), asc=False),
-                                          lambda x: x["html"]), "").alias("html")))
+        F.minute("created_at").alias("minute"),
+        F.struct("created_at", "batch_id", "row_id").alias("order"), F.lit(1).cast("long").alias("n_rows"),
+        html_row(F.col("txn_id"), F.col("tax_id"), F.col("amount"), F.col("created_at")).alias("html"))
+    minutes = _ordered_concat(rows, ["day", "hour", "minute"], "order", "n_rows")
+    hours = _ordered_concat(minutes, ["day", "hour"], "minute", "n_rows")
+    return _ordered_concat(hours, ["day"], "hour", "n_rows")
 
 
 def unmatched_digest(digest: DataFrame, recipients: DataFrame, run_id: int, **kw) -> DataFrame:

@@ -26,13 +26,13 @@ def lines(feed: DataFrame) -> DataFrame:
 
     A feed stored in many files is read in parallel as it is. A feed that reads as fewer
     partitions than the session's parallelism (a single small file is one task) is
-    hash-partitioned by ``row_id`` first, so that parsing uses every core; copies of a
-    line then share a partition, and the later ``distinct`` needs no second shuffle.
+    spread round-robin first, so that parsing uses every core even when one line was
+    delivered very many times.
     """
     out = feed.select("row_id", "fetched_at", "raw")
     parallelism = feed.sparkSession.sparkContext.defaultParallelism
     if out.rdd.getNumPartitions() < parallelism:
-        out = out.repartition(parallelism, "row_id")
+        out = out.repartition(parallelism)
     return out
 
 
