@@ -199,3 +199,22 @@ def late_approved_payments(parsed: DataFrame, staging: DataFrame,
 
 # Reference SQL (DuckDB) over staging.
 LATEST_STAGED_TIME_SQL = "SELECT max(created_at) AS latest FROM staging"
+
+
+def run_pages_ingest(wh: Warehouse, search_pages: DataFrame, accounts: DataFrame, recipients: DataFrame,
+                     batch_id: int, loaded_at: dt.datetime) -> DataFrame:
+    """Ingest every item the page walks of ``search_pages`` return, as one batch.
+
+    ``search_pages`` is either the landed pages table or a live read of the
+    ``payment_search`` source. No time slice applies; a payment returned by two slices is
+    staged once per returned item. Returns the staged items with their page position.
+    """
+    from cuadra.sources import pages
+
+    items = pages.items_as_feed(pages.payment_search_scan(search_pages))
+    judged = judge(parse.flatten_documents(parse.with_documents(items)), accounts)
+    staged = write_batch(wh, judged, recipients, batch_id, loaded_at)
+    keys = items.select("row_id", *pages.SLICE, "page_offset", "position")
+    return staged.join(keys, "row_id").select(
+        *pages.SLICE, "page_offset", "position", "batch_id", "txn_id", "payer_id", "amount", "created_at",
+        "description", "metadata", "operation_type", "status", "status_detail")

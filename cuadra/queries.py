@@ -460,29 +460,4 @@ def ingest_from_pages(spark, root):
     src = _sources(spark, root)
     wh = _warehouse(spark, root, "pages")
     p = _ingest_params(src)
-    items = pages.payment_search_scan(src.search_pages)
-    judged = ingest.judge(parse.flatten_documents(parse.with_documents(pages.items_as_feed(items))), src.accounts)
-    staged = ingest.write_batch(wh, judged, src.recipients, p.batch_id, p.loaded_at)
-    keys = pages.items_as_feed(items).select("row_id", *pages.SLICE, "page_offset", "position")
-    return staged.join(keys, "row_id").select(
-        *pages.SLICE, "page_offset", "position", "batch_id", "txn_id", "payer_id", "amount", "created_at",
-        "description", "metadata", "operation_type", "status", "status_detail")
-
-
-# Backlog monitoring ------------------------------------------------------------------------
-
-def unmatched_aging(spark, root):
-    """Unmatched payments per age bucket, measured from the newest staged creation time."""
-    src = _sources(spark, root)
-    as_of = ingest.latest_staged_time(src.staging).first()["latest"] or dt.datetime.now()
-    return monitoring.unmatched_aging(_unmatched(src), as_of)
-
-
-def payer_backlog(spark, root):
-    """Unmatched rows and amount per payer id."""
-    return monitoring.payer_backlog(_unmatched(_sources(spark, root)))
-
-
-def quarantine_summary(spark, root):
-    """Quarantined feed rows per reason over the whole feed."""
-    return monitoring.quarantine_summary(_judged_all(_sources(spark, root)))
+    return ingest.run_pages_ingest(wh, src.search_pages, src.accounts, src.recipients, p.batch_id, p.loaded_at)

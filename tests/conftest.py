@@ -4,6 +4,11 @@ import pytest
 
 from cuadra.session import build_session
 
+# Python workers (data source readers) import the package and the test helpers.
+_HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(_HERE), _HERE] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
