@@ -197,8 +197,8 @@ def staging_quarantine(spark, root):
     """Eligible rows that fail a staging type or width check, with the first reason."""
     src = _sources(spark, root)
     batch_id = ingest.next_batch_id(src.staging)
-    df = gate.staging_checks(_gated(src).where(F.col("gate") == "pass"))
-    return (df.where(F.col("reject_reason").isNotNull())
+    judged = _judged_all(src)
+    return (judged.where(F.col("eligible") & (F.col("gate") == "pass") & F.col("reject_reason").isNotNull())
             .select(F.lit(batch_id).cast("long").alias("batch_id"), "row_id", "raw", "reject_reason"))
 
 
@@ -461,3 +461,22 @@ def ingest_from_pages(spark, root):
     wh = _warehouse(spark, root, "pages")
     p = _ingest_params(src)
     return ingest.run_pages_ingest(wh, src.search_pages, src.accounts, src.recipients, p.batch_id, p.loaded_at)
+
+
+# Backlog monitoring ------------------------------------------------------------------------
+
+def unmatched_aging(spark, root):
+    """Unmatched payments per age bucket, measured from the newest staged creation time."""
+    src = _sources(spark, root)
+    as_of = ingest.latest_staged_time(src.staging).first()["latest"] or dt.datetime.now()
+    return monitoring.unmatched_aging(_unmatched(src), as_of)
+
+
+def payer_backlog(spark, root):
+    """Unmatched rows and amount per payer id."""
+    return monitoring.payer_backlog(_unmatched(_sources(spark, root)))
+
+
+def quarantine_summary(spark, root):
+    """Quarantined feed rows per reason over the whole feed."""
+    return monitoring.quarantine_summary(_judged_all(_sources(spark, root)))

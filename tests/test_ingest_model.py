@@ -79,3 +79,17 @@ def test_dispositions(spark, root):
         if exp["disposition"] == "staged":
             for col in ["payer_id", "amount", "created_at", "metadata", "operation_type", "description"]:
                 assert g[col] == exp[col], (row_id, col, g[col], exp[col])
+
+
+def test_staging_quarantine_keeps_the_line(spark, root):
+    from cuadra import queries
+
+    accounts = _accounts(root)
+    lines = _feed_lines(root)
+    got = {r.row_id: (r.raw, r.reject_reason) for r in queries.staging_quarantine(spark, root).collect()}
+    expected = {}
+    for row_id, raw in lines.items():
+        verdict = model.judge(raw, accounts)
+        if verdict["disposition"] == "quarantined" and model.parse(raw)[0] == "ok":
+            expected[row_id] = (raw, verdict["reason"])
+    assert got == expected
