@@ -39,7 +39,7 @@ def tag_payment_links(df: DataFrame) -> DataFrame:
 def tag_telesales(df: DataFrame) -> DataFrame:
     """Recognise telesales rows: empty metadata and an all-digit external reference.
 
-    The reference becomes the payer id, and type, description and metadata take the
+    The external reference becomes the payer id, and type, description and metadata take the
     telesales label.
     """
     is_tele = F.coalesce((F.col("metadata") == EMPTY_METADATA) & is_all_digits(F.col("external_reference")),

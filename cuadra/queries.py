@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import SparkSession, functions as F
 
 from cuadra.functions.html import staged_html_row
 from cuadra.functions.text import contains_any, tax_id_by_pattern as tax_pattern, tax_id_by_position as tax_position
-from cuadra.functions.times import local_timestamp, report_date_text as date_text, search_bound_text as bound_text
+from cuadra.functions.times import report_date_text as date_text, search_bound_text as bound_text
 from cuadra.operators import classify, gate, messages, monitoring, parse, posting, reconcile
 from cuadra.plans import ingest, reconcile_jobs
 from cuadra.plans.store import Warehouse

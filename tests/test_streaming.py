@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cuadra import schemas
 from cuadra.operators import parse
 from cuadra.plans import ingest, reconcile_jobs
 from cuadra.plans.store import Warehouse
