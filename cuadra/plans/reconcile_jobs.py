@@ -41,11 +41,16 @@ def take_snapshot(wh: Warehouse, run_id: int) -> DataFrame:
     return wh.read_partition("snapshots", run_id=run_id)
 
 
-def next_run_id(wh: Warehouse) -> int:
-    """One more than the largest run id among marks and postings."""
-    ids = (wh.read("marks").select("run_id").unionByName(wh.read("postings").select("run_id"))
+def next_run_id_of(marks: DataFrame, postings: DataFrame) -> int:
+    """One more than the largest run id among ``marks`` and ``postings`` (1 when empty)."""
+    top = (marks.select("run_id").unionByName(postings.select("run_id"))
            .agg(F.max("run_id").alias("m")).first()["m"])
-    return 1 if ids is None else int(ids) + 1
+    return 1 if top is None else int(top) + 1
+
+
+def next_run_id(wh: Warehouse) -> int:
+    """The next free run id of a warehouse, its history included."""
+    return next_run_id_of(wh.read("marks"), wh.read("postings"))
 
 
 def ledger_ids(wh: Warehouse, ledgers: Ledgers, run_id: int) -> tuple[DataFrame, DataFrame]:

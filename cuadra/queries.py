@@ -64,7 +64,7 @@ def _report(src):
 
 
 def _next_run_id(src):
-    return reconcile_jobs.next_run_id(Warehouse(src.spark, "", base={t: src.path(t) for t in ("marks", "postings")}))
+    return reconcile_jobs.next_run_id_of(src.marks, src.postings)
 
 
 def _judged_all(src):

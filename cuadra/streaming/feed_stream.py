@@ -31,17 +31,37 @@ def _new_lines(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.join(seen, "row_id", "left_anti")
 
 
+def stream_ids(spark: SparkSession, wh: Warehouse, checkpoint: str) -> tuple[int, int]:
+    """The first batch id and run id of a stream, fixed at its first start.
+
+    They are the warehouse's next free ids when the stream first starts, and are kept
+    beside the stream's checkpoint, so a restart numbers a replayed epoch exactly as
+    before and never collides with batches or runs written by other jobs.
+    """
+    from cuadra.plans.store import path_exists
+
+    path = f"{checkpoint.rstrip('/')}/first_ids"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        ids = [(ingest.next_batch_id(wh.read("staging")), reconcile_jobs.next_run_id(wh))]
+        spark.createDataFrame(ids, "first_batch_id long, first_run_id long").coalesce(1).write.mode(
+            "overwrite").json(path)
+    row = spark.read.schema("first_batch_id long, first_run_id long").json(path).first()
+    return int(row["first_batch_id"]), int(row["first_run_id"])
+
+
 def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse, ledgers: reconcile_jobs.Ledgers,
-                      checkpoint: str, first_batch_id: int = 1, force_post: bool = False,
+                      checkpoint: str, force_post: bool = False,
                       stage: bool = True, available_now: bool = True, interval: str = "10 minutes",
                       max_files_per_trigger: int | None = None):
     """Start the streaming ingest of ``landing`` (a folder or glob of Parquet feed files).
 
     ``available_now`` processes what has landed and stops; otherwise the query runs with
-    a processing-time trigger every ``interval``. With ``force_post`` each micro-batch is
-    followed by a forced posting run whose ``run_id`` is the batch id. With ``stage``
-    false only the ingest log and the alerts are written.
+    a processing-time trigger every ``interval``. Epoch ``e`` becomes ingest batch
+    ``first_batch_id + e`` and, with ``force_post``, is followed by posting run
+    ``first_run_id + e`` (see :func:`stream_ids`). With ``stage`` false only the ingest
+    log and the alerts are written.
     """
+    first_batch_id, first_run_id = stream_ids(spark, wh, checkpoint)
     reader = spark.readStream.format("parquet").schema(schemas.PAYMENT_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -53,7 +73,7 @@ def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse, ledgers:
         judged = ingest.judge(parse.feed_payments(lines), ledgers.accounts)
         ingest.write_batch(wh, judged, ledgers.recipients, batch_id, dt.datetime.now(dt.timezone.utc), stage=stage)
         if force_post and stage:
-            reconcile_jobs.force_post_unmatched(wh, ledgers, batch_id)
+            reconcile_jobs.force_post_unmatched(wh, ledgers, first_run_id + epoch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

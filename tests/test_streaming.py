@@ -63,3 +63,24 @@ def test_held_alerts_stream_once_per_row(spark, setup):
     held = ingest.judge(parse.feed_payments(src.payment_feed), src.accounts).where(F.col("disposition") == "held")
     assert rows_of(alerts.select("row_id")) == rows_of(held.select("row_id"))
     assert wh.read("staging").count() == 0
+
+
+def test_stream_with_history_and_force_post(spark, setup, data_dir):
+    src, ledgers, first, second, expected, tmp = setup
+    root = os.path.join(data_dir, "sf0.001")
+    landing = str(tmp / "landing")
+    _write(first, f"{landing}/part=1")
+    wh = Warehouse(spark, str(tmp / "wh"), base={t: src.path(t) for t in ("staging", "marks", "postings")})
+    history_batches = ingest.next_batch_id(src.staging)
+    history_runs = reconcile_jobs.next_run_id_of(src.marks, src.postings)
+    checkpoint = str(tmp / "ck")
+    feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, checkpoint, force_post=True).awaitTermination()
+    _write(second, f"{landing}/part=2")
+    feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, checkpoint, force_post=True).awaitTermination()
+    own = wh.read("staging").where(F.col("batch_id") >= history_batches)
+    assert own.select("batch_id").distinct().count() == 2
+    posted_runs = {r.run_id for r in wh.read("postings").where(F.col("run_id") >= history_runs)
+                   .select("run_id").distinct().collect()}
+    assert posted_runs <= {history_runs, history_runs + 1}
+    posts = wh.read("postings")
+    assert posts.groupBy("txn_id").count().where("count > 1").count() == 0
