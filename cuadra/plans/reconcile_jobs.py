@@ -6,6 +6,9 @@ outcome) once to its own partition, derives the outbox messages and postings fro
 table, and writes its ``marks`` last.
 Everything the run decides is computed from the snapshot, so rows staged while it runs
 stay pending, and a retry with the same ``run_id`` reproduces the same partitions.
+A completed run also records the newest batch its snapshot covered; later snapshots read
+only the batches after it. This relies on batches being written whole by ingest runs that
+do not overlap a snapshot, as the scheduled run guarantees.
 Postings written by the run itself never count as "already in the ledger" for that run.
 """
 
@@ -33,10 +36,33 @@ class Ledgers:
     recipients: DataFrame
 
 
+def processed_through(wh: Warehouse) -> int | None:
+    """The largest batch id all of whose staged rows a completed run has marked.
+
+    A run's snapshot holds every pending row of the batches staged when it was taken, and
+    the run marks all of them, so once its marks are written every row of those batches
+    is processed. Later snapshots only need the batches after that one.
+    """
+    top = wh.read("completed_runs").agg(F.max("covered_batch_id").alias("b")).first()["b"]
+    return None if top is None else int(top)
+
+
 def take_snapshot(wh: Warehouse, run_id: int) -> DataFrame:
-    """The run's pending rows, written once and reused by every retry of the run."""
+    """The run's pending rows, written once and reused by every retry of the run.
+
+    Only batches after the last completed run's coverage are read: staging by partition
+    pruning, marks by a pushed-down filter on their batch id.
+    """
     if not wh.has_partition("snapshots", run_id=run_id):
-        pending = reconcile.pending_payments(wh.read("staging"), wh.read("marks"))
+        staging, marks = wh.read("staging"), wh.read("marks")
+        done = processed_through(wh)
+        if done is not None:
+            staging = staging.where(F.col("batch_id") > done)
+            marks = marks.where(F.col("batch_id") > done)
+        covered = staging.agg(F.max("batch_id").alias("b")).first()["b"]
+        wh.write_partition("snapshot_coverage", wh.spark.createDataFrame(
+            [(covered if covered is not None else done,)], "covered_batch_id long"), run_id=run_id)
+        pending = reconcile.pending_payments(staging, marks)
         wh.write_partition("snapshots", pending.select(*SNAPSHOT_COLUMNS), run_id=run_id)
     return wh.read_partition("snapshots", run_id=run_id)
 
@@ -84,7 +110,10 @@ def write_digest(wh: Warehouse, report: DataFrame, ledgers: Ledgers, run_id: int
 
 
 def write_marks(wh: Warehouse, snapshot: DataFrame, flagged: DataFrame, run_id: int) -> None:
+    """Write the run's marks, then record the run as completed with its coverage."""
     wh.write_partition("marks", mark_rows(snapshot, flagged, run_id), run_id=run_id)
+    coverage = wh.read_partition("snapshot_coverage", run_id=run_id).where(F.col("covered_batch_id").isNotNull())
+    wh.write_partition("completed_runs", coverage, run_id=run_id)
 
 
 def mark_rows(snapshot: DataFrame, flagged: DataFrame, run_id: int) -> DataFrame:

@@ -27,6 +27,8 @@ TABLES = {
     "postings": (schemas.POSTINGS, ["run_id"]),
     "snapshots": (schemas.SNAPSHOT, ["run_id"]),
     "reports": (schemas.REPORT, ["run_id"]),
+    "snapshot_coverage": (schemas.RUN_COVERAGE, ["run_id"]),
+    "completed_runs": (schemas.RUN_COVERAGE, ["run_id"]),
     "outcomes": (schemas.OUTCOMES, ["run_id"]),
     "outbox": (schemas.OUTBOX, ["kind", "run_id"]),
 }

@@ -137,6 +137,14 @@ OUTCOMES = T.StructType([
     T.StructField("run_id", T.LongType()),
 ])
 
+# Progress of reconciliation runs: every staged row of a batch up to covered_batch_id was
+# pending in, and is marked by, the run. Written with the snapshot (as planned) and again
+# after the run's marks (as completed).
+RUN_COVERAGE = T.StructType([
+    T.StructField("covered_batch_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+])
+
 # One row per feed row an ingest batch judged, with its disposition and the typed values
 # staging and the alerts need; the raw line is kept only when the row is quarantined.
 INGEST_LOG = T.StructType([

@@ -26,8 +26,16 @@ STREAM_COLUMNS = ["row_id", "txn_id", "payer_id", "amount", "created_at", "descr
 
 
 def _new_lines(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Lines of this micro-batch not judged by an earlier one."""
-    seen = wh.read("ingest_log").where(F.col("batch_id") != batch_id).select("row_id")
+    """Lines of this micro-batch not judged by an earlier one.
+
+    The earlier row ids are read within the micro-batch's own row-id range, a filter that
+    Parquet row-group statistics turn into skipped reads when ids grow with landing order.
+    """
+    bounds = batch.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return batch
+    seen = (wh.read("ingest_log").where(F.col("batch_id") != batch_id)
+            .where(F.col("row_id").between(bounds["lo"], bounds["hi"])).select("row_id"))
     return batch.join(seen, "row_id", "left_anti")
 
 

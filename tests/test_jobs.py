@@ -128,3 +128,18 @@ def test_reconcile_plans_run_without_python(env):
                reconcile.report_rows(snapshot, primary, secondary)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "SinglePartition" not in plan
+
+
+def test_later_runs_read_only_new_batches(env):
+    src, wh, ledgers, params = env
+    first = reconcile_jobs.next_run_id(wh)
+    reconcile_jobs.reconciliation_report(wh, ledgers, first)
+    covered = reconcile_jobs.processed_through(wh)
+    assert covered == params.batch_id - 1
+    ingest.run_ingest(wh, src.payment_feed, src.accounts, src.recipients, params)
+    second = first + 1
+    snapshot = reconcile_jobs.take_snapshot(wh, second)
+    assert {r.batch_id for r in snapshot.select("batch_id").distinct().collect()} == {params.batch_id}
+    # The pruned snapshot equals the full pending computation.
+    full = reconcile.pending_payments(wh.read("staging"), wh.read("marks"))
+    assert rows_of(snapshot.drop("run_id")) == rows_of(full.select(*snapshot.drop("run_id").columns))
