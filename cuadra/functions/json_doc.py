@@ -14,7 +14,8 @@ The rare lines that fail are classified without leaving the JVM. The text JSON r
 both wrappers) is syntactically JSON apart from two liberties that reader allows:
 single-quoted strings and raw control characters in strings. A line that parses as a
 variant once those are neutralised failed only because of them, and is invalid; one that
-still fails has a repeated key.
+still fails has a repeated key (reported as such only when it is an object, since a
+document that is not an object is 'not_object' first).
 """
 
 from __future__ import annotations
@@ -61,13 +62,16 @@ def parse_status(raw: Column, doc: Column) -> Column:
     starts_object = raw.rlike(r"^[ \t\n\r]*\{")
     as_array, as_member = _wrapped(raw)
     text_complete = F.get_json_object(as_array, "$").isNotNull() & F.get_json_object(as_member, "$").isNotNull()
-    relaxed = F.replace(F.regexp_replace(raw, r"[\t\n\r]", " "), F.lit("'"), F.lit('"'))
+    # The liberties of the text reader, neutralised: raw control characters first, then
+    # single quotes as well.
+    no_controls = F.regexp_replace(raw, r"[\x00-\x1f]", " ")
+    no_quotes = F.replace(no_controls, F.lit("'"), F.lit('"'))
     return (F.when(raw.isNull(), F.lit("null_raw"))
             .when(doc.isNotNull() & starts_object, F.lit("ok"))
             .when(doc.isNotNull(), F.lit("not_object"))
             .when(~text_complete, F.lit("invalid_json"))
+            .when(_strict_parses(no_controls) | _strict_parses(no_quotes), F.lit("invalid_json"))
             .when(~starts_object, F.lit("not_object"))
-            .when(_strict_parses(relaxed), F.lit("invalid_json"))
             .otherwise(F.lit("duplicate_key")))
 
 
