@@ -90,8 +90,9 @@ def money(v):
             return None
     else:
         return None
-    r = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    return None if abs(r) >= Decimal(10) ** 8 else r
+    if not d.is_finite() or abs(d) >= Decimal("99999999.995"):
+        return None
+    return d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
 def local_ts(created_text):
