@@ -124,8 +124,11 @@ def test_reconcile_plans_run_without_python(env):
     src, wh, ledgers, params = env
     snapshot = reconcile.pending_payments(src.staging, src.marks)
     primary, secondary = reconcile_jobs.ledger_ids(wh, ledgers, 1)
+    from cuadra.operators import parse
+
     for df in (reconcile_jobs.posting_outcomes(snapshot, primary, secondary, src.accounts),
-               reconcile.report_rows(snapshot, primary, secondary)):
+               reconcile.report_rows(snapshot, primary, secondary),
+               ingest.judge(parse.feed_payments(src.payment_feed), src.accounts)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "SinglePartition" not in plan
 
@@ -143,3 +146,27 @@ def test_later_runs_read_only_new_batches(env):
     # The pruned snapshot equals the full pending computation.
     full = reconcile.pending_payments(wh.read("staging"), wh.read("marks"))
     assert rows_of(snapshot.drop("run_id")) == rows_of(full.select(*snapshot.drop("run_id").columns))
+
+
+def test_zero_step_refetches_the_newest_second_without_restaging(env):
+    import pyarrow.parquet as pq
+
+    import payment_model as model
+    from cuadra.operators import parse
+
+    src, wh, ledgers, params = env
+    staging = pq.read_table(src.path("staging"), columns=["created_at", "txn_id"]).to_pylist()
+    latest = max(r["created_at"] for r in staging)
+    staged_ids = {r["txn_id"] for r in staging}
+    lower = ingest.lower_bound(src.staging, dt.timedelta(0))
+    assert lower == latest
+    kept = ingest.incremental_slice(parse.feed_payments(src.payment_feed), src.staging, lower, params.now,
+                                    dt.timedelta(0))
+    expected = set()
+    for r in pq.read_table(src.path("payment_feed")).to_pylist():
+        status, doc = model.parse(r["raw"])
+        flat = model.flatten(doc) if status == "ok" else {"txn_id": None, "created_text": None}
+        created = model.local_ts(flat["created_text"])
+        if (created is None or created >= latest) and flat["txn_id"] not in staged_ids:
+            expected.add(r["row_id"])
+    assert {r.row_id for r in kept.select("row_id").collect()} == expected

@@ -84,3 +84,18 @@ def test_stream_with_history_and_force_post(spark, setup, data_dir):
     assert posted_runs <= {history_runs, history_runs + 1}
     posts = wh.read("postings")
     assert posts.groupBy("txn_id").count().where("count > 1").count() == 0
+
+
+def test_timed_trigger(spark, setup):
+    src, ledgers, first, second, expected, tmp = setup
+    landing = str(tmp / "landing")
+    _write(first, f"{landing}/part=1")
+    _write(second, f"{landing}/part=2")
+    wh = Warehouse(spark, str(tmp / "wh"))
+    query = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, str(tmp / "ck"),
+                                          available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(feed_stream.streamed_staging(wh)) == expected
