@@ -155,3 +155,16 @@ def test_late_approved(spark, root, docs):
                       if r.last_fetched_at.tzinfo else r.last_fetched_at, r.n_rows)
            for r in q.late_approved_payments(spark, root).collect()}
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in groups.items()}
+
+
+def test_eligible_rows_pass_the_original_assertions(spark, root):
+    """Every eligible payment: payer, amount and date present (a NULL payer id is allowed),
+    approved, non-empty metadata, not point of sale, and no excluded description phrase."""
+    rows = q.eligible_payments(spark, root).collect()
+    assert rows
+    for r in rows:
+        assert r.payer_id != "" and r.amount_text != "" and r.created_text
+        assert r.status == "approved"
+        assert r.metadata != "{}"
+        assert r.operation_type != "pos_payment"
+        assert not any(p in (r.description or "") for p in model.PHRASES)
