@@ -106,7 +106,7 @@ def leaf_kind(value: Column) -> Column:
 
 def leaf_text(value: Column) -> Column:
     """Text of a scalar: a string's content, a number's digits; NULL for absent or null."""
-    return F.when(~F.is_variant_null(value), F.try_variant_get(value, "$", "string"))
+    return F.try_variant_get(value, "$", "string")
 
 
 def leaf_json(value: Column) -> Column:
