@@ -30,8 +30,13 @@ def lines(feed: DataFrame) -> DataFrame:
     delivered very many times.
     """
     out = feed.select("row_id", "fetched_at", "raw")
-    parallelism = feed.sparkSession.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = feed.sparkSession.sparkContext.defaultParallelism
+        partitions = out.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without the RDD API (Spark Connect) read the feed as it is stored.
+        return out
+    if partitions < parallelism:
         out = out.repartition(parallelism)
     return out
 

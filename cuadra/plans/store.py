@@ -35,11 +35,24 @@ TABLES = {
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
+    """True when ``path`` exists on its file system (local, HDFS or object store).
+
+    Asks the session's Hadoop file system; a session without a JVM gateway (Spark
+    Connect) lists the path with a binary-file read instead.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except NotImplementedError:
+        from pyspark.errors import AnalysisException
+
+        try:
+            spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+            return True
+        except AnalysisException:
+            return False
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return bool(hadoop_path.getFileSystem(conf).exists(hadoop_path))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

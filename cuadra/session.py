@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.log.level": "WARN",
 }
 
 
@@ -40,9 +41,7 @@ def build_session(master: str | None = None, app_name: str = "cuadra",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("WARN")
-    return spark
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,15 +52,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     because a machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except NotImplementedError:
+        # A Spark Connect session: the server's checkpoint folder must be configured.
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return root.rstrip("/")
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cuadra-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
