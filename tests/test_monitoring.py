@@ -46,3 +46,19 @@ def test_quarantine_summary_matches_model(spark, sf001):
             per_reason[verdict["reason"]].append(r["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None))
     expected = sorted((k, len(v), min(v), max(v)) for k, v in per_reason.items())
     assert sorted(rows_of(q.quarantine_summary(spark, sf001))) == expected
+
+
+def test_approximate_backlog_measures(spark, sf001, odd_dir):
+    for root in [sf001] + ([odd_dir] if odd_dir else []):
+        _, unmatched = duckdb_rows(root, "SELECT txn_id, amount FROM (" + reconcile.UNMATCHED_PAYMENTS_SQL + ")")
+        exact = len({r[0] for r in unmatched if r[0] is not None})
+        [estimate] = q.approx_distinct_unmatched_txn(spark, root).collect()
+        assert abs(estimate.estimate - exact) <= 0.05 * exact
+        amounts = sorted(r[1] for r in unmatched if r[1] is not None)
+        n = len(amounts)
+        rows = q.approx_unmatched_amount_quantiles(spark, root).collect()
+        assert sorted(r.q for r in rows) == [0.5, 0.9, 0.99]
+        for r in rows:
+            positions = [i + 1 for i, a in enumerate(amounts) if a == r.amount]
+            assert positions, r
+            assert any(abs(p - r.q * n) <= 0.01 * n for p in positions), (r, n)
