@@ -126,14 +126,46 @@ class IngestParams:
 
 
 def judged_slice(spark: SparkSession, feed: DataFrame, staging: DataFrame, accounts: DataFrame,
-                 params: IngestParams) -> DataFrame:
-    """The feed rows this batch considers, judged."""
-    lower = lower_bound(staging, params.step, params.initial_start, exclude_batch=params.batch_id)
+                 params: IngestParams, lower: dt.datetime | None = None) -> DataFrame:
+    """The feed rows this batch considers, judged.
+
+    ``lower`` is the slice start when the caller knows it (see :func:`warehouse_lower_bound`);
+    otherwise it is computed from ``staging``.
+    """
+    if lower is None:
+        lower = lower_bound(staging, params.step, params.initial_start, exclude_batch=params.batch_id)
     prior = staging.where(F.col("batch_id") != params.batch_id)
     payments = incremental_slice(parse.feed_payments(feed), prior, lower, params.now, params.step)
     return judge(payments, accounts)
 
 
+def warehouse_lower_bound(wh: Warehouse, params: IngestParams, cache: bool = True) -> dt.datetime:
+    """The slice start from per-batch statistics, without scanning staging.
+
+    Uses the newest creation time of every other batch the warehouse staged and of the
+    imported history. A batch whose statistics are missing (its run stopped between the
+    two writes) is read from its own staging partition only.
+    """
+    history_latest, _ = wh.history_staging_stats(cache)
+    stats = wh.own("batch_stats").where(F.col("batch_id") != params.batch_id)
+    latest = [history_latest, stats.agg(F.max("max_created_at")).first()[0]]
+    summarised = {r["batch_id"] for r in stats.select("batch_id").collect()}
+    staged_batches = {r["batch_id"] for r in wh.own("staging").select("batch_id").distinct().collect()}
+    missing = sorted(staged_batches - summarised - {params.batch_id})
+    if missing:
+        latest.append(wh.own("staging").where(F.col("batch_id").isin(missing)).agg(F.max("created_at")).first()[0])
+    latest = [t for t in latest if t is not None]
+    return max(latest) + params.step if latest else params.initial_start
+
+
+def warehouse_next_batch_id(wh: Warehouse) -> int:
+    """One more than the largest batch id staged or judged, history included."""
+    _, history_top = wh.history_staging_stats()
+    own_top = wh.own("ingest_log").select("batch_id").agg(F.max("batch_id")).first()[0]
+    tops = [t for t in (history_top, own_top) if t is not None]
+    return int(max(tops)) + 1 if tops else 1
+
+
 def write_batch(wh: Warehouse, judged: DataFrame, recipients: DataFrame, batch_id: int,
                 loaded_at: dt.datetime, stage: bool = True) -> DataFrame:
     """Persist one judged batch and return its staged rows.
@@ -154,7 +186,9 @@ def write_batch(wh: Warehouse, judged: DataFrame, recipients: DataFrame, batch_i
         return staged_rows(log, batch_id, loaded_at).limit(0)
     wh.write_partition("quarantine", quarantined_rows(log, batch_id), batch_id=batch_id)
     wh.write_partition("staging", staged_rows(log, batch_id, loaded_at), batch_id=batch_id)
-    return wh.read_partition("staging", batch_id=batch_id)
+    staged = wh.read_partition("staging", batch_id=batch_id)
+    wh.write_partition("batch_stats", staged.agg(F.max("created_at").alias("max_created_at")), batch_id=batch_id)
+    return staged
 
 
 def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients: DataFrame,
@@ -163,7 +197,8 @@ def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients:
 
     A dry run writes nothing and returns the rows it would stage.
     """
-    judged = judged_slice(wh.spark, feed, wh.read("staging"), accounts, params)
+    judged = judged_slice(wh.spark, feed, wh.read("staging"), accounts, params,
+                          lower=warehouse_lower_bound(wh, params, cache=not dry_run))
     if dry_run:
         return staged_rows(judged, params.batch_id, params.loaded_at)
     return write_batch(wh, judged, recipients, params.batch_id, params.loaded_at)

@@ -23,6 +23,8 @@ TABLES = {
     "staging": (schemas.STAGING, ["batch_id"]),
     "quarantine": (schemas.QUARANTINE, ["batch_id"]),
     "ingest_log": (schemas.INGEST_LOG, ["batch_id"]),
+    "batch_stats": (schemas.BATCH_STATS, ["batch_id"]),
+    "history_stats": (schemas.HISTORY_STATS, ["scope"]),
     "marks": (schemas.MARKS, ["run_id"]),
     "postings": (schemas.POSTINGS, ["run_id"]),
     "snapshots": (schemas.SNAPSHOT, ["run_id"]),
@@ -73,6 +75,30 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def own(self, name: str) -> DataFrame:
+        """Only the rows this warehouse wrote itself (no base history)."""
+        schema, _ = TABLES[name]
+        return read_table(self.spark, self.path(name), schema).select(*schema.fieldNames())
+
+    def history_staging_stats(self, cache: bool = True) -> tuple:
+        """(newest creation time, largest batch id) of the base staging history.
+
+        Base tables are read-only, so the figures are computed once and kept in the
+        warehouse (unless ``cache`` is false); later runs read one row instead of
+        scanning the history.
+        """
+        if "staging" not in self.base:
+            return None, None
+        if not self.has_partition("history_stats", scope="staging"):
+            base = self.spark.read.schema(schemas.STAGING).parquet(self.base["staging"])
+            stats = base.agg(F.max("created_at").alias("max_created_at"), F.max("batch_id").alias("max_batch_id"))
+            if not cache:
+                row = stats.first()
+                return row["max_created_at"], row["max_batch_id"]
+            self.write_partition("history_stats", stats, scope="staging")
+        row = self.read_partition("history_stats", scope="staging").first()
+        return (row["max_created_at"], row["max_batch_id"]) if row else (None, None)
+
     def read(self, name: str) -> DataFrame:
         schema, _ = TABLES[name]
         own = read_table(self.spark, self.path(name), schema).select(*schema.fieldNames())

@@ -145,6 +145,19 @@ RUN_COVERAGE = T.StructType([
     T.StructField("run_id", T.LongType()),
 ])
 
+# Newest creation time of the rows one ingest batch staged (NULL when it staged none); the
+# same figures, with the largest batch id, summarise read-only imported history once.
+BATCH_STATS = T.StructType([
+    T.StructField("max_created_at", T.TimestampNTZType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+HISTORY_STATS = T.StructType([
+    T.StructField("max_created_at", T.TimestampNTZType()),
+    T.StructField("max_batch_id", T.LongType()),
+    T.StructField("scope", T.StringType()),
+])
+
 # One row per feed row an ingest batch judged, with its disposition and the typed values
 # staging and the alerts need; the raw line is kept only when the row is quarantined.
 INGEST_LOG = T.StructType([

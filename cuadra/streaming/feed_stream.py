@@ -50,7 +50,7 @@ def stream_ids(spark: SparkSession, wh: Warehouse, checkpoint: str) -> tuple[int
 
     path = f"{checkpoint.rstrip('/')}/first_ids"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        ids = [(ingest.next_batch_id(wh.read("staging")), reconcile_jobs.next_run_id(wh))]
+        ids = [(ingest.warehouse_next_batch_id(wh), reconcile_jobs.next_run_id(wh))]
         spark.createDataFrame(ids, "first_batch_id long, first_run_id long").coalesce(1).write.mode(
             "overwrite").json(path)
     row = spark.read.schema("first_batch_id long, first_run_id long").json(path).first()

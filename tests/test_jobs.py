@@ -170,3 +170,14 @@ def test_zero_step_refetches_the_newest_second_without_restaging(env):
         if (created is None or created >= latest) and flat["txn_id"] not in staged_ids:
             expected.add(r["row_id"])
     assert {r.row_id for r in kept.select("row_id").collect()} == expected
+
+
+def test_slice_start_from_statistics_equals_a_staging_scan(env):
+    src, wh, ledgers, params = env
+    assert ingest.warehouse_lower_bound(wh, params) == ingest.lower_bound(src.staging)
+    ingest.run_ingest(wh, src.payment_feed, src.accounts, src.recipients, params)
+    nxt = ingest.IngestParams(ingest.warehouse_next_batch_id(wh), params.loaded_at, params.now)
+    assert nxt.batch_id == params.batch_id + 1
+    assert ingest.warehouse_lower_bound(wh, nxt) == ingest.lower_bound(wh.read("staging"), exclude_batch=nxt.batch_id)
+    # A retry of the first batch ignores its own rows, as the first attempt did.
+    assert ingest.warehouse_lower_bound(wh, params) == ingest.lower_bound(src.staging)
