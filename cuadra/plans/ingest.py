@@ -147,9 +147,10 @@ def warehouse_lower_bound(wh: Warehouse, params: IngestParams, cache: bool = Tru
     two writes) is read from its own staging partition only.
     """
     history_latest, _ = wh.history_staging_stats(cache)
-    stats = wh.own("batch_stats").where(F.col("batch_id") != params.batch_id)
-    latest = [history_latest, stats.agg(F.max("max_created_at")).first()[0]]
-    summarised = {r["batch_id"] for r in stats.select("batch_id").collect()}
+    # One row per batch: the statistics are as small as the number of ingest runs.
+    stats = wh.own("batch_stats").where(F.col("batch_id") != params.batch_id).collect()
+    latest = [history_latest] + [r["max_created_at"] for r in stats]
+    summarised = {r["batch_id"] for r in stats}
     staged_batches = {r["batch_id"] for r in wh.own("staging").select("batch_id").distinct().collect()}
     missing = sorted(staged_batches - summarised - {params.batch_id})
     if missing:
