@@ -26,9 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Pre-tokens up to this many characters are remembered, up to so many of them per worker.
 REMEMBERED_CHARS = 64
-REMEMBERED_TOKENS = 500_000
+REMEMBERED_TOKENS = 250_000
 #: Texts are split and merged together up to this many characters; a longer one goes alone.
-TOGETHER_CHARS = 2_000_000
+TOGETHER_CHARS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import byte_bpe
+from cuadra.llm import byte_bpe, piecewise_hash, sharding
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -31,3 +31,22 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How alike each document's fingerprint is to its half-replaced form and to its neighbour.
+
+    Tells how well a threshold on likeness separates edited copies from unrelated texts.
+    """
+    return piecewise_hash.compare_with_next(_table(spark, root, "documents"))
+
+
+def training_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, equal texts together, with each row's slot.
+
+    The law ``bytes`` doesn't say where a row would go with one more shard, so
+    ``grown_shard`` is NULL.
+    """
+    rows = sharding.shard_by_bytes(_table(spark, root, "documents"), F.col("text"), 8)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                       F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
