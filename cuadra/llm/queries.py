@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import byte_bpe, piecewise_hash, sharding
+from cuadra.llm import byte_bpe, language_id, piecewise_hash, sharding, simhash
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -50,3 +50,21 @@ def training_shards(spark: SparkSession, root: str) -> DataFrame:
     rows = sharding.shard_by_bytes(_table(spark, root, "documents"), F.col("text"), 8)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a row is kept from learning: one part of ``parts``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out from learning."""
+    docs = _table(spark, root, "documents").withColumn("held_out", _held_out(4, 2))
+    predict = language_id.predictor(spark, language_id.fit(docs.where("not held_out")))
+    return docs.select("doc_id", "held_out", predict(F.col("text")).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document, over four-word shingles."""
+    rows = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=4, radius=4)
+    return rows.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
