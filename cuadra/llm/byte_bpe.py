@@ -180,16 +180,15 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-def _by_size(texts: pd.Series) -> Iterator[list[str]]:
-    """The texts in order, in lists of bounded total length; None becomes an empty text."""
+def _by_size(texts: pd.Series) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of bounded total length."""
     group, size = [], 0
     for text in texts:
-        text = text or ""
-        if group and size + len(text) > TOGETHER_CHARS:
+        if group and size + len(text or "") > TOGETHER_CHARS:
             yield group
             group, size = [], 0
         group.append(text)
-        size += len(text)
+        size += len(text or "")
     if group:
         yield group
 
@@ -207,8 +206,9 @@ class Tokenizer:
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             bpe = shared.value
             for batch in texts:
-                ids = pd.Series([x for group in _by_size(batch) for x in bpe.encode(group)], dtype=object)
-                yield ids.mask(batch.isna(), None)
+                for group in _by_size(batch):
+                    ids = bpe.encode([text or "" for text in group])
+                    yield pd.Series([None if text is None else x for text, x in zip(group, ids)], dtype=object)
 
         @pandas_udf("binary")
         def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:

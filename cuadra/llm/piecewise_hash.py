@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadra.llm.edits import edit_distance
 from cuadra.llm.tables import stored
 
 WINDOW = 7
@@ -67,26 +68,6 @@ def fingerprint(text: str) -> str:
         block += 1
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Insertions, deletions and substitutions between two strings, a bit column at a time."""
-    if not a or not b:
-        return len(a) + len(b)
-    at: dict[str, int] = {}
-    for i, c in enumerate(a):
-        at[c] = at.get(c, 0) | 1 << i
-    full, top, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
-    more, less = full, 0
-    for c in b:
-        equal = at.get(c, 0)
-        same = equal | less
-        carried = (((equal & more) + more) ^ more) | equal
-        rise, fall = less | ~(carried | more) & full, more & carried
-        distance += bool(rise & top) - bool(fall & top)
-        rise, fall = (rise << 1 | 1) & full, (fall << 1) & full
-        more, less = fall | ~(same | rise) & full, rise & same
-    return distance
-
-
 def likeness(a: str, b: str) -> float:
     """1 for equal fingerprints, 0 if nothing is alike or the blocks can't be compared."""
     if a == b:
