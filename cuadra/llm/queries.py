@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import byte_bpe, language_id, piecewise_hash, sharding, simhash
+from cuadra.llm import byte_bpe, decontamination, language_id, line_dedup, piecewise_hash, sharding, simhash, toxicity
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -68,3 +68,22 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, over four-word shingles."""
     rows = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=4, radius=4)
     return rows.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, with where and how closely they match."""
+    return decontamination.contaminated_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5, 0))
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null").where(~_held_out(5, 0))
+    score = toxicity.scorer(spark, toxicity.learn(docs.join(labels, "doc_id")))
+    scored = docs.select("doc_id", "held_out", score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
