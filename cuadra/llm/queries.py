@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import byte_bpe, decontamination, language_id, line_dedup, piecewise_hash, sharding, simhash, toxicity
+from cuadra.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_lm, piecewise_hash, sharding, simhash, toxicity
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -87,3 +87,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     score = toxicity.scorer(spark, toxicity.learn(docs.join(labels, "doc_id")))
     scored = docs.select("doc_id", "held_out", score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (~_held_out(5, 1)).alias("learned"))
+    return ngram_lm.score_texts(docs).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

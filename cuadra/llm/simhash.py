@@ -27,15 +27,15 @@ from xxhash import xxh64_intdigest
 
 from cuadra.llm.components import components
 from cuadra.llm.tables import stored
+from cuadra.llm.words import ascii_words
 
 #: Fingerprints in one BK-tree.
 TREE_SIZE = 20_000
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
     """SimHash of a text's overlapping shingles, repeats included; 0 without any word."""
-    words = text.encode("utf-8").translate(_LOWER).split()
+    words = ascii_words(text)
     if not words:
         return 0
     joined = b" ".join(words)
