@@ -31,15 +31,17 @@ NEAR_WORDS = 8
 #: Keys up to this many are broadcast (16 bytes each), more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 _WORDS = re.compile(r"\w+").findall
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def line_words(line: str) -> list[str]:
     return _WORDS(line.lower())
 
 
-def _hash(*parts: object) -> int:
-    """A signed 64-bit hash."""
-    value = xxh3_64_intdigest("\x1f".join(map(str, parts)).encode("utf-8"))
+def _hash(words: list[str], kind: int = 0) -> int:
+    """A signed 64-bit hash of a word sequence, another one for each kind."""
+    value = xxh3_64_intdigest(" ".join(words).encode("utf-8"), kind)
     return value - (1 << 64) if value >> 63 else value
 
 
@@ -48,19 +50,28 @@ def halves(words: list[str]) -> list[int]:
     if len(words) < NEAR_WORDS:
         return []
     sizes = {len(words) // 2, (len(words) - 1) // 2}
-    return [_hash(end, *part) for h in sizes for end, part in (("first", words[:h]), ("last", words[-h:]))]
+    return [_hash(part, kind) for h in sizes for kind, part in ((1, words[:h]), (2, words[-h:]))]
 
 
-def variants(words: list[str]) -> tuple[list[int], list[int]]:
+def _mixed(hashes: np.ndarray, places: np.ndarray | int = 0) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9) + np.asarray(places, np.uint64) * np.uint64(0x94D049BB133111EB)
+    return (hashes ^ hashes >> np.uint64(29)).view(np.int64)
+
+
+def variants(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Keys that join a line with its neighbours, in two lists.
 
     Lines with a key of the first list in common are neighbours: one names the line itself,
     the others its words but one, with the place and so the length. The second list has the
     line without each of its words; a line is the neighbour of the one that such a key names.
+
+    A line's hash is a polynomial over its words, so that leaving a word out takes one step.
     """
-    rests = [words[:i] + words[i + 1:] for i in range(len(words))]
-    return ([_hash("line", *words)] + [_hash("replaced", i, *rest) for i, rest in enumerate(rests)],
-            [_hash("line", *rest) for rest in rests])
+    size = len(words)
+    powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, _BASE, np.uint64)]))[:size]
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array([xxh3_64_intdigest(w) for w in words], np.uint64) * powers)])
+    lacking = upto[:-1] + (upto[-1] - upto[1:]) * _INVERSE
+    return np.concatenate([_mixed(upto[-1:]), _mixed(lacking, np.arange(1, size + 1))]), _mixed(lacking)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +80,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, doc_key, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
             for number, line in enumerate((text.as_py() or "").split("\n")):
                 if words := line_words(line):
-                    out.append((doc_id, doc_key, number, _hash(*words), halves(words)))
+                    out.append((doc_id, doc_key, number, _hash(words), halves(words)))
         if out:
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
@@ -84,24 +95,30 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         F.collect_set("line").alias("lines")), "near_lines")
     places = F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 lines = row["text"].split("\n")
-                words = [line_words(lines[n]) for n in row["lines"]]
-                named, lacking = zip(*map(variants, words))
+                size = len(row["lines"])
                 yield pa.record_batch({
-                    "doc_id": pa.array([row["doc_id"]] * len(words), pa.int64()),
-                    "doc_key": pa.array([row["doc_key"]] * len(words), pa.int64()),
-                    "line": pa.array(row["lines"], pa.int32()), "words": pa.array([" ".join(w) for w in words]),
-                    "named": pa.array(named, pa.list_(pa.int64())), "lacking": pa.array(lacking, pa.list_(pa.int64()))})
-
-    lines = stored(docs.join(places, "doc_key").select("doc_id", "doc_key", "text", "lines").dropDuplicates(["doc_key"])
-                   .mapInArrow(expand, "doc_id long, doc_key long, line int, words string, "
-                   "named array<long>, lacking array<long>")
-                   .select(F.struct("doc_id", "line", "doc_key").alias("place"), "words", "named", "lacking"), "variants")
-    keyed = (lines.select("place", F.explode("named").alias("key"), F.lit(True).alias("named"))
-             .union(lines.select("place", F.explode("lacking"), F.lit(False))))
+                    "doc_id": pa.array([row["doc_id"]] * size, pa.int64()), "line": pa.array(row["lines"], pa.int32()),
+                    "doc_key": pa.array([row["doc_key"]] * size, pa.int64()),
+                    "words": pa.array([" ".join(line_words(lines[n])) for n in row["lines"]])})
+
+    def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                named, lacking = variants(batch["words"][row].as_py().split(" "))
+                size = len(named) + len(lacking)
+                own = [pa.repeat(batch[c][row], size) for c in ("doc_id", "line", "doc_key")]
+                yield pa.record_batch([*own, pa.array(np.concatenate([named, lacking])), pa.array(np.arange(size) < len(named))],
+                                      names=["doc_id", "line", "doc_key", "key", "named"])
+
+    place = F.struct("doc_id", "line", "doc_key").alias("place")
+    rows = stored(docs.join(places, "doc_key").select("doc_id", "doc_key", "text", "lines").dropDuplicates(["doc_key"])
+                  .mapInArrow(pick, "doc_id long, line int, doc_key long, words string"), "near_words")
+    lines = rows.select(place, "words")
+    keyed = rows.mapInArrow(vary, "doc_id long, line int, doc_key long, key long, named boolean").select(place, "key", "named")
     # Lines that lack different words of a third are its neighbours, but not each other's.
     earliest = keyed.groupBy("key").agg(F.min("place").alias("any"), F.min(F.when(F.col("named"), F.col("place"))).alias("line"))
     pairs = (keyed.join(earliest, "key").withColumn("earlier", F.when(F.col("named"), F.col("any")).otherwise(F.col("line")))
