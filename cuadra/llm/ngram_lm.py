@@ -32,11 +32,11 @@ from cuadra.llm.tables import stored
 from cuadra.llm.words import ascii_words
 
 #: Tokens in a block of texts (a single longer text is a block of its own).
-BLOCK_TOKENS = 2_500_000
+BLOCK_TOKENS = 1_200_000
 #: UTF-8 bytes of text behind a shard of the model.
 SHARD_BYTES = 16 << 20
 START, END = 1, 2
-_REMEMBERED = 1_000_000
+_REMEMBERED = 200_000
 
 
 class _Hashes(dict):
