@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 # The search API's bound format, with its fixed offset label.
 SEARCH_OFFSET = "-04:00"
-SEARCH_BOUND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 REPORT_DATE_FORMAT = "dd/MM/yyyy"
 
 # A local date-time: date, 'T' or space, hours, minutes, seconds of one or two digits and
@@ -24,9 +25,19 @@ def local_timestamp(created_text: Column) -> Column:
     return F.when(created_text.rlike(LOCAL_DATETIME_PATTERN), created_text.try_cast("timestamp_ntz"))
 
 
+def wall_clock(moment: dt.datetime | dt.date) -> Column:
+    """A literal of a time without a zone; neither the driver's nor the session's zone shifts it."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def search_bound_text(ts: Column, offset: str = SEARCH_OFFSET) -> Column:
-    """A time as the search bound text: milliseconds (cut, not rounded) and an offset."""
-    return F.concat(F.date_format(ts, SEARCH_BOUND_FORMAT), F.lit(offset))
+    """A wall clock as the search bound text: milliseconds (cut, not rounded) and an offset.
+
+    Built from the clock's own fields, so hours that a session's zone skips stay as they are.
+    """
+    text = ts.cast("string")
+    millis = F.rpad(F.substring(text, 21, 3), 3, "0")
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."), millis, F.lit(offset))
 
 
 def report_date_text(ts: Column) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cuadra.functions.times import wall_clock
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -106,7 +108,7 @@ def _age_bucket(age_days: F.Column) -> F.Column:
 
 def unmatched_aging(unmatched: DataFrame, as_of) -> DataFrame:
     """Unmatched payments per age bucket: whole days from creation to ``as_of``."""
-    age = F.datediff(F.lit(as_of).cast("date"), F.to_date("created_at"))
+    age = F.datediff(wall_clock(as_of).cast("date"), F.to_date("created_at"))
     return (unmatched.withColumn("age_bucket", _age_bucket(age))
             .groupBy("age_bucket")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("txn_id").alias("n_txn"),

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cuadra.functions.times import local_timestamp
+from cuadra.functions.times import local_timestamp, wall_clock
 from cuadra.operators import classify, gate, parse
 from cuadra.operators.messages import unknown_account_alerts
 from cuadra.plans.store import Warehouse
@@ -87,7 +87,7 @@ def incremental_slice(payments: DataFrame, staging: DataFrame, lower: dt.datetim
     already staged are dropped.
     """
     created = local_timestamp(F.col("created_text"))
-    kept = payments.where(created.isNull() | created.between(F.lit(lower), F.lit(now)))
+    kept = payments.where(created.isNull() | created.between(wall_clock(lower), wall_clock(now)))
     if step == dt.timedelta(0):
         staged_ids = staging.select(F.col("txn_id").alias("_t")).where(F.col("_t").isNotNull())
         kept = kept.join(staged_ids, kept.txn_id == F.col("_t"), "left_anti")
@@ -160,10 +160,10 @@ def warehouse_lower_bound(wh: Warehouse, params: IngestParams, cache: bool = Tru
 
 
 def warehouse_next_batch_id(wh: Warehouse) -> int:
-    """One more than the largest batch id staged or judged, history included."""
+    """One more than the largest batch id staged, judged or reserved, history included."""
     _, history_top = wh.history_staging_stats()
-    own_top = wh.own("ingest_log").select("batch_id").agg(F.max("batch_id")).first()[0]
-    tops = [t for t in (history_top, own_top) if t is not None]
+    own = [wh.own(t).select("batch_id").agg(F.max("batch_id")).first()[0] for t in ("ingest_log", "reserved_batches")]
+    tops = [t for t in (history_top, *own) if t is not None]
     return int(max(tops)) + 1 if tops else 1
 
 
@@ -178,6 +178,11 @@ def write_batch(wh: Warehouse, judged: DataFrame, recipients: DataFrame, batch_i
     wh.write_partition("ingest_log", judged.select(
         *LOG_COLUMNS[:-1], F.when(F.col("disposition") == "quarantined", F.col("raw")).alias("raw")),
         batch_id=batch_id)
+    return write_judged(wh, recipients, batch_id, loaded_at, stage)
+
+
+def write_judged(wh: Warehouse, recipients: DataFrame, batch_id: int, loaded_at: dt.datetime, stage: bool = True) -> DataFrame:
+    """Write what follows from a batch's ``ingest_log`` and return its staged rows."""
     log = wh.read_partition("ingest_log", batch_id=batch_id)
     alerts = unknown_account_alerts(log.where(F.col("disposition") == "held"), recipients, batch_id)
     wh.write_partition("outbox", alerts.select("kind", "recipients", "subject", "body",
@@ -196,8 +201,14 @@ def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients:
                params: IngestParams, dry_run: bool = False) -> DataFrame:
     """Ingest one batch of the feed's new rows and return its staged rows.
 
-    A dry run writes nothing and returns the rows it would stage.
+    A dry run writes nothing and returns the rows it would stage. A batch is judged once:
+    a retry of a finished batch returns it as stored, and one of a batch that stopped
+    after judging only completes its writes, whatever other batches have staged since.
     """
+    if not dry_run and wh.has_partition("batch_stats", batch_id=params.batch_id):
+        return wh.read_partition("staging", batch_id=params.batch_id)
+    if not dry_run and wh.has_partition("ingest_log", batch_id=params.batch_id):
+        return write_judged(wh, recipients, params.batch_id, params.loaded_at)
     judged = judged_slice(wh.spark, feed, wh.read("staging"), accounts, params,
                           lower=warehouse_lower_bound(wh, params, cache=not dry_run))
     if dry_run:
@@ -225,7 +236,7 @@ def late_approved_payments(parsed: DataFrame, staging: DataFrame,
     lower = latest + step
     created = local_timestamp(F.col("created_text"))
     staged_ids = staging.select(F.col("txn_id").alias("_t")).where(F.col("_t").isNotNull())
-    candidates = (parsed.where((F.col("status") == "approved") & F.col("txn_id").isNotNull() & (created < F.lit(lower)))
+    candidates = (parsed.where((F.col("status") == "approved") & F.col("txn_id").isNotNull() & (created < wall_clock(lower)))
                   .withColumn("created_at", created))
     return (candidates.join(staged_ids, candidates.txn_id == F.col("_t"), "left_anti")
             .groupBy("txn_id")

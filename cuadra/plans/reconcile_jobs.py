@@ -6,8 +6,8 @@ outcome) once to its own partition, derives the outbox messages and postings fro
 table, and writes its ``marks`` last.
 Everything the run decides is computed from the snapshot, so rows staged while it runs
 stay pending, and a retry with the same ``run_id`` reproduces the same partitions.
-A completed run also records the newest batch its snapshot covered; later snapshots read
-only the batches after it. This relies on batches being written whole by ingest runs that
+A completed run also records the batches its snapshot covered; later snapshots read only
+the others. This relies on batches being written whole by ingest runs that
 do not overlap a snapshot, as the scheduled run guarantees.
 Postings written by the run itself never count as "already in the ledger" for that run.
 """
@@ -36,32 +36,28 @@ class Ledgers:
     recipients: DataFrame
 
 
-def processed_through(wh: Warehouse) -> int | None:
-    """The largest batch id all of whose staged rows a completed run has marked.
+def open_batches(wh: Warehouse) -> list[int]:
+    """Staged batches that no completed run has covered, whatever their numbers.
 
-    A run's snapshot holds every pending row of the batches staged when it was taken, and
-    the run marks all of them, so once its marks are written every row of those batches
-    is processed. Later snapshots only need the batches after that one.
+    A completed run has marked every row of the batches it covered, so later snapshots
+    leave those out. The list has one number per ingest run since the last such run.
     """
-    top = wh.read("completed_runs").agg(F.max("covered_batch_id").alias("b")).first()["b"]
-    return None if top is None else int(top)
+    covered = wh.read("completed_runs").select(F.col("covered_batch_id").alias("batch_id"))
+    rows = wh.read("staging").select("batch_id").distinct().join(covered, "batch_id", "left_anti").collect()
+    return sorted(int(r["batch_id"]) for r in rows)
 
 
 def take_snapshot(wh: Warehouse, run_id: int) -> DataFrame:
     """The run's pending rows, written once and reused by every retry of the run.
 
-    Only batches after the last completed run's coverage are read: staging by partition
+    Only batches not yet covered by a completed run are read: staging by partition
     pruning, marks by a pushed-down filter on their batch id.
     """
     if not wh.has_partition("snapshots", run_id=run_id):
-        staging, marks = wh.read("staging"), wh.read("marks")
-        done = processed_through(wh)
-        if done is not None:
-            staging = staging.where(F.col("batch_id") > done)
-            marks = marks.where(F.col("batch_id") > done)
-        covered = staging.agg(F.max("batch_id").alias("b")).first()["b"]
+        batches = open_batches(wh)
         wh.write_partition("snapshot_coverage", wh.spark.createDataFrame(
-            [(covered if covered is not None else done,)], "covered_batch_id long"), run_id=run_id)
+            [(b,) for b in batches], "covered_batch_id long"), run_id=run_id)
+        staging, marks = (wh.read(t).where(F.col("batch_id").isin(batches)) for t in ("staging", "marks"))
         pending = reconcile.pending_payments(staging, marks)
         wh.write_partition("snapshots", pending.select(*SNAPSHOT_COLUMNS), run_id=run_id)
     return wh.read_partition("snapshots", run_id=run_id)
@@ -89,16 +85,22 @@ def report_of(snapshot: DataFrame, primary: DataFrame, secondary: DataFrame) ->
 
 
 def write_report(wh: Warehouse, snapshot: DataFrame, ledgers: Ledgers, run_id: int) -> DataFrame:
-    """Compute the run's report rows once, store them, and return them from the table."""
-    primary, secondary = ledger_ids(wh, ledgers, run_id)
-    wh.write_partition("reports", report_of(snapshot, primary, secondary), run_id=run_id)
+    """The run's report rows, decided once; a retry reads them whatever the ledgers hold by then."""
+    if not wh.has_partition("reports", run_id=run_id):
+        primary, secondary = ledger_ids(wh, ledgers, run_id)
+        wh.write_partition("reports", report_of(snapshot, primary, secondary), run_id=run_id)
     return wh.read_partition("reports", run_id=run_id).drop("run_id")
 
 
 def write_outcomes(wh: Warehouse, snapshot: DataFrame, ledgers: Ledgers, run_id: int) -> DataFrame:
-    """Compute every unmatched row's posting outcome once, store it, and return it."""
-    primary, secondary = ledger_ids(wh, ledgers, run_id)
-    wh.write_partition("outcomes", posting_outcomes(snapshot, primary, secondary, ledgers.accounts), run_id=run_id)
+    """Every unmatched row's posting outcome, decided once.
+
+    By the time of a retry a ledger may have booked the run's own postings; they must not
+    be taken for payments that were there before.
+    """
+    if not wh.has_partition("outcomes", run_id=run_id):
+        primary, secondary = ledger_ids(wh, ledgers, run_id)
+        wh.write_partition("outcomes", posting_outcomes(snapshot, primary, secondary, ledgers.accounts), run_id=run_id)
     return wh.read_partition("outcomes", run_id=run_id).drop("run_id")
 
 
@@ -112,8 +114,7 @@ def write_digest(wh: Warehouse, report: DataFrame, ledgers: Ledgers, run_id: int
 def write_marks(wh: Warehouse, snapshot: DataFrame, flagged: DataFrame, run_id: int) -> None:
     """Write the run's marks, then record the run as completed with its coverage."""
     wh.write_partition("marks", mark_rows(snapshot, flagged, run_id), run_id=run_id)
-    coverage = wh.read_partition("snapshot_coverage", run_id=run_id).where(F.col("covered_batch_id").isNotNull())
-    wh.write_partition("completed_runs", coverage, run_id=run_id)
+    wh.write_partition("completed_runs", wh.read_partition("snapshot_coverage", run_id=run_id), run_id=run_id)
 
 
 def mark_rows(snapshot: DataFrame, flagged: DataFrame, run_id: int) -> DataFrame:

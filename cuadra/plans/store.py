@@ -24,6 +24,7 @@ TABLES = {
     "quarantine": (schemas.QUARANTINE, ["batch_id"]),
     "ingest_log": (schemas.INGEST_LOG, ["batch_id"]),
     "batch_stats": (schemas.BATCH_STATS, ["batch_id"]),
+    "reserved_batches": (schemas.BATCH_OWNER, ["batch_id"]),
     "history_stats": (schemas.HISTORY_STATS, ["scope"]),
     "marks": (schemas.MARKS, ["run_id"]),
     "postings": (schemas.POSTINGS, ["run_id"]),

@@ -140,6 +140,7 @@ OUTCOMES = T.StructType([
 # Progress of reconciliation runs: every staged row of a batch up to covered_batch_id was
 # pending in, and is marked by, the run. Written with the snapshot (as planned) and again
 # after the run's marks (as completed).
+BATCH_OWNER = T.StructType([T.StructField("owner", T.StringType()), T.StructField("batch_id", T.LongType())])
 RUN_COVERAGE = T.StructType([
     T.StructField("covered_batch_id", T.LongType()),
     T.StructField("run_id", T.LongType()),

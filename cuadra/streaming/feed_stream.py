@@ -39,22 +39,22 @@ def _new_lines(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.join(seen, "row_id", "left_anti")
 
 
-def stream_ids(spark: SparkSession, wh: Warehouse, checkpoint: str) -> tuple[int, int]:
-    """The first batch id and run id of a stream, fixed at its first start.
+def epoch_ids(spark: SparkSession, wh: Warehouse, checkpoint: str, epoch: int) -> tuple[int, int]:
+    """The batch id and run id of one micro-batch, fixed when it is first processed.
 
-    They are the warehouse's next free ids when the stream first starts, and are kept
-    beside the stream's checkpoint, so a restart numbers a replayed epoch exactly as
-    before and never collides with batches or runs written by other jobs.
+    They are the warehouse's next free ids at that moment, so other jobs can ingest between
+    two micro-batches. The batch id is reserved, and both are kept beside the stream's
+    checkpoint, so a replayed micro-batch gets the same ones.
     """
     from cuadra.plans.store import path_exists
 
-    path = f"{checkpoint.rstrip('/')}/first_ids"
+    path = f"{checkpoint.rstrip('/')}/epoch_ids/{epoch}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        ids = [(ingest.warehouse_next_batch_id(wh), reconcile_jobs.next_run_id(wh))]
-        spark.createDataFrame(ids, "first_batch_id long, first_run_id long").coalesce(1).write.mode(
-            "overwrite").json(path)
-    row = spark.read.schema("first_batch_id long, first_run_id long").json(path).first()
-    return int(row["first_batch_id"]), int(row["first_run_id"])
+        batch_id, run_id = ingest.warehouse_next_batch_id(wh), reconcile_jobs.next_run_id(wh)
+        wh.write_partition("reserved_batches", spark.createDataFrame([(checkpoint,)], "owner string"), batch_id=batch_id)
+        spark.createDataFrame([(batch_id, run_id)], "batch_id long, run_id long").coalesce(1).write.mode("overwrite").json(path)
+    row = spark.read.schema("batch_id long, run_id long").json(path).first()
+    return int(row["batch_id"]), int(row["run_id"])
 
 
 def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse, ledgers: reconcile_jobs.Ledgers,
@@ -64,24 +64,22 @@ def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse, ledgers:
     """Start the streaming ingest of ``landing`` (a folder or glob of Parquet feed files).
 
     ``available_now`` processes what has landed and stops; otherwise the query runs with
-    a processing-time trigger every ``interval``. Epoch ``e`` becomes ingest batch
-    ``first_batch_id + e`` and, with ``force_post``, is followed by posting run
-    ``first_run_id + e`` (see :func:`stream_ids`). With ``stage`` false only the ingest
+    a processing-time trigger every ``interval``. Each micro-batch becomes an ingest batch
+    and, with ``force_post``, is followed by a posting run (see :func:`epoch_ids`). With ``stage`` false only the ingest
     log and the alerts are written.
     """
-    first_batch_id, first_run_id = stream_ids(spark, wh, checkpoint)
     reader = spark.readStream.format("parquet").schema(schemas.PAYMENT_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = first_batch_id + epoch_id
+        batch_id, run_id = epoch_ids(spark, wh, checkpoint, epoch_id)
         lines = _new_lines(wh, batch, batch_id)
         judged = ingest.judge(parse.feed_payments(lines), ledgers.accounts)
         ingest.write_batch(wh, judged, ledgers.recipients, batch_id, dt.datetime.now(dt.timezone.utc), stage=stage)
         if force_post and stage:
-            reconcile_jobs.force_post_unmatched(wh, ledgers, first_run_id + epoch_id)
+            reconcile_jobs.force_post_unmatched(wh, ledgers, run_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

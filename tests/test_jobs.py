@@ -137,8 +137,7 @@ def test_later_runs_read_only_new_batches(env):
     src, wh, ledgers, params = env
     first = reconcile_jobs.next_run_id(wh)
     reconcile_jobs.reconciliation_report(wh, ledgers, first)
-    covered = reconcile_jobs.processed_through(wh)
-    assert covered == params.batch_id - 1
+    assert reconcile_jobs.open_batches(wh) == []
     ingest.run_ingest(wh, src.payment_feed, src.accounts, src.recipients, params)
     second = first + 1
     snapshot = reconcile_jobs.take_snapshot(wh, second)
@@ -148,6 +147,45 @@ def test_later_runs_read_only_new_batches(env):
     assert rows_of(snapshot.drop("run_id")) == rows_of(full.select(*snapshot.drop("run_id").columns))
 
 
+def stage_copy(wh, batch_id):
+    """A new batch of made-up payment ids, with the columns of some staged rows."""
+    rows = wh.read("staging").limit(5).withColumn("txn_id", F.concat(F.lit(f"{batch_id}-"), F.col("txn_id")))
+    wh.write_partition("staging", rows, batch_id=batch_id)
+
+
+def test_snapshot_sees_batches_staged_after_a_run_whatever_their_number(env):
+    src, wh, ledgers, params = env
+    top = params.batch_id
+    stage_copy(wh, top + 5)
+    run_id = reconcile_jobs.next_run_id(wh)
+    reconcile_jobs.reconciliation_report(wh, ledgers, run_id)
+    assert reconcile_jobs.open_batches(wh) == []
+    stage_copy(wh, top + 2)
+    snapshot = reconcile_jobs.take_snapshot(wh, run_id + 1)
+    assert [tuple(r) for r in snapshot.groupBy("batch_id").count().collect()] == [(top + 2, 5)]
+
+
+def test_finished_runs_stay_as_they_are_when_ledgers_grow(env):
+    src, wh, ledgers, params = env
+    run_id = reconcile_jobs.next_run_id(wh)
+    first = rows_of(reconcile_jobs.shared_snapshot_run(wh, ledgers, run_id))
+    tables = ("postings", "reports", "outcomes", "marks")
+    before = {t: rows_of(wh.read_partition(t, run_id=run_id)) for t in tables}
+    assert before["postings"] and before["reports"]
+    booked = wh.read_partition("reports", run_id=run_id).select("txn_id")
+    ledgers.primary_ledger = ledgers.primary_ledger.unionByName(booked, allowMissingColumns=True)
+    assert rows_of(reconcile_jobs.shared_snapshot_run(wh, ledgers, run_id)) == first
+    assert {t: rows_of(wh.read_partition(t, run_id=run_id)) for t in tables} == before
+
+
+def test_finished_batch_stays_after_a_later_batch(env):
+    src, wh, ledgers, params = env
+    ingest_batch = lambda p: rows_of(ingest.run_ingest(wh, src.payment_feed, src.accounts, src.recipients, p))
+    first = ingest_batch(params)
+    stage_copy(wh, params.batch_id + 1)
+    assert first and ingest_batch(params) == first
+
+
 def test_zero_step_refetches_the_newest_second_without_restaging(env):
     import pyarrow.parquet as pq
 
