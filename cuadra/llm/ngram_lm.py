@@ -34,7 +34,7 @@ from cuadra.llm.words import ascii_words
 #: Tokens in a block of texts (a single longer text is a block of its own).
 BLOCK_TOKENS = 1_200_000
 #: UTF-8 bytes of text behind a shard of the model.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 START, END = 1, 2
 _REMEMBERED = 200_000
 
@@ -218,11 +218,12 @@ def _scorer(pairs: dict, words: dict):
         doc_ids, sizes, tokens = np.frombuffer(texts["a"], "<i8"), _counts(texts["b"]), _counts(texts["c"])
         block = _Block(0, [], sizes, None, counts, tokens)
         _, at = _pairs(block)
-        seen, held = _joined(known["a"])[at].astype(float), held[block.contexts]
+        seen, contexts = _joined(known["a"])[at], block.contexts
+        after, given_up = held[:, 0], held[:, 1:] @ cut[1:]
         lower = np.broadcast_to(lower, counts.shape)[tokens]
         with np.errstate(divide="ignore", invalid="ignore"):
-            upper = (seen - cut[np.minimum(seen, 3).astype(int)] + held[:, 1:] @ cut[1:] * lower) / held[:, 0]
-        score = np.log10(np.where(held[:, 0] > 0, upper, lower))
+            upper = (seen - cut[np.minimum(seen, 3)] + given_up[contexts] * lower) / after[contexts]
+        score = np.log10(np.where(after[contexts] > 0, upper, lower))
         base = np.log10((counts[tokens] + 0.5) / (total + 0.5 * (distinct + 1)))
         starts = np.cumsum(sizes) - sizes
         return pd.DataFrame({

@@ -47,7 +47,7 @@ def plain(rows):
                sum(math.log10(p(v, w)) for v, w in zip(["<start>"] + t, t)))
 
 
-@pytest.mark.parametrize("block, shard", [(2_500_000, 16 << 20), (90, 200)])
+@pytest.mark.parametrize("block, shard", [(1_200_000, 8 << 20), (90, 200)])
 def test_against_plain_counts(spark, monkeypatch, block, shard):
     monkeypatch.setattr(ngram_lm, "BLOCK_TOKENS", block)
     monkeypatch.setattr(ngram_lm, "SHARD_BYTES", shard)
