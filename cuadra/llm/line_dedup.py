@@ -30,13 +30,18 @@ from cuadra.llm.tables import stored
 NEAR_WORDS = 8
 #: Keys up to this many are broadcast (16 bytes each), more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Keys, or characters of text, that go from Python to Spark in one batch.
+BATCH_SIZE = 1 << 20
 _WORDS = re.compile(r"\w+").findall
+#: Lower-cases ASCII letters and turns what is no part of a word into spaces.
+_PLAIN = {code: chr(code).lower() if _WORDS(chr(code)) else " " for code in range(128)}
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def line_words(line: str) -> list[str]:
-    return _WORDS(line.lower())
+    """Lower-case words of a line; ASCII lines take a shorter way to the same words."""
+    return line.translate(_PLAIN).split() if line.isascii() else _WORDS(line.lower())
 
 
 def _hash(words: list[str], kind: int = 0) -> int:
@@ -96,23 +101,41 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     places = F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "line", "doc_key", "words"]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.string()]
+        out, size = [], 0
         for batch in batches:
-            for row in batch.to_pylist():
-                lines = row["text"].split("\n")
-                size = len(row["lines"])
-                yield pa.record_batch({
-                    "doc_id": pa.array([row["doc_id"]] * size, pa.int64()), "line": pa.array(row["lines"], pa.int32()),
-                    "doc_key": pa.array([row["doc_key"]] * size, pa.int64()),
-                    "words": pa.array([" ".join(line_words(lines[n])) for n in row["lines"]])})
+            for doc_id, doc_key, text, numbers in zip(*(batch[c] for c in ("doc_id", "doc_key", "text", "lines"))):
+                lines = text.as_py().split("\n")
+                for number in numbers.as_py():
+                    out.append((doc_id.as_py(), number, doc_key.as_py(), " ".join(line_words(lines[number]))))
+                    size += len(out[-1][-1])
+                    if size >= BATCH_SIZE:
+                        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+                        out, size = [], 0
+        if out:
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def keyed(batch: pa.RecordBatch, rows: list[int], keys: list[np.ndarray], named: list[np.ndarray]) -> pa.RecordBatch:
+            own = pa.array(np.repeat(rows, [len(k) for k in keys]))
+            return pa.record_batch([*(batch[c].take(own) for c in ("doc_id", "line", "doc_key")),
+                                    pa.array(np.concatenate(keys)), pa.array(np.concatenate(named))],
+                                   names=["doc_id", "line", "doc_key", "key", "named"])
+
         for batch in batches:
-            for row in range(len(batch)):
-                named, lacking = variants(batch["words"][row].as_py().split(" "))
-                size = len(named) + len(lacking)
-                own = [pa.repeat(batch[c][row], size) for c in ("doc_id", "line", "doc_key")]
-                yield pa.record_batch([*own, pa.array(np.concatenate([named, lacking])), pa.array(np.arange(size) < len(named))],
-                                      names=["doc_id", "line", "doc_key", "key", "named"])
+            rows, keys, named, size = [], [], [], 0
+            for row, words in enumerate(batch["words"]):
+                one, two = variants(words.as_py().split(" "))
+                rows.append(row)
+                keys.append(np.concatenate([one, two]))
+                named.append(np.arange(len(keys[-1])) < len(one))
+                size += len(keys[-1])
+                if size >= BATCH_SIZE:
+                    yield keyed(batch, rows, keys, named)
+                    rows, keys, named, size = [], [], [], 0
+            if rows:
+                yield keyed(batch, rows, keys, named)
 
     place = F.struct("doc_id", "line", "doc_key").alias("place")
     rows = stored(docs.join(places, "doc_key").select("doc_id", "doc_key", "text", "lines").dropDuplicates(["doc_key"])
@@ -144,8 +167,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = rows.groupBy("line_hash").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
     near = _near_repeats(docs, firsts)
     kept = firsts.select("place").join(near, "place", "left_anti")
-    return (rows.select("place").distinct().join(kept, "place", "left_anti")
-            .groupBy("place.doc_key").agg(F.collect_list("place.line").alias("lines")))
+    return (rows.select("place").join(kept, "place", "left_anti")
+            .groupBy("place.doc_key").agg(F.collect_set("place.line").alias("lines")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

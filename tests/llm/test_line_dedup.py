@@ -1,6 +1,7 @@
 """Removed lines against a brute-force comparison of all lines."""
 
 import random
+import re
 
 import pytest
 
@@ -59,6 +60,12 @@ def test_against_all_pairs(spark, monkeypatch, broadcast_rows):
     assert all(r.lines_removed == before[r.doc_id].count("\n") - r.text.count("\n") or not r.text for r in got)
 
 
+def test_words_of_ascii_lines():
+    for code in range(128):
+        line = f"One{chr(code)}tWo {chr(code)}"
+        assert line_words(line) == re.findall(r"\w+", line.lower()) == line_words(line + " \u2026")
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "\n\n"), (4, "say it"), (5, "Say it!\n---"), (5, "other\nsay it"), (6, "say it\n" * 3), (7, "w " * 90_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
