@@ -10,12 +10,11 @@ member: trailing text can escape at most one of the two wrappers, so only a comp
 valid JSON text parses in both.
 
 The rare lines that fail are classified without leaving the JVM. The text JSON reader
-(``get_json_object``) accepts repeated keys, so a line it reads completely (again under
-both wrappers) is syntactically JSON apart from two liberties that reader allows:
-single-quoted strings and raw control characters in strings. A line that parses as a
-variant once those are neutralised failed only because of them, and is invalid; one that
-still fails has a repeated key (reported as such only when it is an object, since a
-document that is not an object is 'not_object' first).
+accepts repeated keys, so a line that it reads completely (again under both wrappers) and
+that doesn't parse as a variant has a repeated key.
+
+Both readers rewrite decimal numbers (``1.50`` becomes ``1.5``). Where a text must keep its
+numbers as written, they are turned into marked strings first and back afterwards.
 """
 
 from __future__ import annotations
@@ -38,6 +37,15 @@ PAYMENT_PATHS = [
     ("point_of_interaction.business_info.sub_unit", "$.point_of_interaction.business_info.sub_unit", "sub_unit"),
 ]
 
+# Strict settings for the text JSON reader: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A private-use character that marks a number written as a string.
+MARK = "\ue000"
+# The strings and other text before the next number, and that number. Possessive groups
+# keep the matcher from recursing, however long the document is.
+_NEXT_NUMBER = r'(?s)\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9eE]*+)'
+
 PARSE_STATUSES = ("null_raw", "invalid_json", "not_object", "duplicate_key", "ok")
 
 
@@ -45,11 +53,6 @@ def _wrapped(raw: Column) -> tuple[Column, Column]:
     return F.concat(F.lit("["), raw, F.lit("]")), F.concat(F.lit('{"k":'), raw, F.lit("}"))
 
 
-def _strict_parses(raw: Column) -> Column:
-    as_array, as_member = _wrapped(raw)
-    return F.try_parse_json(as_array).isNotNull() & F.try_parse_json(as_member).isNotNull()
-
-
 def parse_document(raw: Column) -> Column:
     """The document as a variant when ``raw`` is one complete JSON text, else NULL."""
     as_array, as_member = _wrapped(raw)
@@ -61,20 +64,27 @@ def parse_status(raw: Column, doc: Column) -> Column:
     """'null_raw', 'invalid_json', 'not_object', 'duplicate_key' or 'ok' for each line."""
     starts_object = raw.rlike(r"^[ \t\n\r]*\{")
     as_array, as_member = _wrapped(raw)
-    text_complete = F.get_json_object(as_array, "$").isNotNull() & F.get_json_object(as_member, "$").isNotNull()
-    # The liberties of the text reader, neutralised: raw control characters first, then
-    # single quotes as well.
-    no_controls = F.regexp_replace(raw, r"[\x00-\x1f]", " ")
-    no_quotes = F.replace(no_controls, F.lit("'"), F.lit('"'))
+    text_complete = (F.from_json(as_array, "array<string>", STRICT_JSON).isNotNull()
+                     & F.from_json(as_member, "k string", STRICT_JSON)["k"].isNotNull())
     return (F.when(raw.isNull(), F.lit("null_raw"))
             .when(doc.isNotNull() & starts_object, F.lit("ok"))
             .when(doc.isNotNull(), F.lit("not_object"))
             .when(~text_complete, F.lit("invalid_json"))
-            .when(_strict_parses(no_controls) | _strict_parses(no_quotes), F.lit("invalid_json"))
             .when(~starts_object, F.lit("not_object"))
             .otherwise(F.lit("duplicate_key")))
 
 
+def mark_numbers(raw: Column) -> Column:
+    """Valid JSON text with its numbers as marked strings (unchanged if it has the mark)."""
+    has_mark = raw.rlike(MARK + r"|\\u[eE]000")
+    return F.when(has_mark, raw).otherwise(F.regexp_replace(raw, _NEXT_NUMBER, f'$1"{MARK}$2"'))
+
+
+def unmark_numbers(text: Column) -> Column:
+    """``text``, taken from a marked document, with the numbers as they were written."""
+    return F.regexp_replace(text, f'"?{MARK}(-?[0-9][-+.0-9eE]*)"?', "$1")
+
+
 def leaf(doc: Column, path: str) -> Column:
     """The value at ``path``: SQL NULL when a key is missing or a parent is not an object."""
     return F.try_variant_get(doc, path, "variant")
@@ -119,9 +129,9 @@ def metadata_text(raw: Column, value: Column, kind: Column) -> Column:
 
     A JSON string loses all its leading and trailing double quotes and has single quotes
     turned into double quotes (legacy near-JSON). An object or array is rendered as
-    compact JSON in document order; absent or null metadata stays NULL.
+    compact JSON in document order, numbers as written; absent or null metadata stays NULL.
     """
     content = F.try_variant_get(value, "$", "string")
     stripped = F.regexp_replace(content, r'^"+|"+$', "")
     return (F.when(kind == "string", F.replace(stripped, F.lit("'"), F.lit('"')))
-            .when(kind.isNotNull(), F.get_json_object(raw, "$.metadata")))
+            .when(kind.isNotNull(), unmark_numbers(F.get_json_object(mark_numbers(raw), "$.metadata"))))

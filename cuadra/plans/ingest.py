@@ -259,11 +259,11 @@ def run_pages_ingest(wh: Warehouse, search_pages: DataFrame, accounts: DataFrame
     from cuadra.sources import pages
 
     walked = pages.walk(search_pages)
-    items = pages.items_as_feed(pages.walked_items(search_pages, walked))
+    stride = walked.agg(F.max("n")).first()[0] or 1
+    items = pages.items_as_feed(pages.walked_items(search_pages, walked), stride)
     judged = judge(parse.flatten_documents(parse.with_documents(items)), accounts)
     staged = write_batch(wh, judged, recipients, batch_id, loaded_at)
-    keyed = staged.withColumns({"page_id": F.floor(F.col("row_id") / pages.ITEM_ID_STRIDE).cast("long"),
-                                "position": (F.col("row_id") % pages.ITEM_ID_STRIDE).cast("int")})
+    keyed = staged.withColumns(pages.item_place(F.col("row_id"), stride))
     return keyed.join(walked, "page_id").select(
         *pages.SLICE, "page_offset", "position", "batch_id", "txn_id", "payer_id", "amount", "created_at",
         "description", "metadata", "operation_type", "status", "status_detail")

@@ -9,8 +9,8 @@ live and landed pages alike.
 
 The HTTP call is injected: option ``fetcher`` names a callable as ``"module:function"``,
 importable on the executors, taking ``(slice_from, slice_to, offset, limit)`` and
-returning ``(http_status, body)``. Rate-limit and server errors are retried a few times;
-after that the task fails and Spark retries it. Options are never logged.
+returning ``(http_status, body)``. Rate-limit and server errors and truncated answers are
+retried a few times; after that the task fails and Spark retries it. Options are never logged.
 """
 
 from __future__ import annotations
@@ -57,13 +57,14 @@ class SlicePartition(InputPartition):
     slice_to: str
 
 
-def _results_count(body: str) -> int:
+def _results_count(body: str) -> int | None:
+    """How many payments an answer holds; None if it is truncated or no list of results."""
     try:
         doc = json.loads(body)
-    except ValueError:
-        return 0
+    except (TypeError, ValueError):
+        return None
     results = doc.get("results") if isinstance(doc, dict) else None
-    return len(results) if isinstance(results, list) else 0
+    return len(results) if isinstance(results, list) else None
 
 
 class PaymentSearchReader(DataSourceReader):
@@ -89,14 +90,17 @@ class PaymentSearchReader(DataSourceReader):
             for attempt in range(attempts):
                 status, body = fetch(partition.slice_from, partition.slice_to, offset, limit)
                 fetched_at = dt.datetime.now(dt.timezone.utc)
-                if status not in RETRY_STATUSES:
+                found = _results_count(body) if status == 200 else None
+                if found is not None or (status != 200 and status not in RETRY_STATUSES):
                     break
                 time.sleep(pause * (attempt + 1))
             if status != 200:
                 raise OSError(f"payment search failed with status {status} at offset {offset}")
+            if found is None:
+                raise OSError(f"payment search gave an unreadable answer at offset {offset}")
             yield (partition.index * PAGE_ID_STRIDE + page, partition.slice_from, partition.slice_to, offset, limit,
                    fetched_at, status, body)
-            if _results_count(body) == 0:
+            if found == 0:
                 return
             offset += limit
             page += 1
