@@ -66,11 +66,19 @@ def has_id(doc, status) -> F.Column:
     return F.coalesce((status == "ok") & id_text.isNotNull() & (id_text != ""), F.lit(False))
 
 
-def raw_payment_parse(feed: DataFrame) -> DataFrame:
-    """Each distinct feed line with why it is, or is not, a usable payment document."""
+def checked_lines(feed: DataFrame) -> DataFrame:
+    """Each distinct feed line with why it is, or is not, a usable payment document.
+
+    ``raw`` is kept only for lines that are not.
+    """
     docs = with_documents(lines(feed))
     return docs.select("row_id", "fetched_at", "parse_status",
-                       has_id(F.col("doc"), F.col("parse_status")).alias("has_id")).distinct()
+                       has_id(F.col("doc"), F.col("parse_status")).alias("has_id"),
+                       F.when(F.col("parse_status") != "ok", F.col("raw")).alias("raw")).distinct()
+
+
+def raw_payment_parse(feed: DataFrame) -> DataFrame:
+    return checked_lines(feed).drop("raw")
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ remove or multiply rows. A NULL payment id never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cuadra.functions.text import tax_id_by_pattern
 
@@ -93,7 +93,12 @@ def unmatched_count(rows: DataFrame) -> DataFrame:
 
 
 def newest_first(rows: DataFrame) -> DataFrame:
-    """The rows with ``pos``: 1 for the newest, ties broken by batch then row, descending.
+    """The rows with ``pos``: 1 for the newest, ties broken by batch then row, descending."""
+    return numbered(rows, F.col("created_at").desc(), F.col("batch_id").desc(), F.col("row_id").desc())
+
+
+def numbered(rows: DataFrame, *order: Column) -> DataFrame:
+    """The rows with ``pos``, their place (from 1) in the given order.
 
     The sort is distributed (range partitioning) and its result is checkpointed, so the
     partitions and the order inside them are fixed. A row's position is its offset in its
@@ -104,8 +109,7 @@ def newest_first(rows: DataFrame) -> DataFrame:
 
     spark = rows.sparkSession
     checkpoint_root(spark)
-    ordered = rows.orderBy(F.col("created_at").desc(), F.col("batch_id").desc(), F.col("row_id").desc())
-    indexed = (ordered.checkpoint(eager=True)
+    indexed = (rows.orderBy(*order).checkpoint(eager=True)
                .withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}))
     counts = sorted((r["_part"], r["_n"], r["_first"]) for r in indexed.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")).collect())

@@ -14,6 +14,7 @@ retry of the batch rewrites the same partitions with the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -162,7 +163,7 @@ def warehouse_lower_bound(wh: Warehouse, params: IngestParams, cache: bool = Tru
 def warehouse_next_batch_id(wh: Warehouse) -> int:
     """One more than the largest batch id staged, judged or reserved, history included."""
     _, history_top = wh.history_staging_stats()
-    own = [wh.own(t).select("batch_id").agg(F.max("batch_id")).first()[0] for t in ("ingest_log", "reserved_batches")]
+    own = [wh.own(t).select("batch_id").agg(F.max("batch_id")).first()[0] for t in ("ingest_log", "reserved_batches", "searches")]
     tops = [t for t in (history_top, *own) if t is not None]
     return int(max(tops)) + 1 if tops else 1
 
@@ -181,13 +182,25 @@ def write_batch(wh: Warehouse, judged: DataFrame, recipients: DataFrame, batch_i
     return write_judged(wh, recipients, batch_id, loaded_at, stage)
 
 
+def check_lines(feed: DataFrame, wh: Warehouse, batch_id: int) -> DataFrame:
+    """Every feed line's parse status; unusable lines go to the batch's quarantine."""
+    checked = parse.checked_lines(feed).checkpoint()
+    unusable = checked.where(F.col("parse_status") != "ok").withColumnRenamed("parse_status", "reject_reason")
+    wh.write_partition("quarantine", unusable, batch_id=batch_id)
+    return checked.drop("raw")
+
+
+def write_alerts(wh: Warehouse, alerts: DataFrame, run_id: int) -> None:
+    wh.write_partition("outbox", alerts.select("kind", "recipients", "subject", "body",
+                                               F.col("row_id").cast("string").alias("ref")),
+                       kind="alert", run_id=run_id)
+
+
 def write_judged(wh: Warehouse, recipients: DataFrame, batch_id: int, loaded_at: dt.datetime, stage: bool = True) -> DataFrame:
     """Write what follows from a batch's ``ingest_log`` and return its staged rows."""
     log = wh.read_partition("ingest_log", batch_id=batch_id)
     alerts = unknown_account_alerts(log.where(F.col("disposition") == "held"), recipients, batch_id)
-    wh.write_partition("outbox", alerts.select("kind", "recipients", "subject", "body",
-                                               F.col("row_id").cast("string").alias("ref")),
-                       kind="alert", run_id=batch_id)
+    write_alerts(wh, alerts, batch_id)
     if not stage:
         return staged_rows(log, batch_id, loaded_at).limit(0)
     wh.write_partition("quarantine", quarantined_rows(log, batch_id), batch_id=batch_id)
@@ -197,6 +210,16 @@ def write_judged(wh: Warehouse, recipients: DataFrame, batch_id: int, loaded_at:
     return staged
 
 
+def without_judged_undated(judged: DataFrame, log: DataFrame) -> DataFrame:
+    """``judged`` without the undated lines that an earlier batch has dealt with.
+
+    Lines without a readable creation time belong to every slice; judging them once keeps
+    them from raising an alert, or entering quarantine, with every batch.
+    """
+    known = log.where(F.col("created_at").isNull()).select(F.col("row_id").alias("_r"))
+    return judged.join(known, judged.created_at.isNull() & (judged.row_id == F.col("_r")), "left_anti")
+
+
 def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients: DataFrame,
                params: IngestParams, dry_run: bool = False) -> DataFrame:
     """Ingest one batch of the feed's new rows and return its staged rows.
@@ -211,6 +234,7 @@ def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients:
         return write_judged(wh, recipients, params.batch_id, params.loaded_at)
     judged = judged_slice(wh.spark, feed, wh.read("staging"), accounts, params,
                           lower=warehouse_lower_bound(wh, params, cache=not dry_run))
+    judged = without_judged_undated(judged, wh.own("ingest_log").where(F.col("batch_id") != params.batch_id))
     if dry_run:
         return staged_rows(judged, params.batch_id, params.loaded_at)
     return write_batch(wh, judged, recipients, params.batch_id, params.loaded_at)
@@ -249,21 +273,56 @@ LATEST_STAGED_TIME_SQL = "SELECT max(created_at) AS latest FROM staging"
 
 
 def run_pages_ingest(wh: Warehouse, search_pages: DataFrame, accounts: DataFrame, recipients: DataFrame,
-                     batch_id: int, loaded_at: dt.datetime) -> DataFrame:
-    """Ingest every item the page walks of ``search_pages`` return, as one batch.
-
-    ``search_pages`` is either the landed pages table or a live read of the
-    ``payment_search`` source. No time slice applies; a payment returned by two slices is
-    staged once per returned item. Returns the staged items with their page position.
+                     batch_id: int, loaded_at: dt.datetime,
+                     bounds: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """Ingest the items that the page walks of ``search_pages`` return, as one batch.
+
+    ``search_pages`` are landed pages. Only items created within ``bounds``, if given, and
+    those without a readable time are taken. A payment returned by two slices is staged
+    once per returned item. Like any batch, this one is judged once. Returns the staged
+    items with their row id and page position.
     """
     from cuadra.sources import pages
 
-    walked = pages.walk(search_pages)
-    stride = walked.agg(F.max("n")).first()[0] or 1
-    items = pages.items_as_feed(pages.walked_items(search_pages, walked), stride)
-    judged = judge(parse.flatten_documents(parse.with_documents(items)), accounts)
-    staged = write_batch(wh, judged, recipients, batch_id, loaded_at)
-    keyed = staged.withColumns(pages.item_place(F.col("row_id"), stride))
-    return keyed.join(walked, "page_id").select(
-        *pages.SLICE, "page_offset", "position", "batch_id", "txn_id", "payer_id", "amount", "created_at",
+    walked, stride = pages.numbered_walk(search_pages)
+    if wh.has_partition("batch_stats", batch_id=batch_id):
+        staged = wh.read_partition("staging", batch_id=batch_id)
+    elif wh.has_partition("ingest_log", batch_id=batch_id):
+        staged = write_judged(wh, recipients, batch_id, loaded_at)
+    else:
+        payments = parse.flatten_documents(parse.with_documents(pages.items_as_feed(search_pages, walked)))
+        if bounds:
+            created = local_timestamp(F.col("created_text"))
+            payments = payments.where(created.isNull() | created.between(*map(wall_clock, bounds)))
+        staged = write_batch(wh, judge(payments, accounts), recipients, batch_id, loaded_at)
+    size = F.lit(stride).cast("long")
+    position = (F.col("row_id") - pages.FIRST_ITEM_ID) % size
+    placed = staged.withColumns({"position": position.cast("int"), "first_row_id": F.col("row_id") - position})
+    return placed.join(walked, "first_row_id").select(
+        *pages.SLICE, "page_offset", "position", "batch_id", "row_id", "txn_id", "payer_id", "amount", "created_at",
         "description", "metadata", "operation_type", "status", "status_detail")
+
+
+def search_bounds(wh: Warehouse, params: IngestParams) -> tuple[dt.datetime, dt.datetime]:
+    """Creation times that a batch searches for, fixed when it is first tried."""
+    if not wh.has_partition("searches", batch_id=params.batch_id):
+        bounds = wh.spark.createDataFrame([(warehouse_lower_bound(wh, params), params.now)],
+                                          "created_from timestamp_ntz, created_to timestamp_ntz")
+        wh.write_partition("searches", bounds, batch_id=params.batch_id)
+    row = wh.read_partition("searches", batch_id=params.batch_id).first()
+    return row["created_from"], row["created_to"]
+
+
+def run_search_ingest(wh: Warehouse, search: Callable[[dt.datetime, dt.datetime], DataFrame], accounts: DataFrame,
+                      recipients: DataFrame, params: IngestParams) -> DataFrame:
+    """Search for payments created since the newest staged one and ingest them as one batch.
+
+    ``search`` returns the pages for a range of creation times. They are landed in the
+    warehouse first and everything else reads them there, so each page is fetched once and
+    a retry works on the same answers.
+    """
+    bounds = search_bounds(wh, params)
+    if not wh.has_partition("landed_pages", batch_id=params.batch_id):
+        wh.write_partition("landed_pages", search(*bounds), batch_id=params.batch_id)
+    landed = wh.read_partition("landed_pages", batch_id=params.batch_id)
+    return run_pages_ingest(wh, landed, accounts, recipients, params.batch_id, params.loaded_at, bounds)

@@ -105,7 +105,10 @@ def write_outcomes(wh: Warehouse, snapshot: DataFrame, ledgers: Ledgers, run_id:
 
 
 def write_digest(wh: Warehouse, report: DataFrame, ledgers: Ledgers, run_id: int) -> None:
-    digest = messages.unmatched_digest(messages.digest_rows(report), ledgers.recipients, run_id)
+    write_messages(wh, messages.unmatched_digest(messages.digest_rows(report), ledgers.recipients, run_id), run_id)
+
+
+def write_messages(wh: Warehouse, digest: DataFrame, run_id: int) -> None:
     wh.write_partition("outbox", digest.select("kind", "recipients", "subject", "body",
                                                F.col("day").cast("string").alias("ref")),
                        kind="digest", run_id=run_id)
@@ -194,6 +197,11 @@ def ingest_then_force_post(wh: Warehouse, feed: DataFrame, ledgers: Ledgers, par
     from cuadra.plans.ingest import run_ingest
 
     staged = run_ingest(wh, feed, ledgers.accounts, ledgers.recipients, params).select("batch_id", "row_id", "txn_id")
+    return with_outcomes(wh, staged, ledgers, run_id, force_post)
+
+
+def with_outcomes(wh: Warehouse, staged: DataFrame, ledgers: Ledgers, run_id: int, force_post: bool) -> DataFrame:
+    """Staged rows with their ``outcome``, after a forced posting where that is wanted."""
     if not force_post:
         return staged.withColumn("outcome", F.lit(None).cast("string"))
     outcomes = force_post_unmatched(wh, ledgers, run_id).select("batch_id", "row_id", "outcome")
@@ -201,6 +209,19 @@ def ingest_then_force_post(wh: Warehouse, feed: DataFrame, ledgers: Ledgers, par
             .withColumn("outcome", F.coalesce("outcome", F.lit("matched"))))
 
 
+def search_then_force_post(wh: Warehouse, search, ledgers: Ledgers, params, run_id: int,
+                           force_post: bool = True) -> DataFrame:
+    """The production run: search for new payments, stage them, post what no ledger holds.
+
+    ``search`` is as for :func:`cuadra.plans.ingest.run_search_ingest`. Returns the staged
+    items with their outcome, as :func:`ingest_then_force_post` does.
+    """
+    from cuadra.plans.ingest import run_search_ingest
+
+    staged = run_search_ingest(wh, search, ledgers.accounts, ledgers.recipients, params)
+    return with_outcomes(wh, staged, ledgers, run_id, force_post)
+
+
 # Reference SQL (DuckDB, input tables as views of the same names) -------------------------
 
 def _run_sql(tail: str) -> str:

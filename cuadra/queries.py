@@ -8,6 +8,7 @@ produced; the input folder itself is never written.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import SparkSession, functions as F
@@ -123,8 +124,9 @@ def contains_any_query(spark, root):
 
 
 def raw_payment_parse(spark, root):
-    """Parse status of every distinct feed line."""
-    return parse.raw_payment_parse(_sources(spark, root).payment_feed)
+    """Check every feed line and put the unusable ones into quarantine."""
+    src = _sources(spark, root)
+    return ingest.check_lines(src.payment_feed, _warehouse(spark, root, "parse"), ingest.next_batch_id(src.staging))
 
 
 def json_path_text(spark, root):
@@ -197,9 +199,10 @@ def staging_quarantine(spark, root):
     """Eligible rows that fail a staging type or width check, with the first reason."""
     src = _sources(spark, root)
     batch_id = ingest.next_batch_id(src.staging)
-    judged = _judged_all(src)
-    return (judged.where(F.col("eligible") & (F.col("gate") == "pass") & F.col("reject_reason").isNotNull())
-            .select(F.lit(batch_id).cast("long").alias("batch_id"), "row_id", "raw", "reject_reason"))
+    wh = _warehouse(spark, root, "quarantine")
+    wh.write_partition("quarantine", _judged_all(src).where(
+        F.col("eligible") & (F.col("gate") == "pass") & F.col("reject_reason").isNotNull()), batch_id=batch_id)
+    return wh.read_partition("quarantine", batch_id=batch_id).select("batch_id", "row_id", "raw", "reject_reason")
 
 
 def staging_append(spark, root):
@@ -253,7 +256,10 @@ def unknown_account_alerts(spark, root):
     """One alert per feed transfer held for lack of a customer account."""
     src = _sources(spark, root)
     held = _judged_all(src).where(F.col("disposition") == "held")
-    return messages.unknown_account_alerts(held, src.recipients, ingest.next_batch_id(src.staging))
+    wh, run_id = _warehouse(spark, root, "alerts"), ingest.next_batch_id(src.staging)
+    alerts = messages.unknown_account_alerts(held, src.recipients, run_id).checkpoint()
+    ingest.write_alerts(wh, alerts, run_id)
+    return alerts
 
 
 def attach_recipients(spark, root):
@@ -410,7 +416,10 @@ def digest_rows(spark, root):
 def unmatched_digest(spark, root):
     """The digest messages of a new report run."""
     src = _sources(spark, root)
-    return messages.unmatched_digest(messages.digest_rows(_report(src)), src.recipients, _next_run_id(src))
+    wh, run_id = _warehouse(spark, root, "digest"), _next_run_id(src)
+    digest = messages.unmatched_digest(messages.digest_rows(_report(src)), src.recipients, run_id).checkpoint()
+    reconcile_jobs.write_messages(wh, digest, run_id)
+    return digest
 
 
 def reconciliation_report(spark, root):
@@ -460,7 +469,18 @@ def ingest_from_pages(spark, root):
     src = _sources(spark, root)
     wh = _warehouse(spark, root, "pages")
     p = _ingest_params(src)
-    return ingest.run_pages_ingest(wh, src.search_pages, src.accounts, src.recipients, p.batch_id, p.loaded_at)
+    return ingest.run_pages_ingest(wh, src.search_pages, src.accounts, src.recipients, p.batch_id, p.loaded_at).drop("row_id")
+
+
+def search_ingest_run(spark, root, force_post: bool = True):
+    """Stage the payments that a search since the newest staged one returns, then force-post."""
+    src = _sources(spark, root)
+    wh = _warehouse(spark, root, "search")
+    params = dataclasses.replace(_ingest_params(src), now=dt.datetime.max)
+    rows = reconcile_jobs.search_then_force_post(wh, lambda start, end: src.search_pages, _ledgers(src), params,
+                                                 reconcile_jobs.next_run_id(wh), force_post)
+    return rows.select("slice_from", "slice_to", "page_offset", "position", "txn_id", "payer_id", "amount", "created_at",
+                       "outcome")
 
 
 # Backlog monitoring ------------------------------------------------------------------------

@@ -161,6 +161,14 @@ HISTORY_STATS = T.StructType([
 
 # One row per feed row an ingest batch judged, with its disposition and the typed values
 # staging and the alerts need; the raw line is kept only when the row is quarantined.
+LANDED_PAGES = T.StructType([*SEARCH_PAGES.fields, T.StructField("batch_id", T.LongType())])
+
+SEARCHES = T.StructType([
+    T.StructField("created_from", T.TimestampNTZType()),
+    T.StructField("created_to", T.TimestampNTZType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 INGEST_LOG = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("txn_id", T.StringType()),

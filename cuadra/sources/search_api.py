@@ -123,3 +123,14 @@ class PaymentSearchDataSource(DataSource):
 def register(spark) -> None:
     """Make ``spark.read.format("payment_search")`` available in this session."""
     spark.dataSource.register(PaymentSearchDataSource)
+
+
+def searcher(spark, fetcher: str, **options):
+    """A function of (start, end) that returns the pages of payments created in that range."""
+    register(spark)
+
+    def search(start: dt.datetime, end: dt.datetime):
+        return (spark.read.format("payment_search").options(**options)
+                .options(fetcher=fetcher, start=start.isoformat(), end=end.isoformat()).load())
+
+    return search

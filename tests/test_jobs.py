@@ -44,7 +44,10 @@ def test_ingest_partitions_every_row_and_rerun_changes_nothing(env):
     assert wh.read("staging").where(F.col("batch_id") == params.batch_id).count() == len(staged)
     # The next batch starts after the newest staged payment: it stages nothing new.
     nxt = ingest.IngestParams(params.batch_id + 1, params.loaded_at, params.now)
+    assert log.where("created_at is null").count() > 0
     assert ingest.run_ingest(wh, src.payment_feed, src.accounts, src.recipients, nxt).count() == 0
+    # Lines without a creation time are judged once, not with every batch.
+    assert wh.read_partition("ingest_log", batch_id=nxt.batch_id).where("created_at is null").count() == 0
 
 
 def test_dry_run_writes_nothing(env):
