@@ -2,15 +2,16 @@
 
 The model is a set of sorted hash arrays: word hashes, and for each word as a context the
 hashes of the words after it, with their counts. It grows with the corpus, so no worker
-holds all of it. It is cut into shards by ranges of the context's hash, and texts are cut
-into blocks:
+holds all of it. It is cut into shards and texts are cut into blocks:
 
-1. Each block sends a shard the contexts in its range, with the distinct words that follow
-   them and how often they do so in the texts learned from.
-2. Each shard adds up the blocks' counts and answers every block for just the pairs that it
+1. Each block sends a shard the contexts that belong there, with the distinct words that
+   follow them and how often they do so in the texts learned from. Contexts belong to ranges
+   of their hash; those of a frequent word are spread over several shards by the word after.
+2. Each shard adds up the blocks' pairs and answers every block for just the pairs that it
    asked about, in the order of the question, so that answers need no keys.
-3. The number of different contexts before a word, which the lower order needs, is added up
-   the same way in shards by the word's own hash.
+3. What is known of single words is added up the same way in shards by the word's own hash:
+   its count, the number of different contexts before it and, from all shards that hold some
+   of its followers, how many of those there are.
 4. Each block puts its answers together and scores its texts.
 
 Only packed arrays move, once for each distinct pair in a block, not for each token.
@@ -30,16 +31,19 @@ from xxhash import xxh3_64_intdigest
 
 from cuadra.llm.tables import stored
 from cuadra.llm.words import ascii_words
+from cuadra.session import checkpoint_root
 
 #: Tokens in a block of texts (a single longer text is a block of its own).
 BLOCK_TOKENS = 1_200_000
 #: UTF-8 bytes of text behind a shard of the model.
 SHARD_BYTES = 8 << 20
+#: One document of so many is counted to see which words are frequent; this only balances shards.
+SAMPLED = 64
 START, END = 1, 2
 _REMEMBERED = 200_000
 
 
-class _Hashes(dict):
+class _WordHashes(dict):
     """Word to 64-bit hash."""
 
     def __missing__(self, word: bytes) -> int:
@@ -67,9 +71,9 @@ class _Block:
         return before
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[_Block]:
     """Blocks of a partition; the same rows in the same order give the same blocks."""
-    hashes, number = _Hashes(), None
+    hashes, number = _WordHashes(), None
     doc_ids, texts, learned, size = [], [], [], 0
 
     def block() -> _Block:
@@ -82,7 +86,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
         for doc_id, text, learn in zip(batch["doc_id"].to_pylist(), batch["text"], batch["learned"].to_pylist()):
             words = ascii_words(text.as_py() or "")
             tokens = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-            if size and size + len(tokens) > BLOCK_TOKENS:
+            if size and size + len(tokens) > limit:
                 yield block()
                 doc_ids, texts, learned, size, number = [], [], [], 0, number + 1
             doc_ids.append(doc_id)
@@ -117,18 +121,48 @@ def _counts(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u4").astype(np.int64)
 
 
+def _hashes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "<u8")
+
+
 def _joined(column: pd.Series, read=_counts) -> np.ndarray:
-    return np.concatenate([read(x) for x in column]) if len(column) else np.zeros(0, np.int64)
+    return np.concatenate([read(x) for x in column]) if len(column) else read(b"")
+
+
+def _shards(words: np.ndarray, bits: int) -> np.ndarray:
+    return (words >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
 
 
-def _ranges(words: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
-    """(shard, first, end) of the non-empty shards of sorted hashes."""
-    shard = (words >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
-    borders = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(words)]])
-    return ((int(shard[a]), int(a), int(b)) for a, b in zip(borders[:-1], borders[1:]) if b > a)
+def _ranges(shards: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(shard, first, end) of each run of equal shards."""
+    borders = np.concatenate([[0], np.flatnonzero(np.diff(shards)) + 1, [len(shards)]])
+    return ((int(shards[a]), int(a), int(b)) for a, b in zip(borders[:-1], borders[1:]) if b > a)
+
+
+@dataclass
+class _Spread:
+    """Over how many shards the followers of frequent words (sorted hashes) are spread."""
+
+    bits: int
+    frequent: np.ndarray
+    parts: np.ndarray
 
+    def parts_of(self, words: np.ndarray) -> np.ndarray:
+        parts = np.ones(len(words), np.int64)
+        _, here, there = np.intersect1d(words, self.frequent, assume_unique=True, return_indices=True)
+        parts[here] = self.parts[there]
+        return parts
 
-_QUESTION = "shard long, block long, words binary, counts binary, runs binary, followers binary, pair_counts binary"
+
+def _destinations(codes: np.ndarray, shards: np.ndarray, parts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shards of the distinct pairs of a block, in order, and the pairs' places in that order."""
+    context, follower = np.divmod(codes, len(shards))
+    to = shards[context] + shards[follower] % parts[context] & (1 << bits) - 1
+    order = np.argsort(to, kind="stable")
+    return to[order], order
+
+
+_QUESTION = "shard long, block long, words binary, runs binary, followers binary, pair_counts binary"
 _ANSWER = ("target long, shard long, kind string, a binary, b binary, c binary, "
            "n1 long, n2 long, n3 long, n4 long, tokens long, distinct long")
 
@@ -142,15 +176,12 @@ def _count_of_counts(counts: np.ndarray) -> tuple[int, int, int, int]:
 
 
 def _add_up(bits: int):
-    """Step 2: one shard's counts, answers to the blocks, and its share of step 3."""
+    """Step 2: one shard's pairs, answers to the blocks, and its share of step 3."""
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block")
-        asked = [np.frombuffer(w, np.uint64) for w in rows["words"]]
-        words, word_at = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(word_at, _joined(rows["counts"]), len(words)).astype(np.int64)
-        runs, followers = _joined(rows["runs"]), _joined(rows["followers"], _unshort)
-        context = np.repeat(word_at, runs)
+        words, word_at = np.unique(_joined(rows["words"], _hashes), return_inverse=True)
+        context, followers = np.repeat(word_at, _joined(rows["runs"])), _joined(rows["followers"], _unshort)
         mixed = (words[context] * np.uint64(0x9E3779B97F4A7C15) ^ followers) * np.uint64(0xD1B54A32D192ED03)
         _, first, pair_at = np.unique(mixed, return_index=True, return_inverse=True)
         pairs = np.bincount(pair_at, _joined(rows["pair_counts"]), len(first)).astype(np.int64)
@@ -158,32 +189,41 @@ def _add_up(bits: int):
         held = [np.bincount(context, pairs, len(words))] + [np.bincount(context[kept], minlength=len(words))
                                                             for kept in (pairs == 1, pairs == 2, pairs > 2)]
         held = np.stack(held, axis=1).astype("<u4")
-        out = [(None, key[0], "totals", None, None, None, *_count_of_counts(pairs), int(counts.sum()), int((counts > 0).sum()))]
-        answers, word_start, pair_start = pairs[pair_at], 0, 0
-        for block, own, own_runs in zip(rows["block"], asked, rows["runs"]):
-            at = word_at[word_start:word_start + len(own)]
-            size = int(_counts(own_runs).sum())
-            out.append((block, key[0], "pairs", _packed(answers[pair_start:pair_start + size]), held[at].tobytes(), _packed(counts[at]), *(None,) * 6))
-            word_start, pair_start = word_start + len(own), pair_start + size
+        out = [(None, key[0], "totals", None, None, None, *_count_of_counts(pairs), int(pairs.sum()), 0)]
+        answers, start = pairs[pair_at], 0
+        for block, asked in zip(rows["block"], rows["followers"]):
+            end = start + len(asked) // 6
+            out.append((block, key[0], "pairs", _packed(answers[start:end]), *(None,) * 8))
+            start = end
+        for shard, a, b in _ranges(_shards(words, bits)):
+            out.append((shard, key[0], "after", words[a:b].tobytes(), held[a:b].tobytes(), *(None,) * 7))
         after, contexts = np.unique(followers[pairs > 0], return_counts=True)
-        for shard, a, b in _ranges(after, bits):
+        for shard, a, b in _ranges(_shards(after, bits)):
             out.append((shard, key[0], "before", after[a:b].tobytes(), _packed(contexts[a:b]), *(None,) * 7))
         return _frame(out, _ANSWER)
 
     return run
 
 
-def _contexts_before(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Step 3: how many different contexts each word follows, for the blocks that ask."""
-    told, asked = rows[rows["kind"] == "before"], rows[rows["kind"] == "ask"]
-    words, at = np.unique(_joined(told["a"], lambda x: np.frombuffer(x, np.uint64)).astype(np.uint64), return_inverse=True)
-    contexts = np.bincount(at, _joined(told["b"]), len(words)).astype(np.int64)
-    out = [(None, key[0], "totals", None, None, None, *_count_of_counts(contexts), int(contexts.sum()), int((contexts > 0).sum()))]
+def _single_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Step 3: each word's count, contexts before it and words after it, for the blocks that ask."""
+    asked, before, after = (rows[rows["kind"] == kind] for kind in ("ask", "before", "after"))
+    words, at = np.unique(_joined(asked["a"], _hashes), return_inverse=True)
+    counts = np.bincount(at, _joined(asked["b"]), len(words)).astype(np.int64)
+    told, told_at = np.unique(_joined(before["a"], _hashes), return_inverse=True)
+    told_contexts = np.bincount(told_at, _joined(before["b"]), len(told)).astype(np.int64)
+    short = words >> np.uint64(16) << np.uint64(16)
+    place = np.searchsorted(told, short)
+    found = np.append(told, np.uint64(0))[place] == short
+    contexts = np.where(found, np.append(told_contexts, 0)[place], 0)
+    parts = _joined(after["b"]).reshape(-1, 4)
+    holder = np.searchsorted(words, _joined(after["a"], _hashes))
+    held = np.stack([np.bincount(holder, part, len(words)) for part in parts.T], axis=1).astype("<u4")
+    out = [(None, key[0], "totals", None, None, None, *_count_of_counts(told_contexts), int(told_contexts.sum()), int((counts > 0).sum()))]
+    start = 0
     for block, own in zip(asked["shard"], asked["a"]):
-        own = np.frombuffer(own, np.uint64) >> np.uint64(16) << np.uint64(16)
-        place = np.minimum(np.searchsorted(words, own), max(len(words) - 1, 0))
-        found = np.where(words[place] == own, contexts[place], 0) if len(words) else np.zeros(len(own), np.int64)
-        out.append((block, key[0], "words", _packed(found), *(None,) * 8))
+        own, start = at[start:start + len(own) // 8], start + len(own) // 8
+        out.append((block, key[0], "words", _packed(contexts[own]), held[own].tobytes(), _packed(counts[own]), *(None,) * 6))
     return _frame(out, _ANSWER)
 
 
@@ -198,27 +238,29 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 RESULT = ("doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _scorer(pairs: dict, words: dict):
+def _scorer(pairs: dict, words: dict, bits: int):
     """Step 4, with the totals of both orders."""
     cut, cut_low = (discounts(*(t[k] for k in ("n1", "n2", "n3", "n4"))) for t in (pairs, words))
-    total, distinct = pairs["tokens"], pairs["distinct"]
+    total, distinct = pairs["tokens"], words["distinct"]
     rare = words["n1"], words["n2"], words["distinct"] - words["n1"] - words["n2"]
     spare = float(cut_low[1:] @ rare) / words["tokens"] if words["tokens"] else 1.0
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         texts = rows[rows["kind"] == "texts"].iloc[0]
         rows = rows.sort_values("shard")
-        known, low = rows[rows["kind"] == "pairs"], rows[rows["kind"] == "words"]
-        before = _joined(low["a"]).astype(float)
+        single = rows[rows["kind"] == "words"]
+        before, counts = _joined(single["a"]).astype(float), _joined(single["c"])
+        held = _joined(single["b"]).reshape(-1, 4).astype(float)
         lower = spare / (distinct + 1)
         if words["tokens"]:
             lower = lower + (before - cut_low[np.minimum(before, 3).astype(int)]) / words["tokens"]
-        counts = _joined(known["c"])
-        held = np.concatenate([np.frombuffer(x, "<u4").reshape(-1, 4) for x in known["b"]]).astype(float)
         doc_ids, sizes, tokens = np.frombuffer(texts["a"], "<i8"), _counts(texts["b"]), _counts(texts["c"])
         block = _Block(0, [], sizes, None, counts, tokens)
-        _, at = _pairs(block)
-        seen, contexts = _joined(known["a"])[at], block.contexts
+        codes, at = _pairs(block)
+        _, order = _destinations(codes, _counts(texts["shards"]), _counts(texts["parts"]), bits)
+        pair_counts = np.empty(len(codes), np.int64)
+        pair_counts[order] = _joined(rows.loc[rows["kind"] == "pairs", "a"])
+        seen, contexts = pair_counts[at], block.contexts
         after, given_up = held[:, 0], held[:, 1:] @ cut[1:]
         lower = np.broadcast_to(lower, counts.shape)[tokens]
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -234,6 +276,23 @@ def _scorer(pairs: dict, words: dict):
     return run
 
 
+def _frequent_words(docs: DataFrame, bits: int) -> _Spread:
+    """Words whose followers would fill a shard of their own or more, at most one per shard."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, BLOCK_TOKENS):
+            yield pa.record_batch({"word": block.words.view(np.int64), "n": np.bincount(block.contexts, minlength=len(block.words))})
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    counted = some.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    found = counted.where(F.col("n") * (1 << bits) > total).toPandas().astype("int64")
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    parts = -(-found["n"].to_numpy() * (1 << bits) // max(total, 1))
+    return _Spread(bits, words[order], parts[order])
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id``, ``text``, ``learned``).
 
@@ -244,41 +303,44 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", "learned", F.spark_partition_id().cast("long").alias("part"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, (size // SHARD_BYTES).bit_length())
+    bits, limit = max(0, (size // SHARD_BYTES).bit_length()), BLOCK_TOKENS
+    checkpoint_root(docs.sparkSession)
+    spread = _frequent_words(docs, bits)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in _blocks(batches, limit):
             codes, at = _pairs(block)
-            learned = np.repeat(block.learned, block.sizes)
-            pair_counts = np.bincount(at, learned, len(codes))
-            counts = np.bincount(block.tokens, learned, len(block.words))
-            context, follower = np.divmod(codes, len(block.words))
-            runs = np.bincount(context, minlength=len(block.words))
-            ends = np.concatenate([[0], np.cumsum(runs)])
-            for shard, a, b in _ranges(block.words, bits):
-                some = slice(ends[a], ends[b])
+            pair_counts = np.bincount(at, np.repeat(block.learned, block.sizes), len(codes))
+            to, order = _destinations(codes, _shards(block.words, bits), spread.parts_of(block.words), bits)
+            context, follower = np.divmod(codes[order], len(block.words))
+            pair_counts = pair_counts[order]
+            for shard, a, b in _ranges(to):
+                own, runs = np.unique(context[a:b], return_counts=True)
                 yield pa.record_batch({
-                    "shard": [shard], "block": [block.number], "words": [block.words[a:b].tobytes()], "counts": [_packed(counts[a:b])],
-                    "runs": [_packed(runs[a:b])], "followers": [_short(block.words[follower[some]])], "pair_counts": [_packed(pair_counts[some])]})
+                    "shard": [shard], "block": [block.number], "words": [block.words[own].tobytes()], "runs": [_packed(runs)],
+                    "followers": [_short(block.words[follower[a:b]])], "pair_counts": [_packed(pair_counts[a:b])]})
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            for shard, a, b in _ranges(block.words, bits):
-                yield pa.record_batch({"target": [shard], "shard": [block.number], "kind": ["ask"], "a": [block.words[a:b].tobytes()]})
+        for block in _blocks(batches, limit):
+            counts = np.bincount(block.tokens, np.repeat(block.learned, block.sizes), len(block.words))
+            for shard, a, b in _ranges(_shards(block.words, bits)):
+                yield pa.record_batch({"target": [shard], "shard": [block.number], "kind": ["ask"], "a": [block.words[a:b].tobytes()],
+                                       "b": [_packed(counts[a:b])]})
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in _blocks(batches, limit):
             yield pa.record_batch({"target": [block.number], "a": [np.array(block.doc_ids, "<i8").tobytes()], "b": [_packed(block.sizes)],
-                                   "c": [_packed(block.tokens)], "learned": [block.learned.tobytes()]})
+                                   "c": [_packed(block.tokens)], "learned": [block.learned.tobytes()],
+                                   "shards": [_packed(_shards(block.words, bits))], "parts": [_packed(spread.parts_of(block.words))]})
 
     counted = stored(docs.mapInArrow(ask, _QUESTION).groupBy("shard").applyInPandas(_add_up(bits), _ANSWER), "pairs")
-    words = (counted.where("kind = 'before'").select("target", "shard", "kind", "a", "b")
-             .unionByName(docs.mapInArrow(ask_words, "target long, shard long, kind string, a binary"), allowMissingColumns=True))
-    followed = stored(words.groupBy("target").applyInPandas(_contexts_before, _ANSWER), "words")
+    words = (counted.where("kind in ('before', 'after')").select("target", "shard", "kind", "a", "b")
+             .union(docs.mapInArrow(ask_words, "target long, shard long, kind string, a binary, b binary")))
+    single = stored(words.groupBy("target").applyInPandas(_single_words, _ANSWER), "words")
     sums = [t.where("kind = 'totals'").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n1", "n2", "n3", "n4", "tokens", "distinct")))
-            .first().asDict() for t in (counted, followed)]
-    answers = [t.where(F.col("kind") == kind).select("target", "shard", "kind", "a", "b", "c", F.lit(None).cast("binary").alias("learned"))
-               for t, kind in ((counted, "pairs"), (followed, "words"))]
-    blocks = docs.mapInArrow(texts, "target long, a binary, b binary, c binary, learned binary").select(
-        "target", F.lit(-1).cast("long").alias("shard"), F.lit("texts").alias("kind"), "a", "b", "c", "learned")
-    return blocks.union(answers[0]).union(answers[1]).groupBy("target").applyInPandas(_scorer(*sums), RESULT)
+            .first().asDict() for t in (counted, single)]
+    blocks = docs.mapInArrow(texts, "target long, a binary, b binary, c binary, learned binary, shards binary, parts binary").select(
+        "*", F.lit(-1).cast("long").alias("shard"), F.lit("texts").alias("kind"))
+    for answers, kind in ((counted, "pairs"), (single, "words")):
+        blocks = blocks.unionByName(answers.where(F.col("kind") == kind).select("target", "shard", "kind", "a", "b", "c"), allowMissingColumns=True)
+    return blocks.groupBy("target").applyInPandas(_scorer(*sums, bits), RESULT)

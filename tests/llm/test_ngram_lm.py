@@ -7,6 +7,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from cuadra.llm import ngram_lm
 
@@ -51,6 +53,7 @@ def plain(rows):
 def test_against_plain_counts(spark, monkeypatch, block, shard):
     monkeypatch.setattr(ngram_lm, "BLOCK_TOKENS", block)
     monkeypatch.setattr(ngram_lm, "SHARD_BYTES", shard)
+    monkeypatch.setattr(ngram_lm, "SAMPLED", 3)
     rng = random.Random(1)
     rows = [(i, " ".join(f"W{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(0, 30))), i % 5 != 1) for i in range(200)]
     rows += [(500, None, True), (501, "", False), (502, "never seen words É", False), (502, "W1 w1 W1 " * 400, True)]
@@ -61,6 +64,16 @@ def test_against_plain_counts(spark, monkeypatch, block, shard):
     assert np.allclose([g[4:] for g in got], [w[4:] for w in want])
 
 
+def test_followers_of_a_frequent_word_are_spread(spark):
+    rows = [(i, " ".join(f"the w{i}x{j}" for j in range(50)), True) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean").withColumn("part", F.lit(0).cast("long"))
+    found = ngram_lm._frequent_words(docs, 5)
+    assert found.frequent.tolist() == [xxh3_64_intdigest(b"the")] and found.parts.tolist() == [16]
+    codes = np.arange(1000)
+    to, order = ngram_lm._destinations(codes, np.arange(1000) * 32 // 1000, np.full(1000, 16), 5)
+    assert np.bincount(to, minlength=32)[:16].min() > 40 and sorted(order) == codes.tolist()
+
+
 def test_nothing_learned_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, None, False)], "doc_id long, text string, learned boolean")
     got = ngram_lm.score_texts(docs).collect()
