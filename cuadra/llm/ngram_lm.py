@@ -114,11 +114,12 @@ def _unshort(data: bytes) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return values.astype("<u4").tobytes()
+    """Four bytes a number, all lowest bytes first: the mostly empty upper ones compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def _counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<u4").astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 def _hashes(data: bytes) -> np.ndarray:
@@ -188,7 +189,7 @@ def _add_up(bits: int):
         context, followers = context[first], followers[first]
         held = [np.bincount(context, pairs, len(words))] + [np.bincount(context[kept], minlength=len(words))
                                                             for kept in (pairs == 1, pairs == 2, pairs > 2)]
-        held = np.stack(held, axis=1).astype("<u4")
+        held = np.stack(held, axis=1)
         out = [(None, key[0], "totals", None, None, None, *_count_of_counts(pairs), int(pairs.sum()), 0)]
         answers, start = pairs[pair_at], 0
         for block, asked in zip(rows["block"], rows["followers"]):
@@ -196,7 +197,7 @@ def _add_up(bits: int):
             out.append((block, key[0], "pairs", _packed(answers[start:end]), *(None,) * 8))
             start = end
         for shard, a, b in _ranges(_shards(words, bits)):
-            out.append((shard, key[0], "after", words[a:b].tobytes(), held[a:b].tobytes(), *(None,) * 7))
+            out.append((shard, key[0], "after", words[a:b].tobytes(), _packed(held[a:b].ravel()), *(None,) * 7))
         after, contexts = np.unique(followers[pairs > 0], return_counts=True)
         for shard, a, b in _ranges(_shards(after, bits)):
             out.append((shard, key[0], "before", after[a:b].tobytes(), _packed(contexts[a:b]), *(None,) * 7))
@@ -218,12 +219,12 @@ def _single_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     contexts = np.where(found, np.append(told_contexts, 0)[place], 0)
     parts = _joined(after["b"]).reshape(-1, 4)
     holder = np.searchsorted(words, _joined(after["a"], _hashes))
-    held = np.stack([np.bincount(holder, part, len(words)) for part in parts.T], axis=1).astype("<u4")
+    held = np.stack([np.bincount(holder, part, len(words)) for part in parts.T], axis=1)
     out = [(None, key[0], "totals", None, None, None, *_count_of_counts(told_contexts), int(told_contexts.sum()), int((counts > 0).sum()))]
     start = 0
     for block, own in zip(asked["shard"], asked["a"]):
         own, start = at[start:start + len(own) // 8], start + len(own) // 8
-        out.append((block, key[0], "words", _packed(contexts[own]), held[own].tobytes(), _packed(counts[own]), *(None,) * 6))
+        out.append((block, key[0], "words", _packed(contexts[own]), _packed(held[own].ravel()), _packed(counts[own]), *(None,) * 6))
     return _frame(out, _ANSWER)
 
 
