@@ -240,6 +240,36 @@ def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients:
     return write_batch(wh, judged, recipients, params.batch_id, params.loaded_at)
 
 
+def missed_payments(feed: DataFrame, staging: DataFrame, step: dt.timedelta = DEFAULT_STEP) -> DataFrame:
+    """The newest feed line of each payment that is not staged and that no later slice covers.
+
+    Staged payments go before the newest line is chosen, so only what is missing is compared.
+    """
+    latest = staging.agg((F.max("created_at") + F.lit(step)).alias("_start"))
+    parsed = parse.feed_payments(feed).where((F.col("parse_status") == "ok") & F.col("txn_id").isNotNull())
+    missing = parsed.join(staging.select("txn_id"), "txn_id", "left_anti").select(*parsed.columns)
+    newest = missing.groupBy("txn_id").agg(
+        F.max_by(F.struct(*parsed.columns), F.struct("fetched_at", "row_id")).alias("line")).select("line.*")
+    # One row, and one without a value where nothing is staged.
+    return newest.join(F.broadcast(latest), local_timestamp(F.col("created_text")) < F.col("_start")).drop("_start")
+
+
+def recover_missed_payments(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients: DataFrame,
+                            params: IngestParams) -> DataFrame:
+    """Stage, as one batch, the eligible payments that every incremental ingest has missed.
+
+    They were approved, landed or gained an account too late. Transfers that are still held
+    had their alert before and raise no other. A batch is judged once, as in ``run_ingest``.
+    """
+    if wh.has_partition("batch_stats", batch_id=params.batch_id):
+        return wh.read_partition("staging", batch_id=params.batch_id)
+    if wh.has_partition("ingest_log", batch_id=params.batch_id):
+        return write_judged(wh, recipients, params.batch_id, params.loaded_at)
+    judged = judge(missed_payments(feed, wh.read("staging"), params.step), accounts)
+    return write_batch(wh, judged.where(F.col("disposition").isin("staged", "quarantined")), recipients,
+                       params.batch_id, params.loaded_at)
+
+
 def next_batch_id(staging: DataFrame) -> int:
     """One more than the largest batch id staged so far (1 for an empty table)."""
     top = staging.agg(F.max("batch_id").alias("m")).first()["m"]

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession, functions as F
 from cuadra.functions.html import staged_html_row
 from cuadra.functions.text import contains_any, tax_id_by_pattern as tax_pattern, tax_id_by_position as tax_position
 from cuadra.functions.times import report_date_text as date_text, search_bound_text as bound_text
-from cuadra.operators import classify, gate, messages, monitoring, parse, posting, reconcile
+from cuadra.operators import classify, follow_up, gate, messages, monitoring, parse, posting, reconcile
 from cuadra.plans import ingest, reconcile_jobs
 from cuadra.plans.store import Warehouse
 from cuadra.session import fresh_work_dir
@@ -483,6 +483,41 @@ def search_ingest_run(spark, root, force_post: bool = True):
                        "outcome")
 
 
+# Follow-up -------------------------------------------------------------------------------
+
+def recover_missed_payments(spark, root):
+    """Stage the payments that every incremental ingest has missed."""
+    src = _sources(spark, root)
+    accounts = src.accounts.unionByName(src.later_accounts)
+    return ingest.recover_missed_payments(_warehouse(spark, root, "missed"), src.payment_feed, accounts, src.recipients,
+                                          _ingest_params(src)).select("row_id", "txn_id", "payer_id", "amount", "created_at")
+
+
+def revoked_payments(spark, root):
+    """Payments staged as approved that the provider no longer shows as approved."""
+    src = _sources(spark, root)
+    return follow_up.revoked_payments(parse.parsed_payments(src.payment_feed), src.staging,
+                                      _primary(src).unionByName(_secondary(src)))
+
+
+def booked_amount_check(spark, root):
+    """Staged payments whose booked total differs from the amount paid."""
+    src = _sources(spark, root)
+    return follow_up.booked_amount_check(src.staging, src.primary_ledger, src.postings, src.secondary_ledger)
+
+
+def posting_reconciliation(spark, root):
+    """Forced postings whose payment was also booked from another origin."""
+    src = _sources(spark, root)
+    return follow_up.posting_reconciliation(src.postings, src.primary_ledger.unionByName(src.later_ledger))
+
+
+def alert_follow_up(spark, root):
+    """Held transfers whose payer has gained an account since the alert."""
+    src = _sources(spark, root)
+    return follow_up.alert_follow_up(_gated(src), src.later_accounts, src.staging)
+
+
 # Backlog monitoring ------------------------------------------------------------------------
 
 def unmatched_aging(spark, root):

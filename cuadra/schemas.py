@@ -197,4 +197,6 @@ SOURCE_TABLES = {
     "accounts": ACCOUNTS,
     "postings": POSTINGS,
     "recipients": RECIPIENTS,
+    "later_ledger": PRIMARY_LEDGER,
+    "later_accounts": ACCOUNTS,
 }

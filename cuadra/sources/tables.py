@@ -60,6 +60,16 @@ class Sources:
     def recipients(self) -> DataFrame:
         return self.table("recipients")
 
+    @property
+    def later_ledger(self) -> DataFrame:
+        """Primary ledger entries that arrived after the last run."""
+        return self.table("later_ledger")
+
+    @property
+    def later_accounts(self) -> DataFrame:
+        """Customer accounts opened since the feed was ingested."""
+        return self.table("later_accounts")
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 

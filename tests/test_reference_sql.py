@@ -4,7 +4,7 @@ import pytest
 
 from cuadra import queries as q
 from cuadra.functions import html, text, times
-from cuadra.operators import messages, monitoring, posting, reconcile
+from cuadra.operators import follow_up, messages, monitoring, posting, reconcile
 from cuadra.plans import ingest, reconcile_jobs
 from cuadra.sources import tables
 
@@ -42,6 +42,8 @@ CASES = [
     (q.mark_reported, reconcile_jobs.MARK_REPORTED_SQL),
     (q.mark_processed, reconcile_jobs.MARK_REPORTED_SQL),
     (q.reconciliation_report, reconcile_jobs.RECONCILIATION_REPORT_SQL),
+    (q.booked_amount_check, follow_up.BOOKED_AMOUNT_CHECK_SQL),
+    (q.posting_reconciliation, follow_up.POSTING_RECONCILIATION_SQL),
     (q.shared_snapshot_run, reconcile_jobs.SHARED_SNAPSHOT_RUN_SQL),
 ]
 
