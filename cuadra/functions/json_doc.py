@@ -119,6 +119,18 @@ def leaf_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def has_long_numbers(raw: Column) -> Column:
+    """Whether a document may hold a number of over 38 digits, which a variant rounds."""
+    return raw.rlike("[0-9.]{39}")
+
+
+def exact_text(raw: Column, has_long: Column, value: Column, path: str) -> Column:
+    """Like :func:`leaf_text`, but plain numbers of any length keep all their digits."""
+    written = unmark_numbers(F.get_json_object(mark_numbers(raw), path))
+    rounded = has_long & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(rounded & written.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), written).otherwise(leaf_text(value))
+
+
 def leaf_json(value: Column) -> Column:
     """JSON text of an object or array (keys sorted), or a scalar's text."""
     return F.when(~F.is_variant_null(value), F.to_json(value))

@@ -92,7 +92,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     doc = F.col("doc")
     leaf_cols = {col: json_doc.leaf(doc, path).alias(f"_{col}") for _, path, col in json_doc.PAYMENT_PATHS}
     kinds = {"_kind_created": "date_created", "_kind_meta": "metadata_value", "_kind_ext": "external_reference"}
-    with_leaves = docs.select(*docs.columns, *leaf_cols.values())
+    with_leaves = docs.select(*docs.columns, json_doc.has_long_numbers(F.col("raw")).alias("_long"), *leaf_cols.values())
     with_leaves = with_leaves.select(*with_leaves.columns, *[
         F.schema_of_variant(F.col(f"_{col}")).alias(name) for name, col in kinds.items()])
     with_leaves = with_leaves.select(*[c for c in with_leaves.columns if c not in kinds], *[
@@ -101,7 +101,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     def lf(col):
         return F.col(f"_{col}")
 
-    text = {col: json_doc.leaf_text(lf(col)) for _, _, col in json_doc.PAYMENT_PATHS}
+    text = {col: json_doc.exact_text(F.col("raw"), F.col("_long"), lf(col), path) for _, path, col in json_doc.PAYMENT_PATHS}
     keep = [c for c in docs.columns if c not in ("doc", "parse_status")]
     return evaluate_once(with_leaves, keep, {
         "parse_status": F.col("parse_status"),
@@ -147,7 +147,7 @@ def json_path_text(feed: DataFrame) -> DataFrame:
         v = json_doc.leaf(F.col("doc"), path)
         kind = json_doc.leaf_kind(v)
         value = (F.when(kind.isin("object", "array"), json_doc.leaf_json(v))
-                 .otherwise(json_doc.leaf_text(v)))
+                 .otherwise(json_doc.exact_text(F.col("raw"), json_doc.has_long_numbers(F.col("raw")), v, path)))
         entries.append(F.struct(F.lit(name).alias("path"), json_doc.leaf_state(v).alias("state"),
                                 kind.alias("kind"), value.alias("value")))
     return (docs.select("row_id", F.explode(F.array(*entries)).alias("e"))
