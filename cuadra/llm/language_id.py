@@ -4,6 +4,10 @@ A text becomes a normalised TF-IDF vector of the byte trigrams of its words. The
 language form clusters, since news, tables or shouted text use different trigrams; each
 cluster's mean direction is a centroid. A text gets the language of the centroid with the
 highest cosine, and is rejected if even that one is too far away.
+
+How far that is follows from the learned texts: from what they reach to their own language
+and to the others. Both grow with a text's length, so there is a threshold for each length,
+found with pieces of the texts.
 """
 
 from __future__ import annotations
@@ -26,8 +30,12 @@ CLUSTERS = 4
 CLUSTERED_TEXTS = 500
 #: Texts whose vectors are held at once.
 TOGETHER = 128
-#: A text with a lower cosine to every centroid belongs to no learned language.
-MIN_SIMILARITY = 0.05
+#: Thresholds reject this share of texts in other languages, but keep it of the learned ones.
+CONFIDENCE = 0.99
+#: Characters of the pieces that thresholds are found with, besides whole texts.
+PIECES = (6, 24, 96, 384, 1536)
+#: Lengths from 4 ** LEVELS trigrams on have one threshold.
+LEVELS = 6
 
 UNKNOWN = "und"
 PREDICTION = "lang_pred string, score double, rejected boolean"
@@ -43,8 +51,17 @@ def trigram_counts(text: str) -> np.ndarray:
     return np.bincount(trigrams * np.uint32(2654435761) >> np.uint32(32 - FEATURE_BITS), minlength=FEATURES)
 
 
-def _vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
-    counts = np.stack([trigram_counts(text) for text in texts]).astype(np.float32)
+def _counts(texts: list[str]) -> np.ndarray:
+    return np.stack([trigram_counts(text) for text in texts]).astype(np.float32)
+
+
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Length classes of texts, each up to four times as long as the one before."""
+    return np.minimum(np.log2(np.maximum(counts.sum(axis=1), 1)) // 2, LEVELS).astype(np.int64)
+
+
+def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Normalised vectors of texts; overwrites ``counts``."""
     np.log1p(counts, out=counts)
     counts *= idf
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
@@ -71,18 +88,47 @@ class LanguageModel:
     langs: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    #: Lowest cosine of a text that is not rejected, by length class.
+    thresholds: np.ndarray
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
         out = [(UNKNOWN, 0.0, True)] * len(texts)
         known = [i for i, text in enumerate(texts) if text and _LETTER(text)] if self.langs else []
         for start in range(0, len(known), TOGETHER):
             rows = known[start:start + TOGETHER]
-            cosines = _vectors([texts[i] for i in rows], self.idf) @ self.centroids.T
-            for i, best, cosine in zip(rows, cosines.argmax(axis=1), cosines.max(axis=1).tolist()):
-                out[i] = self.langs[best], min(max(cosine, 0.0), 1.0), cosine < MIN_SIMILARITY
+            counts = _counts([texts[i] for i in rows])
+            least = self.thresholds[_levels(counts)].tolist()
+            cosines = _vectors(counts, self.idf) @ self.centroids.T
+            for i, best, cosine, enough in zip(rows, cosines.argmax(axis=1), cosines.max(axis=1).tolist(), least):
+                out[i] = self.langs[best], min(max(cosine, 0.0), 1.0), cosine < enough
         return out
 
 
+def _thresholds(sample: DataFrame, langs: list[str], centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Cosines that tell texts of learned languages from others, by length class.
+
+    To the other languages' centroids, a learned text is one in a language not learned.
+    """
+    names = np.array(langs)
+
+    def cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
+                text, own = text.as_py(), names == lang
+                pieces = [piece for piece in (*(text[:size] for size in PIECES if size < len(text)), text) if _LETTER(piece)]
+                if pieces and own.any():
+                    counts = _counts(pieces)
+                    levels, near = _levels(counts), _vectors(counts, idf) @ centroids.T
+                    other = near[:, ~own].max(axis=1).astype(float) if not own.all() else [None] * len(pieces)
+                    yield pa.record_batch({"level": levels, "own": near[:, own].max(axis=1).astype(float), "other": pa.array(other, pa.float64())})
+
+    found = sample.select("text", "lang").mapInArrow(cosines, "level long, own double, other double").groupBy("level").agg(
+        F.percentile_approx("own", 1 - CONFIDENCE, 10_000).alias("own"), F.percentile_approx("other", CONFIDENCE, 10_000).alias("other"))
+    # With a single language nothing shows how near others come.
+    least = {r.level: r.own / 2 if r.other is None else min(r.own, r.other) for r in found.collect()}
+    return np.interp(np.arange(LEVELS + 1), sorted(least), [least[level] for level in sorted(least)]) if least else np.zeros(LEVELS + 1)
+
+
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from rows of ``doc_id``, ``text`` and ``lang``; rows without text or lang are left out.
 
@@ -92,7 +138,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32))
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros(LEVELS + 1))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FEATURES, np.int64)
@@ -109,7 +155,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     def cluster(lang: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")["text"].tolist()
-        vectors = np.concatenate([_vectors(rows[i:i + TOGETHER], idf) for i in range(0, len(rows), TOGETHER)])
+        vectors = np.concatenate([_vectors(_counts(rows[i:i + TOGETHER]), idf) for i in range(0, len(rows), TOGETHER)])
         return pd.DataFrame({"lang": lang[0], "centroid": [c.astype("<f4").tobytes() for c in _directions(vectors)]})
 
     scale = 1 << 40
@@ -117,7 +163,8 @@ def fit(labelled: DataFrame) -> LanguageModel:
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < share[F.col("lang")])
     rows = sorted((r.lang, bytes(r.centroid)) for r in sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary").collect())
     centroids = np.stack([np.frombuffer(c, "<f4") for _, c in rows]) if rows else np.zeros((0, FEATURES), np.float32)
-    return LanguageModel([lang for lang, _ in rows], centroids, idf)
+    langs = [lang for lang, _ in rows]
+    return LanguageModel(langs, centroids, idf, _thresholds(sample, langs, centroids, idf))
 
 
 def predictor(spark: SparkSession, model: LanguageModel):

@@ -46,3 +46,13 @@ def test_held_out_accuracy(spark, data_dir):
     got = queries.predicted_languages(spark, root).where("held_out").join(docs, "doc_id")
     right = got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0]
     assert right > 0.97
+
+
+def test_rejects_long_texts_of_a_language_left_out(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    for left_out in ("de", "fr"):
+        model = language_id.fit(docs.where(F.col("lang") != left_out))
+        rejected = language_id.predictor(spark, model)(F.col("text")).rejected.cast("double")
+        share = {r.unknown: r.share for r in docs.where("length(text) > 500").groupBy((F.col("lang") == left_out).alias("unknown"))
+                 .agg(F.avg(rejected).alias("share")).collect()}
+        assert share[True] > 0.9 and share[False] < 0.02, (left_out, share, model.thresholds)
