@@ -114,12 +114,21 @@ def _unshort(data: bytes) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Four bytes a number, all lowest bytes first: the mostly empty upper ones compress well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """As many bytes a number as the largest needs, told by a first byte.
+
+    All lowest bytes come first: the mostly empty upper ones compress well.
+    """
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _counts(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    if not data:
+        return np.zeros(0, np.int64)
+    columns = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((columns.shape[1], 8), np.uint8)
+    out[:, :data[0]] = columns.T
+    return out.view("<i8").ravel()
 
 
 def _hashes(data: bytes) -> np.ndarray:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -86,3 +87,15 @@ def test_beats_word_frequencies_on_held_out_texts(spark, data_dir):
 
     got = queries.language_model_scores(spark, os.path.join(data_dir, "sf0.01")).where("held_out").toPandas()
     assert got["score"].sum() > got["base_score"].sum() and (got["score"] < 0).all()
+
+
+def test_counts_beyond_four_bytes():
+    word, many = np.array([5 << 40], np.uint64).tobytes(), 3 * 10**9
+    rows = [(0, block, "ask", word, ngram_lm._packed(np.array([many]))) for block in (1, 2)]
+    rows += [(0, shard, "after", word, ngram_lm._packed(np.array([many, 1, 2, 3]))) for shard in (0, 1)]
+    out = ngram_lm._single_words((0,), pd.DataFrame(rows, columns=["target", "shard", "kind", "a", "b"]))
+    for row in out[out["kind"] == "words"].itertuples():
+        assert ngram_lm._counts(row.c).tolist() == [2 * many]
+        assert ngram_lm._counts(row.b).tolist() == [2 * many, 2, 4, 6]
+    for values in ([], [0], [255, 256], [1, 2**32, 2**53]):
+        assert ngram_lm._counts(ngram_lm._packed(np.array(values, np.int64))).tolist() == values
