@@ -7,6 +7,9 @@ each, so their walks differ in few places. Each repetition samples some places o
 walk; a window that agrees with the item there is a candidate, whose edit distance is then
 computed exactly. The number of repetitions follows from the recall wanted.
 
+Walks over long items drift further apart, so they can miss a window. The other windows are
+therefore compared exactly too, except those that an edit distance nearby rules out.
+
 Embedding every window of a large corpus is needless: a window within the edit bound must
 have a certain number of three-word sequences in common with the item, so only stretches
 that have them are embedded.
@@ -123,6 +126,21 @@ class Benchmark:
             if end is not None:
                 yield item, start, end
 
+    @staticmethod
+    def _closest(item: Item, words: np.ndarray, first: int, last: int, limit: int) -> tuple[int, int] | None:
+        """Start and edits of the closest window with under ``limit`` edits, if there is one.
+
+        Moving a window by one word changes its edits by two at most, which shows how many of
+        the next windows can't be closer.
+        """
+        own, found = item.words.tolist(), None
+        while first <= last and limit > 0:
+            edits = edit_distance(own, words[first:first + len(own)].tolist())
+            if edits < limit:
+                found, limit = (first, edits), edits
+            first += (edits - limit) // 2 + 1
+        return found
+
     def passages(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item, first word, words, edits) of the closest window per item found in the text."""
         found = _WORDS(text.lower())
@@ -148,6 +166,9 @@ class Benchmark:
                     edits = edit_distance(item.words.tolist(), window.tolist())
                     if edits <= item.bound and (item.item_id not in best or edits < best[item.item_id][3]):
                         best[item.item_id] = item.item_id, first, min(size, len(words) - first), edits
+            limit = best[item.item_id][3] if item.item_id in best else item.bound + 1
+            if closer := self._closest(item, words, int(starts[0]), int(starts[-1]), limit):
+                best[item.item_id] = item.item_id, closer[0], min(size, len(words) - closer[0]), closer[1]
         return sorted(best.values())
 
 
@@ -157,7 +178,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, recall: float =
     One row per document and item: the closest window's first word, its length and its edits, which are at
     most a fifth of the item's words. Words are compared in lower case without
     punctuation. Items with under three words, and NULL texts, match nothing. A benchmark of
-    any size is searched for in slices that fit a worker.
+    any size is searched for in slices that fit a worker. ``recall`` is what random walks aim at
+    before the remaining windows are compared; it changes the work, not which passages are found.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null and item_id is not null").distinct()

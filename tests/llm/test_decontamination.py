@@ -52,3 +52,17 @@ def test_tables(spark, monkeypatch):
                                    spark.createDataFrame(bench, "item_id long, text string")).collect()
     assert sorted(map(tuple, got)) == [(10, 1, 1, 13, 0), (11, 1, 0, 13, 0), (11, 1, 0, 13, 1), (15, 1, 50_000, 13, 0), (16, 5, 0, 3, 0)]
     assert dc.contaminated_passages(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).collect() == []
+
+
+def test_finds_every_edited_passage_of_long_items():
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    for size in (200, 600):
+        item = rng.choices(vocabulary, k=size)
+        bench = dc.Benchmark([(1, " ".join(item))], 0.99)
+        for _ in range(25):
+            passage = list(item)
+            for at in rng.sample(range(size), bench.items[0].bound):
+                passage[at] = "other"
+            words = rng.choices(vocabulary, k=50) + passage + rng.choices(vocabulary, k=50)
+            assert bench.passages(" ".join(words)) == [(1, 50, size, bench.items[0].bound)]
