@@ -171,11 +171,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("place.doc_key").agg(F.collect_set("place.line").alias("lines")))
 
 
+def _with_copies_marked(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_copy``: whether another row with the same ``_key`` counts as the first."""
+    repeated = stored(rows.groupBy("_key").count().where("count > 1").select("_key"), "repeated_rows")
+    if repeated.isEmpty():
+        return rows.withColumn("_copy", F.lit(False))
+    several = stored(rows.join(repeated, "_key", "left_semi").withColumn("_row", F.monotonically_increasing_id()), "equal_rows")
+    firsts = several.groupBy("_key").agg(F.min("_row").alias("_row")).select("_row", F.lit(False).alias("_copy"))
+    several = several.join(firsts, "_row", "left").withColumn("_copy", F.coalesce("_copy", F.lit(True))).drop("_row")
+    return rows.join(repeated, "_key", "left_anti").withColumn("_copy", F.lit(False)).unionByName(several)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; other columns stay as they are.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. A line goes if any
-    earlier line is equal or one word-edit away, whether or not that one stays. Lines
+    earlier line is equal or one word-edit away, whether or not that one stays. Of rows with the
+    same ``doc_id`` and text, any one comes first and the others repeat all its lines. Lines
     without a word stay. The columns ``lines_removed`` and ``emptied`` (no line with a word
     is left, but there was one) are added, or replaced if there. NULL texts stay NULL.
     """
@@ -183,9 +195,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = repeated_lines(docs.select("doc_id", key.alias("doc_key"), "text"))
 
     @pandas_udf("text string, lines_removed int, emptied boolean")
-    def remove(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, gone: pd.Series, copies: pd.Series) -> pd.DataFrame:
         out = []
-        for text, numbers in zip(texts, gone):
+        for text, numbers, copy in zip(texts, gone, copies):
+            if copy and text:
+                numbers = np.array([i for i, line in enumerate(text.split("\n")) if _WORDS(line)])
             if numbers is not None and len(numbers):
                 numbers = set(numbers.tolist())
                 text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in numbers)
@@ -195,6 +209,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(out, columns=["text", "lines_removed", "emptied"])
 
     names = [c for c in docs.columns if c not in ("lines_removed", "emptied")]
-    joined = docs.select(*names, key.alias("_key")).join(gone.withColumnsRenamed({"doc_key": "_key", "lines": "_gone"}), "_key", "left")
-    done = joined.withColumn("_done", remove("text", "_gone"))
+    joined = _with_copies_marked(docs.select(*names, key.alias("_key"))).join(gone.withColumnsRenamed({"doc_key": "_key", "lines": "_gone"}), "_key", "left")
+    done = joined.withColumn("_done", remove("text", "_gone", "_copy"))
     return done.select(*(F.col("_done.text").alias(c) if c == "text" else c for c in names), "_done.lines_removed", "_done.emptied")

@@ -73,3 +73,11 @@ def test_odd_rows(spark):
     assert got == sorted([(1, None, False), (2, "", False), (3, "\n\n", False), (4, "say it", False), (5, "---", True),
                           (5, "other", False), (6, "", True), (7, "w " * 90_000, False)], key=str)
     assert drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_equal_rows(spark):
+    rows = [(1, "first line\n--\nsecond line")] * 3 + [(2, "second line\nthird line"), (3, None), (3, None), (4, "--"), (4, "--")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted(((r.doc_id, r.text, r.lines_removed, r.emptied) for r in drop_repeated_lines(docs).collect()), key=str)
+    assert got == sorted([(1, rows[0][1], 0, False), (1, "--", 2, True), (1, "--", 2, True), (2, "third line", 1, False),
+                          (3, None, 0, False), (3, None, 0, False), (4, "--", 0, False), (4, "--", 0, False)], key=str)
