@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_lm, piecewise_hash, sharding, simhash, toxicity
+from cuadra.llm import byte_bpe, decontamination, filter_audit, language_id, line_dedup, ngram_lm, piecewise_hash, sharding, simhash, toxicity
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -94,3 +94,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text", (~_held_out(5, 1)).alias("learned"))
     return ngram_lm.score_texts(docs).select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes from each language, in every order of the filters."""
+    # The pattern also finds a table that is a single file, which a stream can't read by its name.
+    counts = filter_audit.failure_counts(spark, f"{root}/documents.parquet*", _table(spark, root, "labels"))
+    return filter_audit.filter_orders(counts)
