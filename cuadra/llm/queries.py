@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import byte_bpe, decontamination, filter_audit, language_id, line_dedup, ngram_lm, piecewise_hash, sharding, simhash, toxicity
+from cuadra.llm import (byte_bpe, decontamination, filter_audit, language_id, line_dedup, ngram_lm, piecewise_hash, sharding,
+                        simhash, source_divergence, toxicity, vector_search)
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -101,3 +102,14 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     # The pattern also finds a table that is a single file, which a stream can't read by its name.
     counts = filter_audit.failure_counts(spark, f"{root}/documents.parquet*", _table(spark, root, "labels"))
     return filter_audit.filter_orders(counts)
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in vocabulary, and the terms that mark each."""
+    return source_divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def closest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner product for each fiftieth vector."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
