@@ -163,7 +163,7 @@ def warehouse_lower_bound(wh: Warehouse, params: IngestParams, cache: bool = Tru
 def warehouse_next_batch_id(wh: Warehouse) -> int:
     """One more than the largest batch id staged, judged or reserved, history included."""
     _, history_top = wh.history_staging_stats()
-    own = [wh.own(t).select("batch_id").agg(F.max("batch_id")).first()[0] for t in ("ingest_log", "reserved_batches", "searches")]
+    own = [wh.own(t).select("batch_id").agg(F.max("batch_id")).first()[0] for t in ("ingest_log", "ingest_runs", "reserved_batches", "searches")]
     tops = [t for t in (history_top, *own) if t is not None]
     return int(max(tops)) + 1 if tops else 1
 
@@ -210,14 +210,41 @@ def write_judged(wh: Warehouse, recipients: DataFrame, batch_id: int, loaded_at:
     return staged
 
 
-def without_judged_undated(judged: DataFrame, log: DataFrame) -> DataFrame:
-    """``judged`` without the undated lines that an earlier batch has dealt with.
+def without_known_outcomes(judged: DataFrame, log: DataFrame) -> DataFrame:
+    """``judged`` without the lines that an earlier batch has dealt with in the same way.
 
-    Lines without a readable creation time belong to every slice; judging them once keeps
-    them from raising an alert, or entering quarantine, with every batch.
+    A held or quarantined line stays in the slice until a later payment is staged. It
+    raises one alert, or enters quarantine once, but is staged if its payer has gained an
+    account. Lines without a readable creation time belong to every slice and are judged once.
     """
-    known = log.where(F.col("created_at").isNull()).select(F.col("row_id").alias("_r"))
-    return judged.join(known, judged.created_at.isNull() & (judged.row_id == F.col("_r")), "left_anti")
+    undated = judged.created_at.isNull()
+    known = log.select(F.col("row_id").alias("_r"), F.col("disposition").alias("_d"))
+    same = (judged.disposition == F.col("_d")) & judged.disposition.isin("held", "quarantined")
+    return judged.join(known, (judged.row_id == F.col("_r")) & (undated | same), "left_anti")
+
+
+def next_params(wh: Warehouse, loaded_at: dt.datetime, now: dt.datetime, step: dt.timedelta = DEFAULT_STEP,
+                initial_start: dt.datetime = DEFAULT_INITIAL_START) -> IngestParams:
+    """What the next run works with: a new batch, or the one that a failed run has left unfinished.
+
+    An unfinished batch keeps its number, slice and load time, so that completing it
+    replaces what was written and repeats nothing.
+    """
+    finished = wh.own("batch_stats").select("batch_id")
+    row = (wh.own("ingest_runs").join(finished, "batch_id", "left_anti").withColumn("loaded_micros", F.unix_micros("loaded_at"))
+           .orderBy("batch_id").first())
+    if row is None:
+        return IngestParams(warehouse_next_batch_id(wh), loaded_at, now, step, initial_start)
+    started = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=row["loaded_micros"])
+    return IngestParams(row["batch_id"], started, row["now"], dt.timedelta(microseconds=row["step_micros"]), row["initial_start"])
+
+
+def note_start(wh: Warehouse, params: IngestParams) -> None:
+    """Keep the parameters of a batch before its first write."""
+    if not wh.has_partition("ingest_runs", batch_id=params.batch_id):
+        run = (params.loaded_at, params.now, params.step // dt.timedelta(microseconds=1), params.initial_start)
+        wh.write_partition("ingest_runs", wh.spark.createDataFrame(
+            [run], "loaded_at timestamp, now timestamp_ntz, step_micros long, initial_start timestamp_ntz"), batch_id=params.batch_id)
 
 
 def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients: DataFrame,
@@ -232,9 +259,12 @@ def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients:
         return wh.read_partition("staging", batch_id=params.batch_id)
     if not dry_run and wh.has_partition("ingest_log", batch_id=params.batch_id):
         return write_judged(wh, recipients, params.batch_id, params.loaded_at)
-    judged = judged_slice(wh.spark, feed, wh.read("staging"), accounts, params,
-                          lower=warehouse_lower_bound(wh, params, cache=not dry_run))
-    judged = without_judged_undated(judged, wh.own("ingest_log").where(F.col("batch_id") != params.batch_id))
+    if not dry_run:
+        note_start(wh, params)
+    lower = warehouse_lower_bound(wh, params, cache=not dry_run)
+    judged = judged_slice(wh.spark, feed, wh.read("staging"), accounts, params, lower)
+    log = wh.own("ingest_log").where(F.col("batch_id") != params.batch_id)
+    judged = without_known_outcomes(judged, log.where(F.col("created_at").isNull() | (F.col("created_at") >= wall_clock(lower))))
     if dry_run:
         return staged_rows(judged, params.batch_id, params.loaded_at)
     return write_batch(wh, judged, recipients, params.batch_id, params.loaded_at)
@@ -351,6 +381,7 @@ def run_search_ingest(wh: Warehouse, search: Callable[[dt.datetime, dt.datetime]
     warehouse first and everything else reads them there, so each page is fetched once and
     a retry works on the same answers.
     """
+    note_start(wh, params)
     bounds = search_bounds(wh, params)
     if not wh.has_partition("landed_pages", batch_id=params.batch_id):
         wh.write_partition("landed_pages", search(*bounds), batch_id=params.batch_id)

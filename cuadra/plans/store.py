@@ -23,6 +23,7 @@ TABLES = {
     "staging": (schemas.STAGING, ["batch_id"]),
     "quarantine": (schemas.QUARANTINE, ["batch_id"]),
     "ingest_log": (schemas.INGEST_LOG, ["batch_id"]),
+    "ingest_runs": (schemas.INGEST_RUNS, ["batch_id"]),
     "searches": (schemas.SEARCHES, ["batch_id"]),
     "landed_pages": (schemas.LANDED_PAGES, ["batch_id"]),
     "batch_stats": (schemas.BATCH_STATS, ["batch_id"]),

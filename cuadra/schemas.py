@@ -163,6 +163,15 @@ HISTORY_STATS = T.StructType([
 # staging and the alerts need; the raw line is kept only when the row is quarantined.
 LANDED_PAGES = T.StructType([*SEARCH_PAGES.fields, T.StructField("batch_id", T.LongType())])
 
+# The parameters that an ingest run started with, for the run that completes it.
+INGEST_RUNS = T.StructType([
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("now", T.TimestampNTZType()),
+    T.StructField("step_micros", T.LongType()),
+    T.StructField("initial_start", T.TimestampNTZType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 SEARCHES = T.StructType([
     T.StructField("created_from", T.TimestampNTZType()),
     T.StructField("created_to", T.TimestampNTZType()),

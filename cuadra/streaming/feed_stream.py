@@ -11,6 +11,7 @@ so the checkpoint plus partition overwrite gives exactly-once output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -57,7 +58,8 @@ def epoch_ids(spark: SparkSession, wh: Warehouse, checkpoint: str, epoch: int) -
     return int(row["batch_id"]), int(row["run_id"])
 
 
-def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse, ledgers: reconcile_jobs.Ledgers,
+def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse,
+                      open_ledgers: Callable[[], reconcile_jobs.Ledgers],
                       checkpoint: str, force_post: bool = False,
                       stage: bool = True, available_now: bool = True, interval: str = "10 minutes",
                       max_files_per_trigger: int | None = None):
@@ -67,6 +69,9 @@ def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse, ledgers:
     a processing-time trigger every ``interval``. Each micro-batch becomes an ingest batch
     and, with ``force_post``, is followed by a posting run (see :func:`epoch_ids`). With ``stage`` false only the ingest
     log and the alerts are written.
+
+    ``open_ledgers`` reads the ledgers, accounts and recipients. It is called for each
+    micro-batch, since a table that is opened once never shows files that land later.
     """
     reader = spark.readStream.format("parquet").schema(schemas.PAYMENT_FEED)
     if max_files_per_trigger:
@@ -75,6 +80,7 @@ def start_feed_stream(spark: SparkSession, landing: str, wh: Warehouse, ledgers:
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch_id, run_id = epoch_ids(spark, wh, checkpoint, epoch_id)
+        ledgers = open_ledgers()
         lines = _new_lines(wh, batch, batch_id)
         judged = ingest.judge(parse.feed_payments(lines), ledgers.accounts)
         ingest.write_batch(wh, judged, ledgers.recipients, batch_id, dt.datetime.now(dt.timezone.utc), stage=stage)
@@ -105,8 +111,11 @@ def _run_stream(spark: SparkSession, root: str, stage: bool) -> Warehouse:
     src = Sources(spark, root)
     work = fresh_work_dir(spark, "stream")
     wh = Warehouse(spark, f"{work}/warehouse")
-    ledgers = reconcile_jobs.Ledgers(src.primary_ledger, src.secondary_ledger, src.accounts, src.recipients)
-    query = start_feed_stream(spark, f"{root.rstrip('/')}/payment_feed*.parquet", wh, ledgers,
+
+    def open_ledgers() -> reconcile_jobs.Ledgers:
+        return reconcile_jobs.Ledgers(src.primary_ledger, src.secondary_ledger, src.accounts, src.recipients)
+
+    query = start_feed_stream(spark, f"{root.rstrip('/')}/payment_feed*.parquet", wh, open_ledgers,
                               f"{work}/checkpoint", stage=stage)
     query.awaitTermination()
     return wh

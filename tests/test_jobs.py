@@ -1,12 +1,13 @@
 """Ingest, report and posting runs: writes, retries, snapshots and their laws."""
 
+import dataclasses
 import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from cuadra.operators import reconcile
+from cuadra.operators import parse, reconcile
 from cuadra.plans import ingest, reconcile_jobs
 from cuadra.plans.store import Warehouse, path_exists
 from cuadra.sources.tables import Sources, primary_ids
@@ -222,3 +223,43 @@ def test_slice_start_from_statistics_equals_a_staging_scan(env):
     assert ingest.warehouse_lower_bound(wh, nxt) == ingest.lower_bound(wh.read("staging"), exclude_batch=nxt.batch_id)
     # A retry of the first batch ignores its own rows, as the first attempt did.
     assert ingest.warehouse_lower_bound(wh, params) == ingest.lower_bound(src.staging)
+
+
+def test_batches_in_a_row_raise_one_alert_per_held_row(env):
+    src, wh, ledgers, params = env
+    # Nothing later than the held rows is staged, so each slice holds them again.
+    held = ingest.judge(parse.feed_payments(src.payment_feed), src.accounts).where("disposition in ('held', 'quarantined')")
+    feed = src.payment_feed.join(held.select("row_id"), "row_id", "left_semi")
+    empty = Warehouse(wh.spark, wh.root + "-held")
+    for _ in range(3):
+        now = ingest.next_params(empty, params.loaded_at, params.now)
+        ingest.run_ingest(empty, feed, src.accounts, src.recipients, now)
+    assert now.batch_id == 3
+    for table, key, disposition in (("outbox", "ref", "held"), ("quarantine", "row_id", "quarantined")):
+        found = sorted(str(r[0]) for r in empty.own(table).select(key).collect())
+        assert found and found == sorted(str(r[0]) for r in held.where(F.col("disposition") == disposition).select("row_id").collect())
+
+
+@pytest.mark.parametrize("failing", ["ingest_log", "quarantine", "batch_stats"])
+def test_the_next_run_completes_a_failed_one(env, monkeypatch, failing):
+    src, wh, ledgers, params = env
+    feed = src.payment_feed
+    whole, broken = (Warehouse(wh.spark, f"{wh.root}-{name}-{failing}") for name in ("whole", "broken"))
+    ingest.run_ingest(whole, feed, src.accounts, src.recipients, ingest.next_params(whole, params.loaded_at, params.now))
+    write = Warehouse.write_partition
+
+    def fail(self, name, df, **keys):
+        if name == failing:
+            raise OSError("made up for the test")
+        write(self, name, df, **keys)
+
+    monkeypatch.setattr(Warehouse, "write_partition", fail)
+    with pytest.raises(OSError):
+        ingest.run_ingest(broken, feed, src.accounts, src.recipients, ingest.next_params(broken, params.loaded_at, params.now))
+    monkeypatch.undo()
+    later = ingest.next_params(broken, params.loaded_at + dt.timedelta(minutes=10), params.now + dt.timedelta(minutes=10))
+    assert later == dataclasses.replace(params, batch_id=1, loaded_at=later.loaded_at)
+    ingest.run_ingest(broken, feed, src.accounts, src.recipients, later)
+    for table in ("staging", "quarantine", "outbox", "ingest_log"):
+        assert rows_of(broken.own(table)) == rows_of(whole.own(table)), table
+    assert ingest.next_params(broken, params.loaded_at, params.now).batch_id == 2

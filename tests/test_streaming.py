@@ -38,12 +38,12 @@ def test_stream_matches_batch_and_survives_restart(spark, setup):
     wh = Warehouse(spark, str(tmp / "wh"))
     checkpoint = str(tmp / "checkpoint")
     _write(first, f"{landing}/part=1")
-    q = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, checkpoint)
+    q = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, lambda: ledgers, checkpoint)
     q.awaitTermination()
     after_first = wh.read("staging").count()
     assert after_first > 0
     _write(second, f"{landing}/part=2")
-    q = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, checkpoint)
+    q = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, lambda: ledgers, checkpoint)
     q.awaitTermination()
     got = rows_of(feed_stream.streamed_staging(wh))
     assert got == expected
@@ -56,7 +56,7 @@ def test_held_alerts_stream_once_per_row(spark, setup):
     _write(first, f"{landing}/part=1")
     _write(second, f"{landing}/part=2")
     wh = Warehouse(spark, str(tmp / "wh"))
-    q = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, str(tmp / "ck"), stage=False,
+    q = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, lambda: ledgers, str(tmp / "ck"), stage=False,
                                       max_files_per_trigger=1)
     q.awaitTermination()
     alerts = feed_stream.held_alerts(wh, src.recipients)
@@ -74,9 +74,9 @@ def test_stream_with_history_and_force_post(spark, setup, data_dir):
     history_batches = ingest.next_batch_id(src.staging)
     history_runs = reconcile_jobs.next_run_id_of(src.marks, src.postings)
     checkpoint = str(tmp / "ck")
-    feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, checkpoint, force_post=True).awaitTermination()
+    feed_stream.start_feed_stream(spark, f"{landing}/*", wh, lambda: ledgers, checkpoint, force_post=True).awaitTermination()
     _write(second, f"{landing}/part=2")
-    feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, checkpoint, force_post=True).awaitTermination()
+    feed_stream.start_feed_stream(spark, f"{landing}/*", wh, lambda: ledgers, checkpoint, force_post=True).awaitTermination()
     own = wh.read("staging").where(F.col("batch_id") >= history_batches)
     assert own.select("batch_id").distinct().count() == 2
     posted_runs = {r.run_id for r in wh.read("postings").where(F.col("run_id") >= history_runs)
@@ -92,10 +92,44 @@ def test_timed_trigger(spark, setup):
     _write(first, f"{landing}/part=1")
     _write(second, f"{landing}/part=2")
     wh = Warehouse(spark, str(tmp / "wh"))
-    query = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, ledgers, str(tmp / "ck"),
+    query = feed_stream.start_feed_stream(spark, f"{landing}/*", wh, lambda: ledgers, str(tmp / "ck"),
                                           available_now=False, interval="1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     assert rows_of(feed_stream.streamed_staging(wh)) == expected
+
+
+def test_ledgers_and_accounts_are_current_in_every_micro_batch(spark, setup):
+    src, ledgers, first, second, expected, tmp = setup
+    landing, booked, opened = (str(tmp / name) for name in ("landing", "ledger", "accounts"))
+    _write(first, f"{landing}/part=1")
+    _write(second, f"{landing}/part=2")
+    src.primary_ledger.limit(0).write.parquet(booked)
+    src.accounts.write.parquet(opened)
+    payments = parse.feed_payments(src.payment_feed).select("txn_id").distinct()
+    entries = payments.select(F.lit(1).alias("entry_id"), "txn_id", F.lit("x").alias("account_id"), F.lit(1).alias("amount"),
+                              F.lit("2026-07-01").alias("posted_at"), F.lit("sync").alias("origin"))
+    batches = []
+
+    def open_ledgers():
+        batches.append(len(batches))
+        if len(batches) == 2:  # Between the micro-batches every payment is booked, and every payer gets an account.
+            entries.select(*(F.col(f.name).cast(f.dataType) for f in src.primary_ledger.schema)).write.mode("append").parquet(booked)
+            held = wh.read("ingest_log").where("disposition = 'held'").select("payer_id").union(
+                ingest.judge(parse.feed_payments(src.payment_feed), src.accounts).where("disposition = 'held'").select("payer_id"))
+            ids = held.select(F.lit(1).alias("account_no"), F.col("payer_id").alias("account_id"), F.lit("x").alias("holder"),
+                              F.lit("2026-07-01").alias("opened_on"), F.lit("active").alias("status"))
+            ids.select(*(F.col(f.name).cast(f.dataType) for f in src.accounts.schema)).write.mode("append").parquet(opened)
+        return reconcile_jobs.Ledgers(spark.read.schema(src.primary_ledger.schema).parquet(booked), src.secondary_ledger,
+                                      spark.read.schema(src.accounts.schema).parquet(opened), src.recipients)
+
+    wh = Warehouse(spark, str(tmp / "wh"))
+    feed_stream.start_feed_stream(spark, f"{landing}/*", wh, open_ledgers, str(tmp / "ck"), force_post=True,
+                                  max_files_per_trigger=1).awaitTermination()
+    staged = {r.batch_id: r["count"] for r in wh.read("staging").groupBy("batch_id").count().collect()}
+    assert len(batches) == len(staged) == 2
+    assert [r.run_id for r in wh.read("postings").select("run_id").distinct().collect()] == [1]
+    held = wh.read("ingest_log").where("disposition = 'held' and payer_id is not null")
+    assert {r.batch_id for r in held.select("batch_id").distinct().collect()} <= {min(staged)}
