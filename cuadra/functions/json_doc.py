@@ -40,8 +40,9 @@ PAYMENT_PATHS = [
 # Strict settings for the text JSON reader: no single quotes, no NaN or Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A private-use character that marks a number written as a string.
-MARK = "\ue000"
+# A private-use character that marks a number written as a string, and one that begins the
+# stand-ins for either of them in documents that hold them.
+MARK, ESCAPE = "\ue000", "\ue001"
 # The strings and other text before the next number, and that number. Possessive groups
 # keep the matcher from recursing, however long the document is.
 _NEXT_NUMBER = r'(?s)\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9eE]*+)'
@@ -75,14 +76,21 @@ def parse_status(raw: Column, doc: Column) -> Column:
 
 
 def mark_numbers(raw: Column) -> Column:
-    """Valid JSON text with its numbers as marked strings (unchanged if it has the mark)."""
-    has_mark = raw.rlike(MARK + r"|\\u[eE]000")
-    return F.when(has_mark, raw).otherwise(F.regexp_replace(raw, _NEXT_NUMBER, f'$1"{MARK}$2"'))
+    """Valid JSON text with its numbers as marked strings."""
+    clear = raw
+    for character in (MARK, ESCAPE):
+        # An even number of backslashes before it stands for backslashes, not for the character.
+        clear = F.regexp_replace(clear, rf"(?<!\\)((?:\\\\)*+)\\u[eE]{ord(character) & 0xFFF:03x}", f"$1{character}")
+    clear = F.replace(F.replace(clear, F.lit(ESCAPE), F.lit(ESCAPE + "b")), F.lit(MARK), F.lit(ESCAPE + "a"))
+    has_mark = raw.rlike(rf"[{MARK}{ESCAPE}]|\\u[eE]00[01]")
+    return F.regexp_replace(F.when(has_mark, clear).otherwise(raw), _NEXT_NUMBER, f'$1"{MARK}$2"')
 
 
 def unmark_numbers(text: Column) -> Column:
     """``text``, taken from a marked document, with the numbers as they were written."""
-    return F.regexp_replace(text, f'"?{MARK}(-?[0-9][-+.0-9eE]*)"?', "$1")
+    plain = F.regexp_replace(text, f'"?{MARK}(-?[0-9][-+.0-9eE]*)"?', "$1")
+    restored = F.replace(F.replace(plain, F.lit(ESCAPE + "a"), F.lit(MARK)), F.lit(ESCAPE + "b"), F.lit(ESCAPE))
+    return F.when(text.contains(ESCAPE), restored).otherwise(plain)
 
 
 def leaf(doc: Column, path: str) -> Column:
@@ -120,15 +128,15 @@ def leaf_text(value: Column) -> Column:
 
 
 def has_long_numbers(raw: Column) -> Column:
-    """Whether a document may hold a number of over 38 digits, which a variant rounds."""
-    return raw.rlike("[0-9.]{39}")
+    """Whether a document may hold a number that a variant rounds: over 38 digits, or over 15 and an exponent."""
+    return raw.rlike("[0-9.]{39}|[0-9.]{16}[eE]")
 
 
 def exact_text(raw: Column, has_long: Column, value: Column, path: str) -> Column:
-    """Like :func:`leaf_text`, but plain numbers of any length keep all their digits."""
+    """Like :func:`leaf_text`, but numbers that a variant rounds are given as written."""
     written = unmark_numbers(F.get_json_object(mark_numbers(raw), path))
     rounded = has_long & (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(rounded & written.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), written).otherwise(leaf_text(value))
+    return F.when(rounded & written.rlike(r"^-?([0-9]+(\.[0-9]+)?|[0-9.]{16,}[eE][-+]?[0-9]+)$"), written).otherwise(leaf_text(value))
 
 
 def leaf_json(value: Column) -> Column:

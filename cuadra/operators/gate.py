@@ -24,7 +24,10 @@ def transfer_account_gate(df: DataFrame, accounts: DataFrame) -> DataFrame:
     execution splits.
     """
     ids = account_ids(accounts).select(F.col("id").alias("_acc"))
-    joined = df.join(ids, F.col("needs_account") & (F.col("payer_id") == F.col("_acc")), "left")
+    # No account has such an id; rows that need none, often those of a single payer, are dealt out evenly.
+    spread = F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string"))
+    keyed = df.withColumn("_payer", F.coalesce(F.when(F.col("needs_account"), F.col("payer_id")), spread))
+    joined = keyed.join(ids, F.col("_payer") == F.col("_acc"), "left").drop("_payer")
     return (joined.withColumn("gate", F.when(F.col("needs_account") & F.col("_acc").isNull(), F.lit("held"))
                               .otherwise(F.lit("pass")))
             .drop("_acc"))

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cuadra.functions.text import tax_id_by_pattern
+from cuadra.session import checkpoint_root
 
+#: Pending payment ids, of some 11 characters each, that are sent to every part of a ledger.
+BROADCAST_IDS = 500_000
 STAGING_KEY = ["batch_id", "row_id"]
 PROJECTION = ["batch_id", "row_id", "txn_id", "tax_id", "amount", "created_at"]
 
@@ -33,12 +36,24 @@ def staging_with_flags(staging: DataFrame, marks: DataFrame) -> DataFrame:
                     F.coalesce("reported", F.lit(False)).alias("reported"), "last_run_id"))
 
 
+def asked_ids(ids: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct ``ids.id`` that ``rows`` ask for as ``txn_id``.
+
+    Few payments are pending at a time, while ledgers keep growing. The pending ids are
+    counted first; up to ``BROADCAST_IDS`` of them go to the ledger, which then isn't moved.
+    """
+    checkpoint_root(rows.sparkSession)
+    asked = rows.select(F.col("txn_id").alias("id")).where("id is not null").distinct().checkpoint()
+    few = asked.count() <= BROADCAST_IDS
+    return ids.select("id").join(F.broadcast(asked) if few else asked, "id", "left_semi").distinct()
+
+
 def _flag(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """Add boolean ``name``: the row's txn_id is among ``ids.id``.
 
     The ids are reduced to distinct values first, so the left join cannot duplicate rows.
     """
-    distinct_ids = ids.select(F.col("id").alias("_id")).distinct().withColumn(name, F.lit(True))
+    distinct_ids = asked_ids(ids, rows).select(F.col("id").alias("_id")).withColumn(name, F.lit(True))
     return (rows.join(distinct_ids, rows.txn_id == F.col("_id"), "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))).drop("_id"))
 
@@ -51,8 +66,8 @@ def ledger_match_flags(pending: DataFrame, primary: DataFrame, secondary: DataFr
 
 def unmatched_payments(pending: DataFrame, primary: DataFrame, secondary: DataFrame) -> DataFrame:
     """Pending rows whose txn_id is in neither ledger; repeated txn_ids all survive."""
-    return (pending.join(primary, pending.txn_id == primary.id, "left_anti")
-            .join(secondary, pending.txn_id == secondary.id, "left_anti"))
+    booked = asked_ids(primary.select("id").union(secondary.select("id")), pending)
+    return pending.join(booked, pending.txn_id == booked.id, "left_anti")
 
 
 def reportable_payments(pending: DataFrame) -> DataFrame:
