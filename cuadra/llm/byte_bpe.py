@@ -216,7 +216,15 @@ class Tokenizer:
             for batch in ids:
                 yield pd.Series([None if packed is None else bpe.decode(packed) for packed in batch], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @pandas_udf("ids binary, decoded binary")
+        def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            bpe = shared.value
+            for batch in texts:
+                for group in _by_size(batch):
+                    ids = [None if text is None else x for text, x in zip(group, bpe.encode([text or "" for text in group]))]
+                    yield pd.DataFrame({"ids": ids, "decoded": [None if x is None else bpe.decode(x) for x in ids]}, dtype=object)
+
+        self._encode, self._decode, self._both = encode, decode, both
 
     def encode(self, text: Column) -> Column:
         """Ids of a text as little-endian unsigned 32-bit integers; NULL for NULL.
@@ -228,3 +236,7 @@ class Tokenizer:
     def decode(self, ids: Column) -> Column:
         """UTF-8 bytes of packed ids; NULL for NULL."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of a text and the bytes ``decoded`` from them, in one pass."""
+        return self._both(text)

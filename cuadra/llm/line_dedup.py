@@ -208,7 +208,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                 out.append((text, 0, False))
         return pd.DataFrame(out, columns=["text", "lines_removed", "emptied"])
 
+    # Spark would run a deterministic function again for each condition on its result.
+    remove = remove.asNondeterministic()
     names = [c for c in docs.columns if c not in ("lines_removed", "emptied")]
-    joined = _with_copies_marked(docs.select(*names, key.alias("_key"))).join(gone.withColumnsRenamed({"doc_key": "_key", "lines": "_gone"}), "_key", "left")
-    done = joined.withColumn("_done", remove("text", "_gone", "_copy"))
-    return done.select(*(F.col("_done.text").alias(c) if c == "text" else c for c in names), "_done.lines_removed", "_done.emptied")
+    rows = docs.select(F.struct(*names).alias("document"), key.alias("_key"))
+    joined = _with_copies_marked(rows).join(gone.withColumnsRenamed({"doc_key": "_key", "lines": "_gone"}), "_key", "left")
+    done = joined.select("document", remove("document.text", "_gone", "_copy").alias("_done"))
+    return done.select(*(F.col("_done.text") if c == "text" else F.col("document").getField(c).alias(c) for c in names),
+                       "_done.lines_removed", "_done.emptied")
