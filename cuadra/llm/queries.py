@@ -27,11 +27,9 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     Shows that a corpus can be stored as ids alone. A NULL text counts as empty.
     """
     bpe = byte_bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
-    ids = _table(spark, root, "documents").select(
-        "doc_id", bpe.encode(F.coalesce("text", F.lit(""))).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    done = _table(spark, root, "documents").select("doc_id", bpe.round_trip(F.coalesce("text", F.lit(""))).alias("t"))
+    return done.select("doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +82,7 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out from learning."""
     docs = _table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5, 0))
-    labels = _table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null").where(~_held_out(5, 0))
-    score = toxicity.scorer(spark, toxicity.learn(docs.join(labels, "doc_id")))
+    score = toxicity.scorer(spark, toxicity.learn(docs, _table(spark, root, "labels").where(~_held_out(5, 0))))
     scored = docs.select("doc_id", "held_out", score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -14,9 +14,11 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -26,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cuadra.llm.tables import stored
+
 #: Labelled texts, in expectation, that a lexicon is learned from.
 LEARNED_TEXTS = 20_000
 #: Lengths of the beginnings of words that can be terms.
@@ -89,8 +93,10 @@ class Lexicon:
         hits, excused = [], []
         for end, (length, weight) in self.automaton.iter(folded):
             (hits if weight else excused).append((end - length + 1, end, weight))
-        if excused:
-            hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b, _ in excused)]
+        if excused:  # These are in the order of their ends; so the earliest start of all that end later decides.
+            ends = [end for _, end, _ in excused]
+            starts = [*accumulate((start for start, _, _ in reversed(excused)), min)][::-1] + [len(folded)]
+            hits = [h for h in hits if starts[bisect_left(ends, h[1])] > h[0]]
         return sum(weight for _, _, weight in hits) / math.sqrt(1 + len(folded) / 1000)
 
     def score(self, text: str | None) -> float:
@@ -136,16 +142,19 @@ def _calibrated(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def learn(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
-    """A lexicon from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1; others are left out).
+def learn(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+    """A lexicon from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1; others are left out).
 
-    Uses a sample of about ``LEARNED_TEXTS`` rows, drawn by a hash of ``doc_id``. Without
-    texts of both labels the lexicon is empty and all scores are low.
+    Uses a sample of about ``LEARNED_TEXTS`` labels, drawn by a hash of ``doc_id``, so that
+    only their texts are read again. Without texts of both labels the lexicon is empty and
+    all scores are low.
     """
-    labelled = labelled.select("doc_id", "text", "toxic").where("text is not null and toxic in (0, 1)")
+    labels = labels.select("doc_id", "toxic").where("toxic in (0, 1)")
     scale = 1 << 40
-    share = min(scale, scale * LEARNED_TEXTS // max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < share)
+    share = min(scale, scale * LEARNED_TEXTS // max(labels.count(), 1))
+    # An id that has very many labels can't make the sample larger than this.
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < share).limit(2 * LEARNED_TEXTS)
+    sample = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id"), "labelled_texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bad, good = Counter(), Counter()
