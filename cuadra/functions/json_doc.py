@@ -132,9 +132,13 @@ def has_long_numbers(raw: Column) -> Column:
     return raw.rlike("[0-9.]{39}|[0-9.]{16}[eE]")
 
 
-def exact_text(raw: Column, has_long: Column, value: Column, path: str) -> Column:
-    """Like :func:`leaf_text`, but numbers that a variant rounds are given as written."""
-    written = unmark_numbers(F.get_json_object(mark_numbers(raw), path))
+def exact_text(marked: Column, has_long: Column, value: Column, path: str) -> Column:
+    """Like :func:`leaf_text`, but numbers that a variant rounds are given as written.
+
+    ``marked`` is the document from :func:`mark_numbers`, where such a number is a string
+    of the mark and its digits.
+    """
+    written = F.substring(F.get_json_object(marked, path), 2, 2**31 - 1)
     rounded = has_long & (F.schema_of_variant(value) == "DOUBLE")
     return F.when(rounded & written.rlike(r"^-?([0-9]+(\.[0-9]+)?|[0-9.]{16,}[eE][-+]?[0-9]+)$"), written).otherwise(leaf_text(value))
 
@@ -144,14 +148,15 @@ def leaf_json(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
-def metadata_text(raw: Column, value: Column, kind: Column) -> Column:
+def metadata_text(marked: Column, value: Column, kind: Column) -> Column:
     """The metadata as the text later rules match against.
 
     A JSON string loses all its leading and trailing double quotes and has single quotes
     turned into double quotes (legacy near-JSON). An object or array is rendered as
     compact JSON in document order, numbers as written; absent or null metadata stays NULL.
+    ``marked`` is the document from :func:`mark_numbers`.
     """
     content = F.try_variant_get(value, "$", "string")
     stripped = F.regexp_replace(content, r'^"+|"+$', "")
     return (F.when(kind == "string", F.replace(stripped, F.lit("'"), F.lit('"')))
-            .when(kind.isNotNull(), unmark_numbers(F.get_json_object(mark_numbers(raw), "$.metadata"))))
+            .when(kind.isNotNull(), unmark_numbers(F.get_json_object(marked, "$.metadata"))))

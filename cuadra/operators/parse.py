@@ -97,11 +97,14 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
         F.schema_of_variant(F.col(f"_{col}")).alias(name) for name, col in kinds.items()])
     with_leaves = with_leaves.select(*[c for c in with_leaves.columns if c not in kinds], *[
         json_doc.kind_of_schema(F.col(name)).alias(name) for name in kinds])
+    # One marked copy of the document serves all paths, where any path needs it.
+    marked = F.when(F.col("_long") | (F.col("_kind_meta") != "string"), json_doc.mark_numbers(F.col("raw")))
+    with_leaves = evaluate_once(with_leaves, with_leaves.columns, {"_marked": marked})
 
     def lf(col):
         return F.col(f"_{col}")
 
-    text = {col: json_doc.exact_text(F.col("raw"), F.col("_long"), lf(col), path) for _, path, col in json_doc.PAYMENT_PATHS}
+    text = {col: json_doc.exact_text(F.col("_marked"), F.col("_long"), lf(col), path) for _, path, col in json_doc.PAYMENT_PATHS}
     keep = [c for c in docs.columns if c not in ("doc", "parse_status")]
     return evaluate_once(with_leaves, keep, {
         "parse_status": F.col("parse_status"),
@@ -113,7 +116,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
         "amount_is_absent": lf("amount_text").isNull(),
         "created_text": F.when(F.col("_kind_created") == "string", cut_offset(text["date_created"])),
         "description": text["description"],
-        "metadata": json_doc.metadata_text(F.col("raw"), lf("metadata_value"), F.col("_kind_meta")),
+        "metadata": json_doc.metadata_text(F.col("_marked"), lf("metadata_value"), F.col("_kind_meta")),
         "operation_type": text["operation_type"],
         "status": text["status"],
         "status_detail": text["status_detail"],
@@ -142,12 +145,14 @@ def flatten_payments(feed: DataFrame) -> DataFrame:
 def json_path_text(feed: DataFrame) -> DataFrame:
     """One row per parsed line and payment path, telling absent, null and value apart."""
     docs = with_documents(lines(feed)).where(F.col("parse_status") == "ok")
+    docs = docs.withColumn("_long", json_doc.has_long_numbers(F.col("raw")))
+    docs = evaluate_once(docs, docs.columns, {"_marked": F.when(F.col("_long"), json_doc.mark_numbers(F.col("raw")))})
     entries = []
     for name, path, _ in json_doc.PAYMENT_PATHS:
         v = json_doc.leaf(F.col("doc"), path)
         kind = json_doc.leaf_kind(v)
         value = (F.when(kind.isin("object", "array"), json_doc.leaf_json(v))
-                 .otherwise(json_doc.exact_text(F.col("raw"), json_doc.has_long_numbers(F.col("raw")), v, path)))
+                 .otherwise(json_doc.exact_text(F.col("_marked"), F.col("_long"), v, path)))
         entries.append(F.struct(F.lit(name).alias("path"), json_doc.leaf_state(v).alias("state"),
                                 kind.alias("kind"), value.alias("value")))
     return (docs.select("row_id", F.explode(F.array(*entries)).alias("e"))
