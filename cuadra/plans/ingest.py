@@ -17,11 +17,12 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cuadra.functions.times import local_timestamp, wall_clock
 from cuadra.operators import classify, gate, parse
 from cuadra.operators.messages import unknown_account_alerts
+from cuadra.plans.landing import land_feed, payments_created
 from cuadra.plans.store import Warehouse
 
 STAGING_COLUMNS = ["batch_id", "row_id", "txn_id", "payer_id", "amount", "created_at", "description", "metadata",
@@ -126,18 +127,11 @@ class IngestParams:
     initial_start: dt.datetime = DEFAULT_INITIAL_START
 
 
-def judged_slice(spark: SparkSession, feed: DataFrame, staging: DataFrame, accounts: DataFrame,
-                 params: IngestParams, lower: dt.datetime | None = None) -> DataFrame:
-    """The feed rows this batch considers, judged.
-
-    ``lower`` is the slice start when the caller knows it (see :func:`warehouse_lower_bound`);
-    otherwise it is computed from ``staging``.
-    """
-    if lower is None:
-        lower = lower_bound(staging, params.step, params.initial_start, exclude_batch=params.batch_id)
+def judged_slice(payments: DataFrame, staging: DataFrame, accounts: DataFrame, params: IngestParams,
+                 lower: dt.datetime) -> DataFrame:
+    """The flattened feed rows that this batch considers, from ``lower`` on, judged."""
     prior = staging.where(F.col("batch_id") != params.batch_id)
-    payments = incremental_slice(parse.feed_payments(feed), prior, lower, params.now, params.step)
-    return judge(payments, accounts)
+    return judge(incremental_slice(payments, prior, lower, params.now, params.step), accounts)
 
 
 def warehouse_lower_bound(wh: Warehouse, params: IngestParams, cache: bool = True) -> dt.datetime:
@@ -251,9 +245,33 @@ def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients:
                params: IngestParams, dry_run: bool = False) -> DataFrame:
     """Ingest one batch of the feed's new rows and return its staged rows.
 
-    A dry run writes nothing and returns the rows it would stage. A batch is judged once:
-    a retry of a finished batch returns it as stored, and one of a batch that stopped
-    after judging only completes its writes, whatever other batches have staged since.
+    Parses all of ``feed``; see :func:`run_landed_ingest` for a feed that keeps growing. A
+    dry run writes nothing and returns the rows it would stage.
+    """
+    return _run_batch(wh, lambda lower: parse.feed_payments(feed), accounts, recipients, params, dry_run)
+
+
+def run_landed_ingest(wh: Warehouse, landing: str, accounts: DataFrame, recipients: DataFrame,
+                      params: IngestParams) -> DataFrame:
+    """Like :func:`run_ingest`, for a folder or glob of feed files, each of which is parsed once.
+
+    Reads the files that have landed since the last batch, and of what landed before only
+    the creation days of the slice.
+    """
+    def payments(lower: dt.datetime) -> DataFrame:
+        land_feed(wh, landing)
+        return payments_created(wh, lower, params.now)
+
+    return _run_batch(wh, payments, accounts, recipients, params)
+
+
+def _run_batch(wh: Warehouse, payments: Callable[[dt.datetime], DataFrame], accounts: DataFrame, recipients: DataFrame,
+               params: IngestParams, dry_run: bool = False) -> DataFrame:
+    """Judge and write one batch; ``payments`` gives the flattened lines for a slice start.
+
+    A batch is judged once: a retry of a finished batch returns it as stored, and one of a
+    batch that stopped after judging only completes its writes, whatever other batches have
+    staged since.
     """
     if not dry_run and wh.has_partition("batch_stats", batch_id=params.batch_id):
         return wh.read_partition("staging", batch_id=params.batch_id)
@@ -262,7 +280,7 @@ def run_ingest(wh: Warehouse, feed: DataFrame, accounts: DataFrame, recipients:
     if not dry_run:
         note_start(wh, params)
     lower = warehouse_lower_bound(wh, params, cache=not dry_run)
-    judged = judged_slice(wh.spark, feed, wh.read("staging"), accounts, params, lower)
+    judged = judged_slice(payments(lower), wh.read("staging"), accounts, params, lower)
     log = wh.own("ingest_log").where(F.col("batch_id") != params.batch_id)
     judged = without_known_outcomes(judged, log.where(F.col("created_at").isNull() | (F.col("created_at") >= wall_clock(lower))))
     if dry_run:

@@ -185,18 +185,20 @@ def shared_snapshot_run(wh: Warehouse, ledgers: Ledgers, run_id: int) -> DataFra
                     "outcome"))
 
 
-def ingest_then_force_post(wh: Warehouse, feed: DataFrame, ledgers: Ledgers, params, run_id: int,
+def ingest_then_force_post(wh: Warehouse, feed: DataFrame | str, ledgers: Ledgers, params, run_id: int,
                            force_post: bool = False) -> DataFrame:
     """The scheduled run: ingest one batch, then optionally force-post.
 
+    ``feed`` is the landing folder or glob of the feed files, or a table of feed lines.
     With ``force_post`` the posting runs over every pending row, those just staged
     included, and persists its postings and marks. Returns the rows staged by this run
     with their outcome: NULL without posting, 'matched' when a ledger holds the id, else
     the posting outcome.
     """
-    from cuadra.plans.ingest import run_ingest
+    from cuadra.plans.ingest import run_ingest, run_landed_ingest
 
-    staged = run_ingest(wh, feed, ledgers.accounts, ledgers.recipients, params).select("batch_id", "row_id", "txn_id")
+    ingest = run_landed_ingest if isinstance(feed, str) else run_ingest
+    staged = ingest(wh, feed, ledgers.accounts, ledgers.recipients, params).select("batch_id", "row_id", "txn_id")
     return with_outcomes(wh, staged, ledgers, run_id, force_post)
 
 

@@ -8,6 +8,9 @@ never touches other runs' rows.
 History that already exists elsewhere (for instance staging rows imported from an older
 system) is attached as a read-only *base* table: reads return the base rows plus the rows
 the warehouse has written itself.
+
+Frequent runs leave many small partitions. :mod:`cuadra.plans.compaction` stores finished
+runs together in packs, which whole-table reads then use instead of the runs' own folders.
 """
 
 from __future__ import annotations
@@ -37,7 +40,13 @@ TABLES = {
     "completed_runs": (schemas.RUN_COVERAGE, ["run_id"]),
     "outcomes": (schemas.OUTCOMES, ["run_id"]),
     "outbox": (schemas.OUTBOX, ["kind", "run_id"]),
+    "landed_payments": (schemas.LANDED_PAYMENTS, ["landing", "created_day"]),
+    "packed_runs": (schemas.PACKED_RUNS, ["table", "pack"]),
+    "replaced_runs": (schemas.REPLACED_RUNS, ["table", "run"]),
 }
+PACK = T.StructField("pack", T.LongType())
+# Tables whose finished runs may be packed.
+PACKABLE = ("staging", "ingest_log", "landed_payments", "marks", "postings")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -68,6 +77,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def among(column: str, ids: set[int]) -> F.Column:
+    """True where ``column`` is one of ``ids``, as few ranges of neighbouring numbers."""
+    ranges: list[list[int]] = []
+    for i in sorted(ids):
+        if ranges and ranges[-1][1] == i - 1:
+            ranges[-1][1] = i
+        else:
+            ranges.append([i, i])
+    return reduce(lambda a, b: a | b, [F.col(column).between(lo, hi) for lo, hi in ranges], F.lit(False))
+
+
 class Warehouse:
     """A folder of run-partitioned tables, optionally layered over read-only history."""
 
@@ -81,9 +101,28 @@ class Warehouse:
 
     def own(self, name: str) -> DataFrame:
         """Only the rows this warehouse wrote itself (no base history)."""
+        schema, parts = TABLES[name]
+        packed = self.packed_runs(name)
+        if not packed:
+            return self.run_folders(name)
+        packs = (read_table(self.spark, self.path(f"packs/{name}"), T.StructType([*schema.fields, PACK]))
+                 .where(F.col("pack").isin(sorted(set(packed.values())))).where(among(parts[0], set(packed))))
+        loose = self.run_folders(name).where(~among(parts[0], set(packed)))
+        return loose.unionByName(packs.select(*schema.fieldNames()))
+
+    def run_folders(self, name: str) -> DataFrame:
+        """The rows in the runs' own folders, packed or not."""
         schema, _ = TABLES[name]
         return read_table(self.spark, self.path(name), schema).select(*schema.fieldNames())
 
+    def packed_runs(self, name: str) -> dict[int, int]:
+        """The runs of ``name`` that are read from a pack, with its number: one entry per run."""
+        if name not in PACKABLE or not path_exists(self.spark, self.path("packed_runs")):
+            return {}
+        replaced = self.own("replaced_runs").where(F.col("table") == name).select("run")
+        rows = self.own("packed_runs").where(F.col("table") == name).join(replaced, "run", "left_anti").collect()
+        return {r["run"]: r["pack"] for r in rows}
+
     def history_staging_stats(self, cache: bool = True) -> tuple:
         """(newest creation time, largest batch id) of the base staging history.
 
@@ -116,8 +155,9 @@ class Warehouse:
         return self.path(name) + "".join(f"/{p}={keys[p]}" for p in parts)
 
     def has_partition(self, name: str, **keys) -> bool:
-        """True when the partition was written completely (its success marker exists)."""
-        return path_exists(self.spark, self.partition_path(name, **keys) + "/_SUCCESS")
+        """True when the partition was written completely (its success marker exists, or a pack holds it)."""
+        return (path_exists(self.spark, self.partition_path(name, **keys) + "/_SUCCESS")
+                or keys[TABLES[name][1][0]] in self.packed_runs(name))
 
     def write_partition(self, name: str, df: DataFrame, **keys) -> None:
         """Replace one partition of ``name`` with ``df``.
@@ -129,9 +169,14 @@ class Warehouse:
         data_cols = [c for c in schema.fieldNames() if c not in parts]
         out = df.select(*[F.col(c).cast(schema[c].dataType) for c in data_cols])
         out.write.mode("overwrite").parquet(self.partition_path(name, **keys))
+        if keys[parts[0]] in self.packed_runs(name):
+            self.write_partition("replaced_runs", self.spark.range(1).select(F.current_timestamp().alias("replaced_at")),
+                                 table=name, run=keys[parts[0]])
 
     def read_partition(self, name: str, **keys) -> DataFrame:
         schema, parts = TABLES[name]
+        if not path_exists(self.spark, self.partition_path(name, **keys)) and keys[parts[0]] in self.packed_runs(name):
+            return self.own(name).where(F.col(parts[0]) == keys[parts[0]])
         data_schema = T.StructType([f for f in schema.fields if f.name not in parts])
         df = self.spark.read.schema(data_schema).parquet(self.partition_path(name, **keys))
         return df.select(*[F.lit(keys[c]).cast(schema[c].dataType).alias(c) if c in parts

@@ -17,7 +17,7 @@ from cuadra.functions.html import staged_html_row
 from cuadra.functions.text import contains_any, tax_id_by_pattern as tax_pattern, tax_id_by_position as tax_position
 from cuadra.functions.times import report_date_text as date_text, search_bound_text as bound_text
 from cuadra.operators import classify, follow_up, gate, messages, monitoring, parse, posting, reconcile
-from cuadra.plans import ingest, reconcile_jobs
+from cuadra.plans import ingest, landing, reconcile_jobs
 from cuadra.plans.store import Warehouse
 from cuadra.session import fresh_work_dir
 from cuadra.sources import pages, tables
@@ -44,6 +44,16 @@ def _ingest_params(src: tables.Sources) -> ingest.IngestParams:
                                now=dt.datetime.now())
 
 
+def _landed_slice(spark, root):
+    """The feed rows of the next ingest slice, with its parameters and start."""
+    src = _sources(spark, root)
+    wh = _warehouse(spark, root, "landing")
+    p = _ingest_params(src)
+    lower = ingest.lower_bound(src.staging, p.step, p.initial_start)
+    landing.land_feed(wh, src.landing)
+    return landing.payments_created(wh, lower, p.now), p, lower
+
+
 def _primary(src):
     return tables.primary_ids(src.primary_ledger, src.postings)
 
@@ -217,19 +227,15 @@ def staging_append(spark, root):
 
 def stamp_batch(spark, root):
     """The batch number given to every row of the next ingest slice."""
-    src = _sources(spark, root)
-    p = _ingest_params(src)
-    lower = ingest.lower_bound(src.staging, p.step, p.initial_start)
-    kept = ingest.incremental_slice(parse.feed_payments(src.payment_feed), src.staging, lower, p.now, p.step)
+    payments, p, lower = _landed_slice(spark, root)
+    kept = ingest.incremental_slice(payments, _sources(spark, root).staging, lower, p.now, p.step)
     return kept.select("row_id", F.lit(p.batch_id).cast("long").alias("batch_id")).distinct()
 
 
 def incremental_slice(spark, root):
     """Feed rows created after the newest staged payment, up to now."""
-    src = _sources(spark, root)
-    p = _ingest_params(src)
-    lower = ingest.lower_bound(src.staging, p.step, p.initial_start)
-    kept = ingest.incremental_slice(parse.feed_payments(src.payment_feed), src.staging, lower, p.now, p.step)
+    payments, p, lower = _landed_slice(spark, root)
+    kept = ingest.incremental_slice(payments, _sources(spark, root).staging, lower, p.now, p.step)
     return ingest.slice_rows(kept)
 
 
@@ -241,15 +247,15 @@ def latest_staged_time(spark, root):
 def ingest_disposition(spark, root):
     """What the next ingest batch does with each feed row of its slice, and why."""
     src = _sources(spark, root)
-    return ingest.disposition_rows(ingest.judged_slice(spark, src.payment_feed, src.staging, src.accounts,
-                                                       _ingest_params(src)))
+    payments, params, lower = _landed_slice(spark, root)
+    return ingest.disposition_rows(ingest.judged_slice(payments, src.staging, src.accounts, params, lower))
 
 
 def ingest_payments(spark, root):
     """Run one ingest batch over the new feed rows and return the staged rows."""
     src = _sources(spark, root)
     wh = _warehouse(spark, root, "ingest")
-    return ingest.run_ingest(wh, src.payment_feed, src.accounts, src.recipients, _ingest_params(src))
+    return ingest.run_landed_ingest(wh, src.landing, src.accounts, src.recipients, _ingest_params(src))
 
 
 def unknown_account_alerts(spark, root):
@@ -448,7 +454,7 @@ def ingest_then_force_post(spark, root, force_post: bool = False):
     the posting switch is on (it is off by default)."""
     src = _sources(spark, root)
     wh = _warehouse(spark, root, "scheduled")
-    return reconcile_jobs.ingest_then_force_post(wh, src.payment_feed, _ledgers(src), _ingest_params(src),
+    return reconcile_jobs.ingest_then_force_post(wh, src.landing, _ledgers(src), _ingest_params(src),
                                                  reconcile_jobs.next_run_id(wh), force_post)
 
 

@@ -146,6 +146,19 @@ RUN_COVERAGE = T.StructType([
     T.StructField("run_id", T.LongType()),
 ])
 
+# Which runs of a table are also stored together in a pack, and which of those were written
+# again later, so that their own folder counts.
+PACKED_RUNS = T.StructType([
+    T.StructField("run", T.LongType()),
+    T.StructField("table", T.StringType()),
+    T.StructField("pack", T.LongType()),
+])
+REPLACED_RUNS = T.StructType([
+    T.StructField("replaced_at", T.TimestampType()),
+    T.StructField("table", T.StringType()),
+    T.StructField("run", T.LongType()),
+])
+
 # Newest creation time of the rows one ingest batch staged (NULL when it staged none); the
 # same figures, with the largest batch id, summarise read-only imported history once.
 BATCH_STATS = T.StructType([
@@ -159,6 +172,31 @@ HISTORY_STATS = T.StructType([
     T.StructField("scope", T.StringType()),
 ])
 
+# Feed lines as parsed when their file landed, by landing and day of creation.
+LANDED_PAYMENTS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("raw", T.StringType()),
+    T.StructField("parse_status", T.StringType()),
+    T.StructField("txn_id", T.StringType()),
+    T.StructField("payer_id", T.StringType()),
+    T.StructField("payer_id_is_json_null", T.BooleanType()),
+    T.StructField("amount_text", T.StringType()),
+    T.StructField("amount_is_absent", T.BooleanType()),
+    T.StructField("created_text", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("metadata", T.StringType()),
+    T.StructField("operation_type", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("status_detail", T.StringType()),
+    T.StructField("external_reference", T.StringType()),
+    T.StructField("external_reference_is_string", T.BooleanType()),
+    T.StructField("sub_unit", T.StringType()),
+    T.StructField("has_id", T.BooleanType()),
+    T.StructField("landing", T.LongType()),
+    T.StructField("created_day", T.DateType()),
+])
+
 # One row per feed row an ingest batch judged, with its disposition and the typed values
 # staging and the alerts need; the raw line is kept only when the row is quarantined.
 LANDED_PAGES = T.StructType([*SEARCH_PAGES.fields, T.StructField("batch_id", T.LongType())])

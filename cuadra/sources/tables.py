@@ -70,6 +70,11 @@ class Sources:
         """Customer accounts opened since the feed was ingested."""
         return self.table("later_accounts")
 
+    @property
+    def landing(self) -> str:
+        """Where the files of the payment feed land, as a glob."""
+        return f"{self.root.rstrip('/')}/payment_feed*.parquet"
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
