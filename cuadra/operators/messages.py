@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cuadra.functions.html import DIGEST_HEADER_ROW, html_row
+from cuadra.operators.reconcile import newest_first
 
 ALERT_RECIPIENT_ID = 1
 DIGEST_RECIPIENT_NAME = "digest"
+# How many rows, or joined pieces of rows, one task joins into a longer piece of a digest.
+PIECE = 1000
 
 
 def attach_recipients(recipients: DataFrame, alert_id: int = ALERT_RECIPIENT_ID,
@@ -47,28 +50,31 @@ def unknown_account_alerts(held: DataFrame, recipients: DataFrame, run_id: int,
         "subject", "body", "run_id")
 
 
-def _ordered_concat(df: DataFrame, keys: list[str], order: str, n_col: str) -> DataFrame:
-    """Concatenate ``html`` per ``keys``, newest ``order`` first, summing ``n_col``."""
-    return (df.groupBy(*keys)
-            .agg(F.sum(n_col).alias(n_col),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(order, "html")), asc=False),
+def _ordered_concat(pieces: DataFrame) -> DataFrame:
+    """Join up to ``PIECE`` neighbouring pieces of a day, in the order of ``place``."""
+    return (pieces.groupBy("day", F.floor(F.col("place") / PIECE).alias("place"))
+            .agg(F.sum("n_rows").alias("n_rows"),
+                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(pieces.place, "html"))),
                                           lambda x: x["html"]), "").alias("html")))
 
 
 def digest_rows(report: DataFrame) -> DataFrame:
     """One HTML part per creation day: the day's rows, newest first.
 
-    Built in three levels (minute, hour, day), so each collect holds one minute's rows
-    and the upper levels only join at most 60 and 24 ordered pieces.
+    Rows are numbered by a distributed sort and joined by a thousand, then a thousand of
+    those pieces, and so on. No array grows with the number of rows stamped with one time.
     """
-    rows = report.select(
-        F.to_date("created_at").alias("day"), F.hour("created_at").alias("hour"),
-        F.minute("created_at").alias("minute"),
-        F.struct("created_at", "batch_id", "row_id").alias("order"), F.lit(1).cast("long").alias("n_rows"),
+    ordered = newest_first(report)
+    place = F.col("pos") - 1
+    pieces = ordered.select(
+        F.to_date("created_at").alias("day"), place.alias("place"), F.lit(1).cast("long").alias("n_rows"),
         html_row(F.col("txn_id"), F.col("tax_id"), F.col("amount"), F.col("created_at")).alias("html"))
-    minutes = _ordered_concat(rows, ["day", "hour", "minute"], "order", "n_rows")
-    hours = _ordered_concat(minutes, ["day", "hour"], "minute", "n_rows")
-    return _ordered_concat(hours, ["day"], "hour", "n_rows")
+    last = ordered.agg(F.max(place)).first()[0] or 0
+    pieces = _ordered_concat(pieces)
+    while last >= PIECE:
+        last //= PIECE
+        pieces = _ordered_concat(pieces)
+    return pieces.select("day", "n_rows", "html")
 
 
 def unmatched_digest(digest: DataFrame, recipients: DataFrame, run_id: int, **kw) -> DataFrame:
