@@ -41,6 +41,7 @@ TABLES = {
     "outcomes": (schemas.OUTCOMES, ["run_id"]),
     "outbox": (schemas.OUTBOX, ["kind", "run_id"]),
     "landed_payments": (schemas.LANDED_PAYMENTS, ["landing", "created_day"]),
+    "imported_runs": (schemas.IMPORTED_RUNS, ["table"]),
     "packed_runs": (schemas.PACKED_RUNS, ["table", "pack"]),
     "replaced_runs": (schemas.REPLACED_RUNS, ["table", "run"]),
 }
@@ -143,8 +144,9 @@ class Warehouse:
         return (row["max_created_at"], row["max_batch_id"]) if row else (None, None)
 
     def read(self, name: str) -> DataFrame:
+        """The rows this warehouse wrote and, where there is one, the base history."""
         schema, _ = TABLES[name]
-        own = read_table(self.spark, self.path(name), schema).select(*schema.fieldNames())
+        own = self.own(name)
         if name not in self.base:
             return own
         base = self.spark.read.schema(schema).parquet(self.base[name]).select(*schema.fieldNames())

@@ -17,7 +17,7 @@ from cuadra.functions.html import staged_html_row
 from cuadra.functions.text import contains_any, tax_id_by_pattern as tax_pattern, tax_id_by_position as tax_position
 from cuadra.functions.times import report_date_text as date_text, search_bound_text as bound_text
 from cuadra.operators import classify, follow_up, gate, messages, monitoring, parse, posting, reconcile
-from cuadra.plans import ingest, landing, reconcile_jobs
+from cuadra.plans import compaction, ingest, landing, reconcile_jobs
 from cuadra.plans.store import Warehouse
 from cuadra.session import fresh_work_dir
 from cuadra.sources import pages, tables
@@ -489,6 +489,15 @@ def search_ingest_run(spark, root, force_post: bool = True):
                        "outcome")
 
 
+def compact_run_tables(spark, root):
+    """Merge the small files of finished runs and return staging as read afterwards."""
+    src = _sources(spark, root)
+    wh = Warehouse(spark, fresh_work_dir(spark, "compact"))
+    compaction.import_runs(wh, src.staging, src.marks, src.postings)
+    compaction.compact(wh)
+    return wh.read("staging")
+
+
 # Follow-up -------------------------------------------------------------------------------
 
 def recover_missed_payments(spark, root):

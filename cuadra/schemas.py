@@ -146,6 +146,9 @@ RUN_COVERAGE = T.StructType([
     T.StructField("run_id", T.LongType()),
 ])
 
+# The runs of a table that were taken over, finished, from another system.
+IMPORTED_RUNS = T.StructType([T.StructField("run", T.LongType()), T.StructField("table", T.StringType())])
+
 # Which runs of a table are also stored together in a pack, and which of those were written
 # again later, so that their own folder counts.
 PACKED_RUNS = T.StructType([
