@@ -93,3 +93,33 @@ def test_staging_quarantine_keeps_the_line(spark, root):
         if verdict["disposition"] == "quarantined" and model.parse(raw)[0] == "ok":
             expected[row_id] = (raw, verdict["reason"])
     assert got == expected
+
+
+def test_staging_append_writes_the_accepted_lines(spark, data_dir):
+    from cuadra import queries
+
+    root = f"{data_dir}/sf0.001"
+    accounts = _accounts(root)
+    verdicts = {i: model.judge(raw, accounts) for i, raw in _feed_lines(root).items()}
+    next_batch = max(pq.read_table(f"{root}/staging.parquet", columns=["batch_id"]).column(0).to_pylist()) + 1
+    got = {r.row_id: r for r in queries.staging_append(spark, root).collect()}
+    assert set(got) == {i for i, v in verdicts.items() if v["disposition"] == "staged"}
+    for row_id, r in got.items():
+        assert r.batch_id == next_batch
+        for col in ["payer_id", "amount", "created_at", "metadata", "operation_type", "description"]:
+            assert r[col] == verdicts[row_id][col], (row_id, col)
+
+
+def test_stamp_batch_numbers_the_lines_after_the_newest_staged_payment(spark, data_dir):
+    from cuadra import queries
+
+    root = f"{data_dir}/sf0.001"
+    staged = pq.read_table(f"{root}/staging.parquet", columns=["batch_id", "created_at"]).to_pylist()
+    newest, next_batch = max(r["created_at"] for r in staged), max(r["batch_id"] for r in staged) + 1
+    expected = set()
+    for row_id, raw in _feed_lines(root).items():
+        status, doc = model.parse(raw)
+        created = model.local_ts(model.flatten(doc)["created_text"]) if status == "ok" else None
+        if created is None or created > newest:
+            expected.add((row_id, next_batch))
+    assert sorted(tuple(r) for r in queries.stamp_batch(spark, root).collect()) == sorted(expected)
