@@ -72,7 +72,7 @@ class _Block:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[_Block]:
-    """Blocks of a partition; the same rows in the same order give the same blocks."""
+    """Blocks of a partition, numbered from its own number on."""
     hashes, number = _WordHashes(), None
     doc_ids, texts, learned, size = [], [], [], 0
 
@@ -172,6 +172,8 @@ def _destinations(codes: np.ndarray, shards: np.ndarray, parts: np.ndarray, bits
     return to[order], order
 
 
+#: A block with the shards of its words; ``target`` is the block's number.
+_PACKED = "target long, a binary, b binary, c binary, learned binary, words binary, shards binary, parts binary"
 _QUESTION = "shard long, block long, words binary, runs binary, followers binary, pair_counts binary"
 _ANSWER = ("target long, shard long, kind string, a binary, b binary, c binary, "
            "n1 long, n2 long, n3 long, n4 long, tokens long, distinct long")
@@ -303,25 +305,53 @@ def _frequent_words(docs: DataFrame, bits: int) -> _Spread:
     return _Spread(bits, words[order], parts[order])
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, np.ndarray, np.ndarray]]:
+    """The blocks of the stored table, each with the shards of its words and over how many those are spread."""
+    for batch in batches:
+        for row in range(len(batch)):
+            number, sizes, tokens, learned, words, shards, parts = (
+                batch[c][row].as_py() for c in ("target", "b", "c", "learned", "words", "shards", "parts"))
+            yield (_Block(number, [], _counts(sizes), np.frombuffer(learned, bool), _hashes(words), _counts(tokens)),
+                   _counts(shards), _counts(parts))
+
+
+def _stored_blocks(docs: DataFrame, bits: int) -> DataFrame:
+    """All texts as numbered blocks, written once.
+
+    The steps of the model refer to a block by its number. Were the blocks made anew for each
+    step, a number could stand for other texts after the input had been split differently, as
+    happens when executors come or go.
+    """
+    spread, limit = _frequent_words(docs, bits), BLOCK_TOKENS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, limit):
+            yield pa.record_batch({
+                "target": [block.number], "a": [np.array(block.doc_ids, "<i8").tobytes()], "b": [_packed(block.sizes)],
+                "c": [_packed(block.tokens)], "learned": [block.learned.tobytes()], "words": [block.words.tobytes()],
+                "shards": [_packed(_shards(block.words, bits))], "parts": [_packed(spread.parts_of(block.words))]})
+
+    return stored(docs.mapInArrow(pack, _PACKED), "blocks")
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id``, ``text``, ``learned``).
 
     The model learns from the rows where ``learned`` is true. Tokens are a text's words in
     ASCII lower case and one end. ``base_score`` is that of smoothed word frequencies alone;
-    ``n_known`` counts the tokens seen in learning. A NULL text is an empty one. ``docs`` is
-    read three times and must give the same rows in the same order each time, as files do.
+    ``n_known`` counts the tokens seen in learning. A NULL text is an empty one.
     """
     docs = docs.select("doc_id", "text", "learned", F.spark_partition_id().cast("long").alias("part"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits, limit = max(0, (size // SHARD_BYTES).bit_length()), BLOCK_TOKENS
+    bits = max(0, (size // SHARD_BYTES).bit_length())
     checkpoint_root(docs.sparkSession)
-    spread = _frequent_words(docs, bits)
+    blocks = _stored_blocks(docs, bits)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, limit):
+        for block, shards, parts in _unpacked(batches):
             codes, at = _pairs(block)
             pair_counts = np.bincount(at, np.repeat(block.learned, block.sizes), len(codes))
-            to, order = _destinations(codes, _shards(block.words, bits), spread.parts_of(block.words), bits)
+            to, order = _destinations(codes, shards, parts, bits)
             context, follower = np.divmod(codes[order], len(block.words))
             pair_counts = pair_counts[order]
             for shard, a, b in _ranges(to):
@@ -331,26 +361,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     "followers": [_short(block.words[follower[a:b]])], "pair_counts": [_packed(pair_counts[a:b])]})
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, limit):
+        for block, shards, _ in _unpacked(batches):
             counts = np.bincount(block.tokens, np.repeat(block.learned, block.sizes), len(block.words))
-            for shard, a, b in _ranges(_shards(block.words, bits)):
+            for shard, a, b in _ranges(shards):
                 yield pa.record_batch({"target": [shard], "shard": [block.number], "kind": ["ask"], "a": [block.words[a:b].tobytes()],
                                        "b": [_packed(counts[a:b])]})
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, limit):
-            yield pa.record_batch({"target": [block.number], "a": [np.array(block.doc_ids, "<i8").tobytes()], "b": [_packed(block.sizes)],
-                                   "c": [_packed(block.tokens)], "learned": [block.learned.tobytes()],
-                                   "shards": [_packed(_shards(block.words, bits))], "parts": [_packed(spread.parts_of(block.words))]})
-
-    counted = stored(docs.mapInArrow(ask, _QUESTION).groupBy("shard").applyInPandas(_add_up(bits), _ANSWER), "pairs")
+    counted = stored(blocks.mapInArrow(ask, _QUESTION).groupBy("shard").applyInPandas(_add_up(bits), _ANSWER), "pairs")
     words = (counted.where("kind in ('before', 'after')").select("target", "shard", "kind", "a", "b")
-             .union(docs.mapInArrow(ask_words, "target long, shard long, kind string, a binary, b binary")))
+             .union(blocks.mapInArrow(ask_words, "target long, shard long, kind string, a binary, b binary")))
     single = stored(words.groupBy("target").applyInPandas(_single_words, _ANSWER), "words")
     sums = [t.where("kind = 'totals'").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n1", "n2", "n3", "n4", "tokens", "distinct")))
             .first().asDict() for t in (counted, single)]
-    blocks = docs.mapInArrow(texts, "target long, a binary, b binary, c binary, learned binary, shards binary, parts binary").select(
-        "*", F.lit(-1).cast("long").alias("shard"), F.lit("texts").alias("kind"))
+    parts = blocks.drop("words").withColumns({"shard": F.lit(-1).cast("long"), "kind": F.lit("texts")})
     for answers, kind in ((counted, "pairs"), (single, "words")):
-        blocks = blocks.unionByName(answers.where(F.col("kind") == kind).select("target", "shard", "kind", "a", "b", "c"), allowMissingColumns=True)
-    return blocks.groupBy("target").applyInPandas(_scorer(*sums, bits), RESULT)
+        parts = parts.unionByName(answers.where(F.col("kind") == kind).select("target", "shard", "kind", "a", "b", "c"), allowMissingColumns=True)
+    return parts.groupBy("target").applyInPandas(_scorer(*sums, bits), RESULT)

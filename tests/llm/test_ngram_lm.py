@@ -65,6 +65,31 @@ def test_against_plain_counts(spark, monkeypatch, block, shard):
     assert np.allclose([g[4:] for g in got], [w[4:] for w in want])
 
 
+def test_input_split_anew_between_steps(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ngram_lm, "BLOCK_TOKENS", 60)
+    monkeypatch.setattr(ngram_lm, "SHARD_BYTES", 500)
+    rng = random.Random(2)
+    rows = [(i, " ".join(f"w{rng.randint(0, 40)}" for _ in range(rng.randint(0, 20))), i % 5 != 1) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string, learned boolean").repartition(12).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    sizes, setting = iter(range(1, 100)), "spark.sql.files.maxPartitionBytes"
+    before, write = spark.conf.get(setting), ngram_lm.stored
+
+    def write_and_split_anew(df, label):
+        table = write(df, label)
+        spark.conf.set(setting, str(next(sizes) * 3000))
+        return table
+
+    monkeypatch.setattr(ngram_lm, "stored", write_and_split_anew)
+    try:
+        got = sorted((r.doc_id, r.n_tokens, r.n_known, r.score) for r in ngram_lm.score_texts(docs).collect())
+    finally:
+        spark.conf.set(setting, before)
+    want = sorted((r[0], x[0], x[1], x[4]) for r, x in zip(rows, plain(rows)))
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert np.allclose([g[3] for g in got], [w[3] for w in want])
+
+
 def test_followers_of_a_frequent_word_are_spread(spark):
     rows = [(i, " ".join(f"the w{i}x{j}" for j in range(50)), True) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean").withColumn("part", F.lit(0).cast("long"))
