@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+# The tax id after '"cuit_rp":' as written, dashes included.
+WRITTEN_TAX_ID_PATTERN = r'(?U)"cuit_rp":\s*"*([0-9-]+)'
+
 
 def _newest_staged(staging: DataFrame) -> DataFrame:
     """``txn_id``, ``newest`` (its latest created staging row) and ``last_loaded`` of each staged payment."""
@@ -28,6 +31,48 @@ def revoked_payments(parsed: DataFrame, staging: DataFrame, booked_ids: DataFram
         F.col("_booked").isNotNull().alias("booked"))
 
 
+def unbacked_entries(parsed: DataFrame, staging: DataFrame, primary_ledger: DataFrame, secondary_ledger: DataFrame) -> DataFrame:
+    """Ledger entries for payments that nobody knows, or that the provider doesn't show as approved.
+
+    ``parsed`` holds the flattened feed lines; a payment's latest line with a status counts,
+    unless the payment was staged after it was fetched. Entries whose id is no plain number
+    belong to other origins and are passed over.
+    """
+    line = F.struct("fetched_at", "row_id", "status")
+    fetched = parsed.where(F.col("txn_id").isNotNull() & F.col("status").isNotNull()).select(
+        "txn_id", line.alias("line"), F.lit(None).cast("timestamp").alias("loaded_at"))
+    known = (fetched.unionByName(staging.select("txn_id", "loaded_at"), allowMissingColumns=True)
+             .groupBy("txn_id").agg(F.max("line").alias("line"), F.max("loaded_at").alias("last_loaded")))
+    refused = (F.lower("line.status") != "approved") & (F.col("last_loaded").isNull() | (F.col("line.fetched_at") > F.col("last_loaded")))
+    known = known.select("txn_id", F.col("line.status").alias("status"), F.coalesce(refused, F.lit(False)).alias("_refused"))
+    amount = F.col("amount").cast("decimal(19,4)").alias("amount")
+    entries = (primary_ledger.select(F.lit("primary").alias("ledger"), "entry_id", "txn_id", amount)
+               .unionByName(secondary_ledger.select(F.lit("secondary").alias("ledger"), F.col("clinic_payment_id").alias("entry_id"),
+                                                    F.col("payment_ref").cast("string").alias("txn_id"), amount)))
+    numbered = entries.where((F.col("txn_id") != "") & ~F.col("txn_id").rlike("[^0-9]"))
+    reason = F.when(F.col("_refused").isNull(), F.lit("unknown")).when(F.col("_refused"), F.lit("not_approved"))
+    return (numbered.join(known, "txn_id", "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("ledger", "entry_id", "txn_id", "amount", "reason", "status"))
+
+
+def propose_accounts(gated: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts that held transfers (``gate`` is 'held') may belong to.
+
+    An account is proposed if its id has the digits of the payer id, however that is
+    written, or of the tax id in ``provider_metadata``, the metadata as the provider sent it.
+    """
+    def digits(c):
+        return F.nullif(F.regexp_replace(c, "[^0-9]", ""), F.lit(""))
+
+    payer, holder = digits(F.col("payer_id")), digits(F.regexp_extract("provider_metadata", WRITTEN_TAX_ID_PATTERN, 1))
+    # An account has one number, so two different ones never lead to the same account.
+    clues = F.array(F.struct(payer.alias("_digits"), F.lit("payer_id").alias("evidence")),
+                    F.struct(F.when(~holder.eqNullSafe(payer), holder).alias("_digits"), F.lit("metadata").alias("evidence")))
+    held = gated.where(F.col("gate") == "held").select("row_id", "txn_id", "payer_id", F.inline(clues)).where("_digits is not null")
+    ids = accounts.select("account_no", "account_id", digits(F.col("account_id")).alias("_digits")).where("_digits is not null")
+    return held.join(ids, "_digits").select("row_id", "txn_id", "payer_id", "account_no", "account_id", "evidence")
+
+
 def booked_amount_check(staging: DataFrame, primary_ledger: DataFrame, postings: DataFrame,
                         secondary_ledger: DataFrame) -> DataFrame:
     """Staged payments whose total over both ledgers is not the amount paid.

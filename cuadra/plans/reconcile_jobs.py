@@ -71,8 +71,13 @@ def next_run_id_of(marks: DataFrame, postings: DataFrame) -> int:
 
 
 def next_run_id(wh: Warehouse) -> int:
-    """The next free run id of a warehouse, its history included."""
-    return next_run_id_of(wh.read("marks"), wh.read("postings"))
+    """The next free run id of a warehouse, its history included.
+
+    Completed runs count even if they marked and posted nothing: with the same id, the next
+    run would take over their empty snapshot.
+    """
+    return next_run_id_of(wh.read("marks").select("run_id").unionByName(wh.read("completed_runs").select("run_id")),
+                          wh.read("postings"))
 
 
 def ledger_ids(wh: Warehouse, ledgers: Ledgers, run_id: int) -> tuple[DataFrame, DataFrame]:
@@ -117,7 +122,14 @@ def write_messages(wh: Warehouse, digest: DataFrame, run_id: int) -> None:
 def write_marks(wh: Warehouse, snapshot: DataFrame, flagged: DataFrame, run_id: int) -> None:
     """Write the run's marks, then record the run as completed with its coverage."""
     wh.write_partition("marks", mark_rows(snapshot, flagged, run_id), run_id=run_id)
-    wh.write_partition("completed_runs", wh.read_partition("snapshot_coverage", run_id=run_id), run_id=run_id)
+    complete_run(wh, wh.read_partition("snapshot_coverage", run_id=run_id), run_id)
+
+
+def complete_run(wh: Warehouse, coverage: DataFrame | None, run_id: int) -> None:
+    """Record a run as completed: one row for itself, with no batch, and one for each batch that it covered."""
+    own = wh.spark.range(1).select(F.lit(None).cast("long").alias("covered_batch_id"))
+    wh.write_partition("completed_runs", own if coverage is None else own.unionByName(coverage.select("covered_batch_id")),
+                       run_id=run_id)
 
 
 def mark_rows(snapshot: DataFrame, flagged: DataFrame, run_id: int) -> DataFrame:
@@ -166,6 +178,27 @@ def force_post_unmatched(wh: Warehouse, ledgers: Ledgers, run_id: int, write_run
                            "created_at", "outcome")
 
 
+def post_reported_payments(wh: Warehouse, ledgers: Ledgers, run_id: int) -> DataFrame:
+    """Post what earlier runs reported as unmatched and no ledger has booked since.
+
+    Snapshots leave out every row that a run has marked, so without this run nobody would
+    look at a reported payment again. The rows stay marked as they are; those refused for
+    lack of an account are judged again by the next such run. Returns every row ever
+    reported with its outcome, 'booked' where a ledger holds the payment by now. A retry
+    reads the outcomes of the first attempt, whatever the ledgers hold by then.
+    """
+    if not wh.has_partition("outcomes", run_id=run_id):
+        reported = wh.read("marks").where("reported").select(*reconcile.STAGING_KEY)
+        rows = wh.read("staging").join(reported, reconcile.STAGING_KEY, "left_semi")
+        judged = posting_outcomes(rows, *ledger_ids(wh, ledgers, run_id), ledgers.accounts)
+        outcomes = rows.join(judged.select(*reconcile.STAGING_KEY, "outcome"), reconcile.STAGING_KEY, "left")
+        wh.write_partition("outcomes", outcomes.withColumn("outcome", F.coalesce("outcome", F.lit("booked"))), run_id=run_id)
+    outcomes = wh.read_partition("outcomes", run_id=run_id).drop("run_id")
+    wh.write_partition("postings", posting.posting_requests(outcomes, run_id), run_id=run_id)
+    complete_run(wh, None, run_id)
+    return outcomes
+
+
 def shared_snapshot_run(wh: Warehouse, ledgers: Ledgers, run_id: int) -> DataFrame:
     """Report and force-post over one snapshot, so neither job hides rows from the other.
 
@@ -251,3 +284,20 @@ SELECT p.batch_id, p.row_id, p.txn_id,
        EXISTS (SELECT 1 FROM report r WHERE r.batch_id = p.batch_id AND r.row_id = p.row_id) AS in_report,
        o.outcome
 FROM pending p LEFT JOIN outcomes o ON o.batch_id = p.batch_id AND o.row_id = p.row_id""")
+
+POST_REPORTED_PAYMENTS_SQL = """
+WITH ids AS (
+    SELECT txn_id AS id FROM primary_ledger UNION SELECT txn_id FROM later_ledger UNION SELECT txn_id FROM postings
+    UNION SELECT CAST(payment_ref AS VARCHAR) FROM secondary_ledger),
+holders AS (SELECT account_id FROM accounts UNION SELECT account_id FROM later_accounts),
+judged AS (
+    SELECT s.*, EXISTS (SELECT 1 FROM ids WHERE id = s.txn_id) AS booked,
+           EXISTS (SELECT 1 FROM holders h WHERE h.account_id = s.payer_id) AS has_account
+    FROM staging s
+    WHERE EXISTS (SELECT 1 FROM marks m WHERE m.batch_id = s.batch_id AND m.row_id = s.row_id AND m.reported))
+SELECT batch_id, row_id, txn_id, payer_id, amount, created_at,
+       CASE WHEN booked THEN 'booked' WHEN NOT has_account THEN 'no_account'
+            WHEN row_number() OVER (PARTITION BY txn_id, booked, has_account
+                                    ORDER BY created_at DESC, batch_id DESC, row_id DESC) = 1 THEN 'post'
+            ELSE 'already_posted' END AS outcome
+FROM judged"""

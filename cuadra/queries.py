@@ -470,6 +470,11 @@ def payment_search_scan(spark, root):
     return pages.payment_search_scan(_sources(spark, root).search_pages).drop("page_id")
 
 
+def search_completeness(spark, root):
+    """What each landed search found, against the total the provider reported."""
+    return pages.search_completeness(_sources(spark, root).search_pages)
+
+
 def ingest_from_pages(spark, root):
     """Ingest every item the page walks return, as one batch, and return the staged items."""
     src = _sources(spark, root)
@@ -533,6 +538,29 @@ def alert_follow_up(spark, root):
     return follow_up.alert_follow_up(_gated(src), src.later_accounts, src.staging)
 
 
+def post_reported_payments(spark, root):
+    """Force-post the payments reported by earlier runs that no ledger has booked since."""
+    src = _sources(spark, root)
+    wh = _warehouse(spark, root, "reported")
+    ledgers = dataclasses.replace(_ledgers(src), primary_ledger=src.primary_ledger.unionByName(src.later_ledger),
+                                  accounts=src.accounts.unionByName(src.later_accounts))
+    return reconcile_jobs.post_reported_payments(wh, ledgers, reconcile_jobs.next_run_id(wh))
+
+
+def unbacked_entries(spark, root):
+    """Ledger entries for payments that nobody knows or that aren't approved."""
+    src = _sources(spark, root)
+    return follow_up.unbacked_entries(parse.parsed_payments(src.payment_feed), src.staging, src.primary_ledger, src.secondary_ledger)
+
+
+def propose_accounts(spark, root):
+    """Customer accounts that held transfers may belong to."""
+    src = _sources(spark, root)
+    payments = parse.parsed_payments(src.payment_feed).withColumn("provider_metadata", F.col("metadata"))
+    checked = classify.transfers_to_verify(classify.recover_payer_id(classify.eligible_payments(payments)))
+    return follow_up.propose_accounts(gate.transfer_account_gate(checked, src.accounts), src.accounts)
+
+
 # Backlog monitoring ------------------------------------------------------------------------
 
 def unmatched_aging(spark, root):

@@ -44,6 +44,7 @@ CASES = [
     (q.reconciliation_report, reconcile_jobs.RECONCILIATION_REPORT_SQL),
     (q.booked_amount_check, follow_up.BOOKED_AMOUNT_CHECK_SQL),
     (q.posting_reconciliation, follow_up.POSTING_RECONCILIATION_SQL),
+    (q.post_reported_payments, reconcile_jobs.POST_REPORTED_PAYMENTS_SQL),
     (q.shared_snapshot_run, reconcile_jobs.SHARED_SNAPSHOT_RUN_SQL),
 ]
 
