@@ -41,6 +41,7 @@ TABLES = {
     "outcomes": (schemas.OUTCOMES, ["run_id"]),
     "outbox": (schemas.OUTBOX, ["kind", "run_id"]),
     "landed_payments": (schemas.LANDED_PAYMENTS, ["landing", "created_day"]),
+    "payment_history": (schemas.PAYMENT_HISTORY, ["landing"]),
     "imported_runs": (schemas.IMPORTED_RUNS, ["table"]),
     "packed_runs": (schemas.PACKED_RUNS, ["table", "pack"]),
     "replaced_runs": (schemas.REPLACED_RUNS, ["table", "run"]),

@@ -17,7 +17,7 @@ from cuadra.functions.html import staged_html_row
 from cuadra.functions.text import contains_any, tax_id_by_pattern as tax_pattern, tax_id_by_position as tax_position
 from cuadra.functions.times import report_date_text as date_text, search_bound_text as bound_text
 from cuadra.operators import classify, follow_up, gate, messages, monitoring, parse, posting, reconcile
-from cuadra.plans import compaction, ingest, landing, reconcile_jobs
+from cuadra.plans import compaction, history, ingest, landing, reconcile_jobs
 from cuadra.plans.store import Warehouse
 from cuadra.session import fresh_work_dir
 from cuadra.sources import pages, tables
@@ -547,6 +547,11 @@ def post_reported_payments(spark, root):
     return reconcile_jobs.post_reported_payments(wh, ledgers, reconcile_jobs.next_run_id(wh))
 
 
+def payment_history(spark, root):
+    """The periods in which each payment's status and amount stayed the same."""
+    return history.update_payment_history(_warehouse(spark, root, "history"), _sources(spark, root).landing)
+
+
 def unbacked_entries(spark, root):
     """Ledger entries for payments that nobody knows or that aren't approved."""
     src = _sources(spark, root)

@@ -250,3 +250,15 @@ SOURCE_TABLES = {
     "later_ledger": PRIMARY_LEDGER,
     "later_accounts": ACCOUNTS,
 }
+
+# What the provider showed of a payment, from when to when; one version for each landing.
+PAYMENT_HISTORY = T.StructType([
+    T.StructField("txn_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("status_detail", T.StringType()),
+    T.StructField("amount", T.DecimalType(10, 2)),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("last_seen", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+    T.StructField("landing", T.LongType()),
+])
