@@ -1,4 +1,4 @@
-"""Runs that find nothing to do must not keep later runs from seeing new payments."""
+"""What later runs see after runs that found nothing to do, or refused a payment."""
 
 import datetime as dt
 
@@ -34,3 +34,20 @@ def test_payment_staged_after_an_idle_run(spark, tmp_path):
         rows = jobs.force_post_unmatched(wh, books, jobs.next_run_id(wh)).collect()
         outcomes.append([(r.txn_id, r.outcome) for r in rows])
     assert outcomes == [[("70000000001", "post")], [], [("70000000002", "post")]]
+
+
+def test_reported_payment_whose_payer_gains_an_account(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write_partition("staging", staged(spark, 1, "70000000001"), batch_id=1)
+    assert [r.outcome for r in jobs.force_post_unmatched(wh, ledgers(spark), jobs.next_run_id(wh)).collect()] == ["no_account"]
+
+    def outcomes(run_id, *account_ids):
+        return [r.outcome for r in jobs.post_reported_payments(wh, ledgers(spark, *account_ids), run_id).collect()]
+
+    assert outcomes(jobs.next_run_id(wh)) == ["no_account"]
+    run_id = jobs.next_run_id(wh)
+    for _ in range(2):
+        assert outcomes(run_id, "20111111112") == ["post"]
+        assert [(r.txn_id, r.run_id) for r in wh.read("postings").collect()] == [("70000000001", run_id)]
+    assert jobs.next_run_id(wh) == run_id + 1
+    assert outcomes(run_id + 1, "20111111112") == ["booked"] and wh.read("postings").count() == 1
