@@ -12,8 +12,10 @@ found with pieces of the texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,13 +25,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cuadra.llm.tables import stored
+
 FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
 CLUSTERS = 4
-#: Texts per language, in expectation, that the clusters are made from.
-CLUSTERED_TEXTS = 500
+#: Clusters are final when another pass brings texts closer to their centroids by less than this share.
+GAIN = 0.01
 #: Texts whose vectors are held at once.
 TOGETHER = 128
+#: Vectors are summed in whole multiples of 1 / UNIT, so that no order of the texts changes a sum.
+UNIT = 1 << 16
+#: Steps that cosines are counted in to find thresholds.
+STEPS = 10_000
 #: Thresholds reject this share of texts in other languages, but keep it of the learned ones.
 CONFIDENCE = 0.99
 #: Characters of the pieces that thresholds are found with, besides whole texts.
@@ -51,13 +59,24 @@ def trigram_counts(text: str) -> np.ndarray:
     return np.bincount(trigrams * np.uint32(2654435761) >> np.uint32(32 - FEATURE_BITS), minlength=FEATURES)
 
 
+def _chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    while some := list(islice(rows, TOGETHER)):
+        yield some
+
+
 def _counts(texts: list[str]) -> np.ndarray:
     return np.stack([trigram_counts(text) for text in texts]).astype(np.float32)
 
 
-def _levels(counts: np.ndarray) -> np.ndarray:
+def _levels(trigrams: np.ndarray) -> np.ndarray:
     """Length classes of texts, each up to four times as long as the one before."""
-    return np.minimum(np.log2(np.maximum(counts.sum(axis=1), 1)) // 2, LEVELS).astype(np.int64)
+    return np.minimum(np.log2(np.maximum(trigrams, 1)) // 2, LEVELS).astype(np.int64)
+
+
+def _weights(used: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """What a text's normalised vector holds at the features that it has."""
+    weights = np.log1p(counts) * idf[used]
+    return weights / max(math.sqrt(weights @ weights), 1e-9)
 
 
 def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -67,20 +86,6 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    """Centroids of spherical k-means, started from texts that are far from each other."""
-    chosen = [0]
-    while len(chosen) < min(CLUSTERS, len(vectors)):
-        chosen.append(int((vectors @ vectors[chosen].T).max(axis=1).argmin()))
-    centroids = vectors[chosen]
-    for _ in range(10):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == c].sum(axis=0) for c in range(len(centroids))])
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centroids)
-    return centroids
-
-
 @dataclass
 class LanguageModel:
     """Centroids of all learned languages; its size depends on their number alone."""
@@ -97,14 +102,106 @@ class LanguageModel:
         for start in range(0, len(known), TOGETHER):
             rows = known[start:start + TOGETHER]
             counts = _counts([texts[i] for i in rows])
-            least = self.thresholds[_levels(counts)].tolist()
+            least = self.thresholds[_levels(counts.sum(axis=1))].tolist()
             cosines = _vectors(counts, self.idf) @ self.centroids.T
             for i, best, cosine, enough in zip(rows, cosines.argmax(axis=1), cosines.max(axis=1).tolist(), least):
                 out[i] = self.langs[best], min(max(cosine, 0.0), 1.0), cosine < enough
         return out
 
 
-def _thresholds(sample: DataFrame, langs: list[str], centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def _features(labelled: DataFrame) -> DataFrame:
+    """Each text's features and their counts, written once for all passes over them.
+
+    ``draw`` is a number between 0 and 1 that depends on the text alone.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, counts = [], []
+            for text in batch["text"]:
+                found = trigram_counts(text.as_py())
+                used = np.flatnonzero(found)
+                features.append(used.astype("<u2").tobytes())
+                counts.append(found[used].astype("<u4").tobytes())
+            yield pa.record_batch({"lang": batch["lang"], "draw": batch["draw"], "features": pa.array(features, pa.binary()),
+                                   "counts": pa.array(counts, pa.binary())})
+
+    draw = (F.pmod(F.xxhash64("text"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    rows = labelled.select("text", "lang", draw.alias("draw"))
+    return stored(rows.mapInArrow(count, "lang string, draw double, features binary, counts binary"), "trigrams")
+
+
+def _assigned(features: DataFrame, names: list[str], owners: np.ndarray, centroids: np.ndarray,
+              idf: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray], float]:
+    """One pass of spherical k-means over all texts, each compared with its own language's centroids.
+
+    Returns the sum of each centroid's texts, a next centroid for each language, and how far
+    all texts are from their centroids. The next centroid is a text drawn with a chance in
+    proportion to that distance; the draw depends on the texts alone.
+    """
+    parts = {lang: np.flatnonzero(owners == i) for i, lang in enumerate(names)}
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = {lang: np.ascontiguousarray(centroids[those].T) for lang, those in parts.items()}
+        sums, far, drawn = {}, {}, {}
+        for batch in batches:
+            for lang, draw, used, counts in zip(*(batch[c].to_pylist() for c in ("lang", "draw", "features", "counts"))):
+                used = np.frombuffer(used, "<u2")
+                weights = _weights(used, np.frombuffer(counts, "<u4"), idf)
+                near = weights @ own[lang][used]
+                nearest = int(near.argmax())
+                c, apart = int(parts[lang][nearest]), 1 - float(near[nearest]) if len(used) else 0.0
+                if c not in sums:
+                    sums[c], far[c] = np.zeros(FEATURES), 0.0
+                sums[c][used] += np.rint(weights * UNIT)
+                far[c] += apart
+                if apart > 1e-3 and (chance := math.log(draw) / apart) > drawn.get(lang, (-math.inf,))[0]:
+                    drawn[lang] = chance, used, weights
+        found = [(c, far[c], total) for c, total in sums.items()]
+        for lang, (chance, used, weights) in drawn.items():
+            vector = np.zeros(FEATURES)
+            vector[used] = weights
+            found.append((len(owners) + names.index(lang), chance, vector))
+        for c, value, vector in found:
+            yield pa.record_batch({"part": pa.array([c], pa.int32()), "value": [value], "vector": [vector.tobytes()]})
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((value, np.frombuffer(vector.as_py())) for batch in batches for value, vector in zip(batch["value"].to_pylist(), batch["vector"]))
+        value, vector = next(rows)
+        for v, w in rows:
+            if key[0].as_py() < len(owners):
+                value, vector = value + v, vector + w
+            elif v > value:
+                value, vector = v, w
+        yield pa.record_batch({"part": pa.array([key[0].as_py()], pa.int32()), "value": [value], "vector": [vector.tobytes()]})
+
+    layout = "part int, value double, vector binary"
+    found = features.mapInArrow(assign, layout).groupBy("part").applyInArrow(merge, layout).collect()
+    sums, following = np.zeros(centroids.shape), {}
+    for r in found:
+        if r.part < len(owners):
+            sums[r.part] = np.frombuffer(r.vector)
+        else:
+            following[r.part - len(owners)] = np.frombuffer(r.vector).astype(np.float32)
+    return sums, following, sum(r.value for r in sorted(found) if r.part < len(owners))
+
+
+def _clusters(features: DataFrame, names: list[str], idf: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Centroids of up to ``CLUSTERS`` clusters per language, over all its texts, and their languages."""
+    owners, centroids, before = np.arange(len(names)), np.zeros((len(names), FEATURES), np.float32), np.inf
+    while True:
+        sums, following, apart = _assigned(features, names, owners, centroids, idf)
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centroids = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centroids).astype(np.float32)
+        more = [lang for lang in sorted(following) if (owners == lang).sum() < CLUSTERS]
+        if more:
+            owners, centroids = np.append(owners, more), np.vstack([centroids, *(following[lang] for lang in more)])
+        elif apart >= before * (1 - GAIN):
+            return [names[i] for i in owners], centroids
+        else:
+            before = apart
+
+
+def _thresholds(labelled: DataFrame, langs: list[str], centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Cosines that tell texts of learned languages from others, by length class.
 
     To the other languages' centroids, a learned text is one in a language not learned.
@@ -112,30 +209,44 @@ def _thresholds(sample: DataFrame, langs: list[str], centroids: np.ndarray, idf:
     names = np.array(langs)
 
     def cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
-                text, own = text.as_py(), names == lang
-                pieces = [piece for piece in (*(text[:size] for size in PIECES if size < len(text)), text) if _LETTER(piece)]
-                if pieces and own.any():
-                    counts = _counts(pieces)
-                    levels, near = _levels(counts), _vectors(counts, idf) @ centroids.T
-                    other = near[:, ~own].max(axis=1).astype(float) if not own.all() else [None] * len(pieces)
-                    yield pa.record_batch({"level": levels, "own": near[:, own].max(axis=1).astype(float), "other": pa.array(other, pa.float64())})
-
-    found = sample.select("text", "lang").mapInArrow(cosines, "level long, own double, other double").groupBy("level").agg(
-        F.percentile_approx("own", 1 - CONFIDENCE, 10_000).alias("own"), F.percentile_approx("other", CONFIDENCE, 10_000).alias("other"))
-    # With a single language nothing shows how near others come.
-    least = {r.level: r.own / 2 if r.other is None else min(r.own, r.other) for r in found.collect()}
-    return np.interp(np.arange(LEVELS + 1), sorted(least), [least[level] for level in sorted(least)]) if least else np.zeros(LEVELS + 1)
+        seen, by_feature = np.zeros((2, LEVELS + 1, STEPS + 1), np.int64), np.ascontiguousarray(centroids.T)
+        rows = ((text.as_py(), lang) for batch in batches for text, lang in zip(batch["text"], batch["lang"].to_pylist()))
+        pieces = ((piece, lang) for text, lang in rows
+                  for piece in (*(text[:size] for size in PIECES if size < len(text)), text) if _LETTER(piece))
+        for some in _chunks(pieces):
+            trigrams, near = np.zeros(len(some)), np.zeros((len(some), len(names)))
+            for i, (piece, _) in enumerate(some):
+                counts = trigram_counts(piece)
+                used = np.flatnonzero(counts)
+                trigrams[i], near[i] = counts.sum(), _weights(used, counts[used], idf) @ by_feature[used]
+            levels = _levels(trigrams)
+            own = names == np.array([lang for _, lang in some])[:, None]
+            for other, those in enumerate((own, ~own)):
+                if those.any(axis=1).all():
+                    steps = np.clip(np.where(those, near, 0).max(axis=1) * STEPS, 0, STEPS).astype(np.int64)
+                    np.add.at(seen[other], (levels, steps), 1)
+        other, level, step = np.nonzero(seen)
+        yield pa.record_batch({"other": other == 1, "level": level, "step": step, "texts": seen[other, level, step]})
+
+    found = labelled.select("text", "lang").mapInArrow(cosines, "other boolean, level long, step long, texts long")
+    seen = np.zeros((2, LEVELS + 1, STEPS + 1), np.int64)
+    for r in found.groupBy("other", "level", "step").agg(F.sum("texts").alias("texts")).collect():
+        seen[int(r.other), r.level, r.step] = r.texts
+    least = {}
+    for level in np.flatnonzero(seen[0].any(axis=1)).tolist():
+        own, other = (int((np.cumsum(n) >= share * n.sum()).argmax()) / STEPS for n, share in zip(seen[:, level], (1 - CONFIDENCE, CONFIDENCE)))
+        # With a single language nothing shows how near others come.
+        least[level] = min(own, other) if seen[1, level].any() else own / 2
+    return np.interp(np.arange(LEVELS + 1), list(least), list(least.values())) if least else np.zeros(LEVELS + 1)
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Learn from rows of ``doc_id``, ``text`` and ``lang``; rows without text or lang are left out.
+    """Learn from all rows of ``text`` and ``lang``; rows without text or lang are left out.
 
-    Document frequencies cover every row. Clusters are made from a sample of about
-    ``CLUSTERED_TEXTS`` texts per language, drawn by a hash of ``doc_id``.
+    Document frequencies, clusters and thresholds cover every row. The texts' features are
+    stored and read about ten times; memory grows with the number of languages alone.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros(LEVELS + 1))
@@ -143,28 +254,18 @@ def fit(labelled: DataFrame) -> LanguageModel:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                seen += trigram_counts(text.as_py()) > 0
+            for used in batch["features"].to_pylist():
+                seen[np.frombuffer(used, "<u2")] += 1
         used = np.flatnonzero(seen)
         yield pa.record_batch({"feature": used.astype(np.int32), "texts": seen[used]})
 
-    found = labelled.select("text").mapInArrow(frequencies, "feature int, texts long").groupBy("feature").sum("texts").toPandas()
+    features = _features(labelled)
+    found = features.select("features").mapInArrow(frequencies, "feature int, texts long").groupBy("feature").sum("texts").toPandas()
     texts = np.zeros(FEATURES)
     texts[found["feature"]] = found["sum(texts)"]
     idf = (np.log((1 + sum(sizes.values())) / (1 + texts)) + 1).astype(np.float32)
-
-    def cluster(lang: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")["text"].tolist()
-        vectors = np.concatenate([_vectors(_counts(rows[i:i + TOGETHER]), idf) for i in range(0, len(rows), TOGETHER)])
-        return pd.DataFrame({"lang": lang[0], "centroid": [c.astype("<f4").tobytes() for c in _directions(vectors)]})
-
-    scale = 1 << 40
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(scale, scale * CLUSTERED_TEXTS // n))))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < share[F.col("lang")])
-    rows = sorted((r.lang, bytes(r.centroid)) for r in sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary").collect())
-    centroids = np.stack([np.frombuffer(c, "<f4") for _, c in rows]) if rows else np.zeros((0, FEATURES), np.float32)
-    langs = [lang for lang, _ in rows]
-    return LanguageModel(langs, centroids, idf, _thresholds(sample, langs, centroids, idf))
+    langs, centroids = _clusters(features, sorted(sizes), idf)
+    return LanguageModel(langs, centroids, idf, _thresholds(labelled, langs, centroids, idf))
 
 
 def predictor(spark: SparkSession, model: LanguageModel):

@@ -56,3 +56,17 @@ def test_rejects_long_texts_of_a_language_left_out(spark, data_dir):
         share = {r.unknown: r.share for r in docs.where("length(text) > 500").groupBy((F.col("lang") == left_out).alias("unknown"))
                  .agg(F.avg(rejected).alias("share")).collect()}
         assert share[True] > 0.9 and share[False] < 0.02, (left_out, share, model.thresholds)
+
+
+def test_every_text_is_learned_from(spark, monkeypatch):
+    """The centroid of a language is the mean direction of all its texts, however many there are."""
+    monkeypatch.setattr(language_id, "CLUSTERS", 1)
+    # Words made up for the test; the last texts share no trigram with the many others.
+    rng = np.random.default_rng(1)
+    texts = [" ".join(rng.choice(words.split(), 12)) for words, n in (("the house and this water are there", 4_000), ("zyx qvk wjq xzv", 5)) for _ in range(n)]
+    docs = spark.createDataFrame([(i, text, "aa") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    mean = language_id._vectors(language_id._counts(texts), model.idf).astype(float).sum(axis=0)
+    assert model.langs == ["aa"] and np.allclose(model.centroids[0], mean / np.linalg.norm(mean), atol=1e-5)
+    again = language_id.fit(docs.repartition(3))
+    assert np.array_equal(again.centroids, model.centroids) and np.array_equal(again.thresholds, model.thresholds)
