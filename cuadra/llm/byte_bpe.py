@@ -12,13 +12,14 @@ quadratic time. New pre-tokens of many texts share one queue.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 #: Splits text into words with their leading space, numbers, punctuation and white space.
 #: Letters and numbers are those of the installed ``regex``'s Unicode version.
@@ -180,7 +181,7 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-def _by_size(texts: pd.Series) -> Iterator[list[str | None]]:
+def _by_size(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     """The texts in order, in lists of bounded total length."""
     group, size = [], 0
     for text in texts:
@@ -216,13 +217,14 @@ class Tokenizer:
             for batch in ids:
                 yield pd.Series([None if packed is None else bpe.decode(packed) for packed in batch], dtype=object)
 
-        @pandas_udf("ids binary, decoded binary")
-        def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @arrow_udf("ids binary, decoded binary")
+        def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = shared.value
             for batch in texts:
-                for group in _by_size(batch):
+                for group in _by_size(text.as_py() for text in batch):
                     ids = [None if text is None else x for text, x in zip(group, bpe.encode([text or "" for text in group]))]
-                    yield pd.DataFrame({"ids": ids, "decoded": [None if x is None else bpe.decode(x) for x in ids]}, dtype=object)
+                    decoded = [None if x is None else bpe.decode(x) for x in ids]
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], names=["ids", "decoded"])
 
         self._encode, self._decode, self._both = encode, decode, both
 

@@ -18,12 +18,11 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from cuadra.llm.tables import stored
 
@@ -64,6 +63,24 @@ def _chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
         yield some
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``TOGETHER`` at a time: what Python makes of them never fills a whole batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TOGETHER):
+            yield batch.slice(start, TOGETHER)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest one needs, nearly always one."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)).newbyteorder("<")).tobytes()
+
+
+def _unpacked(features: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A text's features and the count of each."""
+    used = np.frombuffer(features, "<u2")
+    return used, np.frombuffer(counts, f"<u{len(counts) // max(len(used), 1) or 1}")
+
+
 def _counts(texts: list[str]) -> np.ndarray:
     return np.stack([trigram_counts(text) for text in texts]).astype(np.float32)
 
@@ -96,12 +113,14 @@ class LanguageModel:
     #: Lowest cosine of a text that is not rejected, by length class.
     thresholds: np.ndarray
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
+    def predict(self, texts: list[str | None] | pa.Array) -> list[tuple[str, float, bool]]:
+        """Language, cosine and whether rejected; an Arrow array is turned into strings ``TOGETHER`` at a time."""
+        texts = pa.array(texts, pa.string()) if isinstance(texts, list) else texts
         out = [(UNKNOWN, 0.0, True)] * len(texts)
-        known = [i for i, text in enumerate(texts) if text and _LETTER(text)] if self.langs else []
+        known = [i for i, text in enumerate(texts) if _LETTER(text.as_py() or "")] if self.langs else []
         for start in range(0, len(known), TOGETHER):
             rows = known[start:start + TOGETHER]
-            counts = _counts([texts[i] for i in rows])
+            counts = _counts([texts[i].as_py() for i in rows])
             least = self.thresholds[_levels(counts.sum(axis=1))].tolist()
             cosines = _vectors(counts, self.idf) @ self.centroids.T
             for i, best, cosine, enough in zip(rows, cosines.argmax(axis=1), cosines.max(axis=1).tolist(), least):
@@ -109,25 +128,27 @@ class LanguageModel:
         return out
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``features`` and ``counts`` in place of ``text``."""
+    for batch in _slices(batches):
+        features, counts = [], []
+        for text in batch["text"]:
+            found = trigram_counts(text.as_py())
+            used = np.flatnonzero(found)
+            features.append(used.astype("<u2").tobytes())
+            counts.append(_packed(found[used]))
+        yield pa.record_batch({"lang": batch["lang"], "draw": batch["draw"], "features": pa.array(features, pa.binary()),
+                               "counts": pa.array(counts, pa.binary())})
+
+
 def _features(labelled: DataFrame) -> DataFrame:
     """Each text's features and their counts, written once for all passes over them.
 
     ``draw`` is a number between 0 and 1 that depends on the text alone.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features, counts = [], []
-            for text in batch["text"]:
-                found = trigram_counts(text.as_py())
-                used = np.flatnonzero(found)
-                features.append(used.astype("<u2").tobytes())
-                counts.append(found[used].astype("<u4").tobytes())
-            yield pa.record_batch({"lang": batch["lang"], "draw": batch["draw"], "features": pa.array(features, pa.binary()),
-                                   "counts": pa.array(counts, pa.binary())})
-
     draw = (F.pmod(F.xxhash64("text"), F.lit(1 << 52)) + 0.5) / (1 << 52)
     rows = labelled.select("text", "lang", draw.alias("draw"))
-    return stored(rows.mapInArrow(count, "lang string, draw double, features binary, counts binary"), "trigrams")
+    return stored(rows.mapInArrow(_counted, "lang string, draw double, features binary, counts binary"), "trigrams")
 
 
 def _assigned(features: DataFrame, names: list[str], owners: np.ndarray, centroids: np.ndarray,
@@ -143,10 +164,10 @@ def _assigned(features: DataFrame, names: list[str], owners: np.ndarray, centroi
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {lang: np.ascontiguousarray(centroids[those].T) for lang, those in parts.items()}
         sums, far, drawn = {}, {}, {}
-        for batch in batches:
-            for lang, draw, used, counts in zip(*(batch[c].to_pylist() for c in ("lang", "draw", "features", "counts"))):
-                used = np.frombuffer(used, "<u2")
-                weights = _weights(used, np.frombuffer(counts, "<u4"), idf)
+        for batch in _slices(batches):
+            for lang, draw, *packed in zip(*(batch[c].to_pylist() for c in ("lang", "draw", "features", "counts"))):
+                used, counts = _unpacked(*packed)
+                weights = _weights(used, counts.astype(np.uint32), idf)
                 near = weights @ own[lang][used]
                 nearest = int(near.argmax())
                 c, apart = int(parts[lang][nearest]), 1 - float(near[nearest]) if len(used) else 0.0
@@ -210,7 +231,7 @@ def _thresholds(labelled: DataFrame, langs: list[str], centroids: np.ndarray, id
 
     def cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, by_feature = np.zeros((2, LEVELS + 1, STEPS + 1), np.int64), np.ascontiguousarray(centroids.T)
-        rows = ((text.as_py(), lang) for batch in batches for text, lang in zip(batch["text"], batch["lang"].to_pylist()))
+        rows = ((text.as_py(), lang) for batch in _slices(batches) for text, lang in zip(batch["text"], batch["lang"].to_pylist()))
         pieces = ((piece, lang) for text, lang in rows
                   for piece in (*(text[:size] for size in PIECES if size < len(text)), text) if _LETTER(piece))
         for some in _chunks(pieces):
@@ -253,7 +274,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FEATURES, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             for used in batch["features"].to_pylist():
                 seen[np.frombuffer(used, "<u2")] += 1
         used = np.flatnonzero(seen)
@@ -275,10 +296,11 @@ def predictor(spark: SparkSession, model: LanguageModel):
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @pandas_udf(PREDICTION)
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @arrow_udf(PREDICTION)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
         for batch in batches:
-            yield pd.DataFrame(shared.value.predict(batch.tolist()), columns=["lang_pred", "score", "rejected"])
+            yield pa.array(shared.value.predict(batch), kind)
 
     def of(text: Column) -> Column:
         return predict(text)

@@ -1,8 +1,10 @@
 """Accuracy on texts that were not learned from, rejection, and odd rows."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cuadra.llm import language_id
@@ -70,3 +72,31 @@ def test_every_text_is_learned_from(spark, monkeypatch):
     assert model.langs == ["aa"] and np.allclose(model.centroids[0], mean / np.linalg.norm(mean), atol=1e-5)
     again = language_id.fit(docs.repartition(3))
     assert np.array_equal(again.centroids, model.centroids) and np.array_equal(again.thresholds, model.thresholds)
+
+
+def test_features_take_little_memory_beside_the_texts():
+    """A batch may hold ten thousand texts; the features of all of them are never in memory at once."""
+    # Letters made up for the test.
+    letters = np.random.default_rng(2).choice(list("abcdefghijklmnopqrstuvwxyz "), (3_000, 600))
+    texts = ["".join(row) for row in letters]
+    batch = pa.record_batch({"text": texts, "lang": ["aa"] * len(texts), "draw": [0.5] * len(texts)})
+    done, size = 0, 0
+    tracemalloc.start()
+    try:
+        for some in language_id._counted(iter([batch])):
+            for text, features, counts in zip(texts[done:], some["features"].to_pylist(), some["counts"].to_pylist()):
+                used, found = language_id._unpacked(features, counts)
+                assert np.array_equal(np.bincount(used, found, language_id.FEATURES), language_id.trigram_counts(text))
+                size += len(features) + len(counts)
+            done += some.num_rows
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert done == len(texts) and peak < size / 4
+
+
+def test_counts_of_any_size_are_kept():
+    for most in (1, 255, 256, 65_536):
+        used, found = language_id._unpacked(np.array([3, 9], "<u2").tobytes(), language_id._packed(np.array([1, most])))
+        assert used.tolist() == [3, 9] and found.tolist() == [1, most]
+    assert [len(x) for x in language_id._unpacked(b"", language_id._packed(np.array([], int)))] == [0, 0]
